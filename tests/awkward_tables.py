@@ -8,6 +8,7 @@ import random
 from pathlib import Path
 from typing import Any
 
+from spendlens.operators.scaling.timelines import HEAVY_KEY_ROWS
 from tests.support import Record, day, moment, report, touch, write_tables
 
 PLATFORMS = ["amazon", "amazon", "amazon", "walmart", "walmart", "Amazon", "walmart ", "quorvia", None]
@@ -34,6 +35,19 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     )
 
 
+def write_lopsided_tables(folder: Path, seed: int = 11) -> str:
+    """Tables in which one customer has enough touches to be sliced and one touch has as many copies."""
+    draw = _Draw(seed)
+    touches = [_touch(draw, number) for number in range(HEAVY_KEY_ROWS + 1_500)]
+    device = [{**row, "customer_id": "device"} for row in touches[500:]]
+    copies = [touch("copied", "u1", 5, 10)] * (HEAVY_KEY_ROWS + 1)
+    return write_tables(
+        folder,
+        touchpoints=draw.with_repeats([*touches[:500], *device, *copies]),
+        campaign_reports=[_campaign_report(draw) for _ in range(300)],
+    )
+
+
 class _Draw(random.Random):
     def maybe(self, value: Any) -> Any:
         return None if self.random() < 0.08 else value

@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from spendlens import build_session
-from tests.awkward_tables import write_awkward_tables
+from spendlens.sources.schemas import SCHEMAS
+from tests.awkward_tables import write_awkward_tables, write_lopsided_tables
+from tests.support import JobRun, run_job, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny stages, which never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Results must not depend on the zone, so the tests use one with daylight saving time.
@@ -39,6 +44,26 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **{kind: [] for kind in SCHEMAS})
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def lopsided_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_lopsided_tables(tmp_path_factory.mktemp("lopsided"))
+
+
+@pytest.fixture(scope="module")
+def job_runs(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future[JobRun]]]:
+    """Runs, a few at a time, the job of each selected test in the module that has the parameters job and data."""
+    selected = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    cases = dict.fromkeys((item.callspec.params["job"], item.callspec.params["data"]) for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {(job, data): pool.submit(run_job, spark, job, request.getfixturevalue(data)) for job, data in cases}
+    pool.shutdown(cancel_futures=True)

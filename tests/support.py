@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import Config
+from spendlens.plans.catalogue import all_jobs
 from spendlens.plans.definitions import with_shared_tables
 from spendlens.sources.schemas import SCHEMAS
 
@@ -94,6 +97,25 @@ def query_shared(data_dir: str, sql: str) -> list[dict[str, Any]]:
     return query(data_dir, with_shared_tables(sql))
 
 
+@dataclass(frozen=True)
+class JobRun:
+    """The result of a job and the physical plan of its last step."""
+
+    table: pa.Table
+    plan: str
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str) -> JobRun:
+    job = all_jobs()[name]
+    options = {"config": LINEAR_MODELS} if "config" in inspect.signature(job).parameters else {}
+    result = job(spark, data_dir, **options)
+    return JobRun(result.toArrow(), physical_plan(result))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def records(rows: DataFrame) -> list[dict[str, Any]]:
     return rows.toArrow().to_pylist()
 
@@ -106,14 +128,15 @@ def keyed(rows: DataFrame | Iterable[Record], *key: str) -> dict[Any, Record]:
     return by_key
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | list[Record]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | list[Record]) -> None:
     """The same columns and the same rows in any order, with doubles equal to nine digits."""
-    found, wanted = records(actual), records(expected) if isinstance(expected, DataFrame) else expected
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    found, wanted = actual.to_pylist(), records(expected) if isinstance(expected, DataFrame) else expected
     assert len(found) == len(wanted), f"Found {len(found)} rows where {len(wanted)} were expected"
     if wanted:
-        assert actual.columns == list(wanted[0])
-    doubles = {name for name, type_ in actual.dtypes if type_ == "double"}
-    exact_first = sorted(actual.columns, key=lambda name: name in doubles)
+        assert actual.column_names == list(wanted[0]), f"Found the columns {actual.column_names}"
+    doubles = {field.name for field in actual.schema if field.type == pa.float64()}
+    exact_first = sorted(actual.column_names, key=lambda name: name in doubles)
 
     def order(row: Record) -> list:
         return [(row[name] is None, row[name]) for name in exact_first]

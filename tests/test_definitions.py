@@ -1,21 +1,61 @@
-"""Every job that has an SQL definition returns what that definition says, on ordinary and on awkward data."""
+"""Jobs return what their SQL definitions say: on ordinary, awkward, lopsided and empty tables."""
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
 from spendlens.plans.catalogue import all_jobs
 from spendlens.plans.definitions import defined_jobs, definition_sql
-from tests.support import LINEAR_MODELS, assert_same_rows, query
+from tests.support import assert_same_rows, query
+
+# One job for each way in which a sliced journey is put together again.
+JOURNEY_JOBS = [
+    "attribution_feature_matrix",
+    "attribution_lookback_decay",
+    "campaign_attributed_revenue",
+    "markov_channel_transitions",
+    "shapley_campaign_values",
+    "top_conversion_paths",
+]
+
+# The jobs that still have something to say about empty tables, and in how many rows.
+ROWS_WITHOUT_INPUT = {
+    "account_health_score": 1,
+    "approx_attributed_revenue_band": 1,
+    "attribution_model_agreement": 10,
+    "cost_breakdown": 4,
+    "data_quality_report": 5,
+    "feature_leakage_check": 22,
+    "full_analysis_run": 1,
+    "kpi_report_export": 1,
+    "performance_model_training": 3,
+    "recommendation_roadmap": 2,
+    "roi_distribution": 1,
+    "source_csv_export": 5,
+    "table_profile": 63,
+    "time_to_conversion": 2,
+    "warehouse_load": 5,
+}
+
+CASES = [(job, data) for data in ("awkward_dir", "sample_dir") for job in defined_jobs()]
+CASES += [(job, "lopsided_dir") for job in JOURNEY_JOBS]
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize("name", defined_jobs())
-def test_job_matches_its_definition(spark, request, name, data):
-    data_dir, job = request.getfixturevalue(data), all_jobs()[name]
-    options = {"config": LINEAR_MODELS} if "config" in inspect.signature(job).parameters else {}
-    expected = query(data_dir, definition_sql(name))
+@pytest.mark.parametrize(("job", "data"), CASES)
+def test_job_matches_its_definition(request, job_runs, job, data):
+    expected = query(request.getfixturevalue(data), definition_sql(job))
     assert expected
-    assert_same_rows(job(spark, data_dir, **options), expected)
+    assert_same_rows(job_runs[job, data].result().table, expected)
+
+
+@pytest.mark.parametrize(("job", "data"), [(job, "sample_dir") for job in defined_jobs()])
+def test_job_needs_no_cross_join_and_no_python(job_runs, job, data):
+    plan = job_runs[job, data].result().plan
+    assert [step for step in ("Cartesian", "NestedLoop", "EvalPython", "InPandas", "InArrow") if step in plan] == []
+
+
+@pytest.mark.parametrize(
+    ("job", "data"), [(job, "empty_dir") for job in all_jobs() if job != "comprehensive_report_export"]
+)
+def test_job_copes_with_empty_tables(job_runs, job, data):
+    assert job_runs[job, data].result().table.num_rows == ROWS_WITHOUT_INPUT.get(job, 0)
