@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from spendlens.config import DEFAULTS, AttributionConfig
 from spendlens.functions import touches as weights
 from spendlens.functions.arithmetic import add_up, ratio_or_zero, real
+from spendlens.functions.shapes import named
 from spendlens.operators.attribution.journeys import JOURNEYS, journey_touches
-from spendlens.operators.scaling.timelines import SLICE, RunningSum, Total
+from spendlens.operators.scaling.timelines import First, RunningSum, Total
 
 # The column that holds each model's share of the journey.
 MODEL_SHARES = {"decay": "decay_share", "position": "position_weight", "equal": "equal_share", "type": "type_share"}
@@ -25,24 +26,26 @@ def touch_credits(touchpoints: DataFrame, *columns: str, config: AttributionConf
     """
     touches = journey_touches(touchpoints, "touchpoint_type", "conversion_timestamp", "conversion_value", *columns)
     days = weights.whole_days_apart(F.col("touch_timestamp"), F.col("conversion_timestamp"))
-    weighted = touches.withColumns(
+    value = F.zeroifnull("conversion_value")
+    decay_weight = weights.decay_weight(days, config)
+    type_weight = weights.type_weight(F.col("touchpoint_type"), config)
+    in_journey = {
+        "touchpoint_position": RunningSum(F.lit(1)),
+        "journey_length": Total(F.lit(1)),
+        "journey_value": Total(value),
+        "journey_duration_days": Total(days, F.max),
+        "total_weighted_touches": Total(decay_weight),
+        "total_type_weight": Total(type_weight),
+        "order_value": First(real(value)),
+    }
+    placed = JOURNEYS.annotate(touches, in_journey).withColumns(
         {
-            "conversion_value": F.zeroifnull("conversion_value"),
+            "conversion_value": value,
             "days_to_conversion": days,
-            "time_decay_weight": weights.decay_weight(days, config),
-            "type_weight": weights.type_weight(F.col("touchpoint_type"), config),
+            "time_decay_weight": decay_weight,
+            "type_weight": type_weight,
         }
     )
-    placed = JOURNEYS.annotate(
-        weighted,
-        touchpoint_position=RunningSum(F.lit(1)),
-        journey_length=Total(F.lit(1)),
-        journey_value=Total(F.col("conversion_value")),
-        journey_duration_days=Total(F.col("days_to_conversion"), F.max),
-        total_weighted_touches=Total(F.col("time_decay_weight")),
-        total_type_weight=Total(F.col("type_weight")),
-        first_touch=Total(F.struct("touch_timestamp", "touchpoint_id", "conversion_value"), F.min),
-    )
     length = F.col("journey_length")
     shared = placed.withColumns(
         {
@@ -51,7 +54,6 @@ def touch_credits(touchpoints: DataFrame, *columns: str, config: AttributionConf
             "position_weight": weights.position_weight(F.col("touchpoint_position"), length, config),
             "equal_share": 1 / length,
             "type_share": F.coalesce(F.try_divide("type_weight", "total_type_weight"), 1 / length),
-            "order_value": real("first_touch.conversion_value"),
         }
     )
     share = ensemble_share(config.model_weights, config)
@@ -61,7 +63,7 @@ def touch_credits(touchpoints: DataFrame, *columns: str, config: AttributionConf
             "attributed_revenue": share * real("conversion_value"),
             "journey_credit": share * real("journey_value"),
         }
-    ).drop(SLICE, "first_touch", "total_type_weight")
+    ).drop("total_type_weight")
 
 
 def ensemble_share(model_weights: Mapping[str, Column | float], config: AttributionConfig) -> Column:
@@ -82,24 +84,18 @@ def lookback_credits(touchpoints: DataFrame, config: AttributionConfig = DEFAULT
 
     A journey that never converted is measured from its last touch.
     """
-    anchored = JOURNEYS.annotate(
-        journey_touches(touchpoints, "conversion_timestamp", "conversion_value"),
-        last_conversion=Total(F.col("conversion_timestamp"), F.max),
-        last_touch=Total(F.col("touch_timestamp"), F.max),
-        journey_value=Total(F.zeroifnull("conversion_value")),
-    )
+    touches = journey_touches(touchpoints, "conversion_timestamp", "conversion_value")
+    anchors = {
+        "last_conversion": Total(F.col("conversion_timestamp"), F.max),
+        "last_touch": Total(F.col("touch_timestamp"), F.max),
+        "journey_value": Total(F.zeroifnull("conversion_value")),
+    }
     days = weights.whole_days_apart(F.col("touch_timestamp"), F.coalesce("last_conversion", "last_touch"))
     in_window = days <= config.lookback_days
-    weighted = anchored.withColumns(
-        {
-            "days_to_conversion": days,
-            "in_window": in_window,
-            "weight": F.when(in_window, weights.decay_weight(days, config)).otherwise(0.0),
-        }
-    )
-    share = ratio_or_zero("weight", "journey_weight")
-    return (
-        JOURNEYS.annotate(weighted, journey_weight=Total(F.col("weight")))
-        .withColumns({"decay_share": share, "credit": share * real("journey_value")})
-        .select("touchpoint_id", "customer_id", "days_to_conversion", "in_window", "decay_share", "credit")
+    weight = F.when(in_window, weights.decay_weight(days, config)).otherwise(0.0)
+    share = ratio_or_zero(weight, "journey_weight")
+    return JOURNEYS.annotate(touches, anchors, {"journey_weight": Total(weight)}).select(
+        "touchpoint_id",
+        "customer_id",
+        *named(days_to_conversion=days, in_window=in_window, decay_share=share, credit=share * real("journey_value")),
     )

@@ -14,7 +14,7 @@ from spendlens.functions.touches import whole_days_apart
 from spendlens.operators.scaling.joins import with_group_totals
 from spendlens.operators.scaling.timelines import Timelines
 
-JOURNEYS = Timelines(key="customer_id", time="touch_timestamp", tiebreak="touchpoint_id")
+JOURNEYS = Timelines(key="customer_id", time="touch_timestamp", row_id="touchpoint_id")
 
 
 def touched_campaign() -> Column:
@@ -27,19 +27,17 @@ def converts() -> Column:
     return F.expr("coalesce(conversion_value > 0, false)")
 
 
+def journey_touches(touchpoints: DataFrame, *columns: str) -> DataFrame:
+    """What ``JOURNEYS.annotate`` takes: the touches of known customers, repeats included, cut down to ``columns``."""
+    return _known_touches(touchpoints, "touch_timestamp", *columns)
+
+
 def distinct_touches(touchpoints: DataFrame, *columns: str) -> DataFrame:
     """The touches of known customers, each once, with their ids and ``columns``.
 
     Rows with one id are exact copies, so only the wanted columns need to be shuffled to drop them.
     """
-    wanted = dict.fromkeys(["touchpoint_id", "customer_id", *columns])
-    return touchpoints.where("customer_id IS NOT NULL").selectExpr(*wanted).distinct()
-
-
-def journey_touches(touchpoints: DataFrame, *columns: str) -> DataFrame:
-    """``distinct_touches`` made ready for ``JOURNEYS.annotate``."""
-    touches = distinct_touches(touchpoints, "touch_timestamp", *columns)
-    return JOURNEYS.sliced(touches, census=touchpoints.where("customer_id IS NOT NULL"))
+    return _known_touches(touchpoints, *columns).distinct()
 
 
 def journey_lengths(touchpoints: DataFrame) -> DataFrame:
@@ -47,9 +45,9 @@ def journey_lengths(touchpoints: DataFrame) -> DataFrame:
     return distinct_touches(touchpoints).groupBy("customer_id").agg(F.count("*").alias("journey_length"))
 
 
-def length_distribution(touchpoints: DataFrame) -> DataFrame:
-    """How many journeys have each length, with their share and the mean length of all."""
-    histogram = journey_lengths(touchpoints).groupBy("journey_length").agg(F.count("*").alias("journeys"))
+def length_distribution(journeys: DataFrame) -> DataFrame:
+    """How many ``journeys``, given as one row each, have each length, with their share and the mean length of all."""
+    histogram = journeys.groupBy("journey_length").agg(F.count("*").alias("journeys"))
     totalled = with_group_totals(
         histogram, [], all_journeys=F.sum("journeys"), all_touches=F.expr("sum(journeys * journey_length)")
     )
@@ -61,18 +59,17 @@ def length_distribution(touchpoints: DataFrame) -> DataFrame:
     )
 
 
-def conversion_delays(touchpoints: DataFrame) -> DataFrame:
-    """Days from touch to conversion, over 'all' touches and over the 'converted' ones alone.
+def conversion_delays(touches: DataFrame) -> DataFrame:
+    """Days from touch to conversion, over 'all' distinct ``touches`` and over the 'converted' ones alone.
 
     Whole days have few distinct values, so the exact median comes from their counts.
     """
-    touches = distinct_touches(touchpoints, "touch_timestamp", "conversion_timestamp")
     converted_at = F.col("conversion_timestamp")
     days = whole_days_apart(F.col("touch_timestamp"), converted_at)
-    histogram = touches.groupBy(*named(days=days, converted=converted_at.isNotNull())).agg(F.count("*").alias("touches"))
+    histogram = touches.groupBy(*named(days=days, converted=converted_at.isNotNull())).count()
 
     def summary(scope: str, included: Column) -> dict[str, Column | str]:
-        days, touches = F.when(included, F.col("days")), F.when(included, F.col("touches"))
+        days, touches = F.when(included, F.col("days")), F.when(included, F.col("count"))
         return {
             "scope": scope,
             "touches": F.zeroifnull(F.sum(touches)),
@@ -83,3 +80,8 @@ def conversion_delays(touchpoints: DataFrame) -> DataFrame:
         }
 
     return histogram.select(one_row_each([summary("all", F.lit(True)), summary("converted", F.col("converted"))]))
+
+
+def _known_touches(touchpoints: DataFrame, *columns: str) -> DataFrame:
+    wanted = dict.fromkeys(["touchpoint_id", "customer_id", *columns])
+    return touchpoints.where("customer_id IS NOT NULL").selectExpr(*wanted)

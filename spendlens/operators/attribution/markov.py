@@ -27,14 +27,14 @@ _REMOVAL_SCHEMA = (
 )
 
 
-def count_moves(touchpoints: DataFrame, state: Column, *columns: str) -> DataFrame:
-    """Moves per ``state`` and ``next_state``, where ``state`` is an expression over the source ``columns``.
+def count_moves(touchpoints: DataFrame, state: Column) -> DataFrame:
+    """Moves per ``state`` and ``next_state``, where ``state`` is an expression over a touch's columns.
 
     A null ``next_state`` ends the path; that row also tells how many such endings converted, and for what value.
     """
-    touches = journey_touches(touchpoints, "conversion_value", *columns).withColumn("state", state)
+    touches = journey_touches(touchpoints.withColumn("state", state), "conversion_value", "state")
     return (
-        JOURNEYS.annotate(touches, following=Next(F.col("state")))
+        JOURNEYS.annotate(touches, {"following": Next(F.col("state"))})
         .groupBy("state", F.when(~converts(), F.col("following")).alias("next_state"))
         .agg(
             *named(
@@ -58,7 +58,7 @@ def channel_transitions(touchpoints: DataFrame, config: AttributionConfig = DEFA
         (state, "lost", F.when(next_state.isNull(), moves - F.col("conversions"))),
     ]
     return (
-        _channel_moves(touchpoints, config)
+        count_moves(touchpoints, channel(config))
         .select(one_row_each({"from_state": source, "to_state": to, "moves": count} for source, to, count in entries))
         .repartition("from_state")
         .groupBy("from_state", "to_state")
@@ -73,12 +73,12 @@ def removal_effects(touchpoints: DataFrame, config: AttributionConfig = DEFAULTS
 
     The counted chain has at most one row per pair of configured channels, so one task solves it exactly.
     """
-    return _channel_moves(touchpoints, config).groupBy().applyInPandas(_remove_each_channel, _REMOVAL_SCHEMA)
+    return count_moves(touchpoints, channel(config)).groupBy().applyInPandas(_remove_each_channel, _REMOVAL_SCHEMA)
 
 
 def campaign_conversion(touchpoints: DataFrame) -> DataFrame:
     """For every campaign, the chance that a customer who touches it converts at once, and at all."""
-    moves = checkpointed(count_moves(touchpoints, touched_campaign(), "campaign_id"))
+    moves = checkpointed(count_moves(touchpoints, touched_campaign()))
     visits = moves.groupBy("state").agg(
         *named(touches=F.sum("moves"), direct_probability=F.sum("conversions") / F.sum("moves"))
     )
@@ -90,10 +90,6 @@ def campaign_conversion(touchpoints: DataFrame) -> DataFrame:
     )
 
 
-def _channel_moves(touchpoints: DataFrame, config: AttributionConfig) -> DataFrame:
-    return count_moves(touchpoints, channel(config), "platform", "touchpoint_type")
-
-
 def _remove_each_channel(moves: pd.DataFrame) -> pd.DataFrame:
     totals = moves.groupby("state")[["moves", "conversions"]].sum()
     channels, visits = totals.index, totals["moves"].to_numpy(float)

@@ -25,7 +25,7 @@ def path_touches(touchpoints: DataFrame, *columns: str) -> DataFrame:
     """The touches with the number of their path within the journey, and ``converted_value`` where they end one."""
     touches = journey_touches(touchpoints, "conversion_value", *columns)
     ends_path = converts().cast("int")
-    return JOURNEYS.annotate(touches, paths_ended=RunningSum(ends_path)).withColumns(
+    return JOURNEYS.annotate(touches, {"paths_ended": RunningSum(ends_path)}).withColumns(
         {
             "path_number": F.col("paths_ended") - ends_path,
             "converted_value": F.when(converts(), F.col("conversion_value")),

@@ -64,15 +64,18 @@ def with_ratios(totals: DataFrame, names: Sequence[str] = tuple(RATIOS)) -> Data
     return totals.withColumns({name: ratio(*RATIOS[name]) for name in names})
 
 
-def campaign_days(reports: DataFrame, *extras: Column, ratios: Sequence[str] = ("roas",)) -> DataFrame:
-    """One row per campaign-day with its summed measures, any ``extras`` aggregates and the named ratios."""
-    return with_ratios(countable_reports(reports).groupBy(*CAMPAIGN_DAY).agg(*summed(*MEASURES), *extras), ratios)
+def campaign_days(reports: DataFrame) -> DataFrame:
+    """One row per campaign-day of raw ``reports``; see ``sum_reports``."""
+    return sum_reports(countable_reports(reports))
 
 
-def detailed_campaign_days(reports: DataFrame) -> DataFrame:
-    """Campaign-days with every ratio and a ``campaign_type``: the least that the day's reports name."""
-    campaign_type = F.coalesce(F.min("campaign_type"), F.lit(USUAL_CAMPAIGN_TYPE)).alias("campaign_type")
-    return campaign_days(reports, campaign_type, ratios=tuple(RATIOS))
+def sum_reports(counted_reports: DataFrame) -> DataFrame:
+    """Campaign-days from reports that all count, such as the warehouse's.
+
+    A day has its summed measures, every ratio and a ``campaign_type``: the least that its reports name.
+    """
+    campaign_type = F.expr(f"coalesce(min(campaign_type), '{USUAL_CAMPAIGN_TYPE}') AS campaign_type")
+    return with_ratios(counted_reports.groupBy(*CAMPAIGN_DAY).agg(campaign_type, *summed(*MEASURES)))
 
 
 def campaign_totals(reports: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def campaign_performance(reports: DataFrame, period: Period = ALL_TIME, platform
     reports = period.restrict(reports)
     if platform is not None:
         reports = reports.where(F.col("platform") == platform)
-    return campaign_days(reports, ratios=tuple(RATIOS))
+    return campaign_days(reports)
 
 
 def with_rolling_metrics(days: DataFrame, windows: Sequence[int] = ROLLING_WINDOWS) -> DataFrame:

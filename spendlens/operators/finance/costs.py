@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULTS, FinanceConfig
 from spendlens.functions.arithmetic import first_match, real
+from spendlens.functions.shapes import named
 from spendlens.operators.campaigns import has_campaign_day, summed
 from spendlens.operators.scaling.joins import lookup
 from spendlens.operators.scaling.ranking import number_in_order
@@ -33,7 +34,7 @@ def default_costs(config: FinanceConfig) -> dict[str, Column]:
 
 def with_date_costs(days: DataFrame, ledger: DataFrame, figures: Sequence[str]) -> DataFrame:
     """Add each figure's mean over all postings of the date; null for a date without postings."""
-    by_date = _totals(ledger, ["report_date"], figures).select("report_date", *_means(figures))
+    by_date = _totals(ledger, ["report_date"], figures).selectExpr("report_date", *_means(figures))
     # One row per calendar date, whatever the size of the ledger.
     return days.join(F.broadcast(by_date), "report_date", "left")
 
@@ -53,21 +54,20 @@ def with_ledger_costs(
     if "asin" not in ledger.columns:
         ledger = ledger.withColumn("asin", F.lit(None).cast("string"))
 
-    product_totals = _totals(ledger, ["asin", "report_date"], figures).withColumnRenamed("asin", "costed_asin")
+    product_totals = _totals(ledger, ["asin", "report_date"], figures).withColumnRenamed("asin", "_asin")
     date_totals = product_totals.groupBy("report_date").agg(*summed("postings", *figures))
-    means = F.struct(*_means(figures))
-    by_product = product_totals.select("costed_asin", "report_date", means.alias("of_product"))
-    by_date = date_totals.select("report_date", means.alias("of_date"))
+    by_product = product_totals.selectExpr("_asin", "report_date", "true AS _has_product", *_means(figures, "_product_"))
+    # One row per calendar date, whatever the size of the ledger.
+    by_date = F.broadcast(date_totals.selectExpr("report_date", "true AS _has_date", *_means(figures, "_date_")))
+    advertised = days.join(settings.selectExpr("campaign_id", "asin AS _asin"), "campaign_id", "left")
+    joined = lookup(advertised, by_product, ["_asin", "report_date"]).join(by_date, "report_date", "left")
 
-    advertised = days.join(settings.selectExpr("campaign_id", "asin AS costed_asin"), "campaign_id", "left")
-    # `by_date` has one row per calendar date, whatever the size of the ledger.
-    joined = lookup(advertised, by_product, ["costed_asin", "report_date"]).join(F.broadcast(by_date), "report_date", "left")
+    def posted(name: str) -> Column:
+        return F.expr(f"coalesce(if(_asin IS NULL, NULL, _product_{name}), _date_{name})")
 
-    has_product = F.expr("costed_asin IS NOT NULL AND of_product IS NOT NULL")
-    posted = F.when(has_product, F.col("of_product")).otherwise(F.col("of_date"))
-    source = first_match([(has_product, "product"), (F.col("of_date").isNotNull(), "date")], "default")
-    costs = defaults | {name: F.coalesce(posted[name], defaults[name]) for name in figures}
-    return joined.withColumns({"cost_source": source, **costs}).drop("costed_asin", "of_product", "of_date")
+    sources = [(F.expr("_has_product AND _asin IS NOT NULL"), "product"), (F.col("_has_date"), "date")]
+    costs = defaults | {name: F.coalesce(posted(name), defaults[name]) for name in figures}
+    return joined.select(*days.columns, *named(cost_source=first_match(sources, "default"), **costs))
 
 
 def campaign_products(reports: DataFrame, settings: DataFrame, product_reports: DataFrame) -> DataFrame:
@@ -97,14 +97,16 @@ def with_product_sales(days: DataFrame, products: DataFrame, product_reports: Da
     """Add the product that ``products`` maps the campaign to, with that date's sales, units and mean unit figures."""
     product_days = _totals(
         product_reports.where("asin IS NOT NULL"), ["asin", "report_date"], ["total_sales", "units_sold", *UNIT_FIGURES]
-    ).select("asin", "report_date", "total_sales", "units_sold", *_means(UNIT_FIGURES))
+    ).selectExpr("asin", "report_date", "total_sales", "units_sold", *_means(UNIT_FIGURES))
     return lookup(days.join(products, "campaign_id", "left"), product_days, ["asin", "report_date"])
 
 
 def _totals(rows: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
-    """The number of distinct rows per key, as ``postings``, and their summed figures."""
-    return rows.distinct().groupBy(*keys).agg(F.count("*").alias("postings"), *summed(*figures))
+    """The number of distinct dated rows per key, as ``postings``, and their summed figures."""
+    # Spark would add this filter for some joins only, which then could not share their shuffles with the others.
+    dated = rows.where("report_date IS NOT NULL")
+    return dated.distinct().groupBy(*keys).agg(F.count("*").alias("postings"), *summed(*figures))
 
 
-def _means(figures: Sequence[str]) -> list[Column]:
-    return [F.expr(f"double({name}) / postings AS {name}") for name in figures]
+def _means(figures: Sequence[str], prefix: str = "") -> list[str]:
+    return [f"double({name}) / postings AS {prefix}{name}" for name in figures]

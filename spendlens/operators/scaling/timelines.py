@@ -1,15 +1,18 @@
 """Window functions over per-key timelines, one of which may hold a third of all rows.
 
-A plain window sends a key's rows to one task. Here the heaviest keys are cut into slices of time, and the window
-runs per key and slice. One summary row per slice then supplies what a slice cannot see: the totals of the whole
-timeline, the sums of earlier slices and the first value of the next. All other keys form a single slice and need
-no summary. The rows are shuffled once either way, and the results equal those of the plain window.
+A plain window sends a key's rows to one task. That is right for nearly all keys: they are shuffled once, and their
+repeated rows, which the sort puts next to each other, are dropped on the way.
+
+The few heavy keys go another way. Their repeats are merged before any shuffle, and they are cut into slices of time.
+One summary row per slice supplies what a slice cannot see: the totals of the whole timeline, the sums of earlier
+slices and the first value of the next. Which way a key goes never changes its result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,14 +20,30 @@ from pyspark.sql import functions as F
 from spendlens.functions.shapes import named
 from spendlens.functions.touches import elapsed_seconds
 
-# A key with more rows than this is sliced.
+# A key with more rows than this, repeats included, is sliced.
 HEAVY_KEY_ROWS = 5_000
 # Bounds the broadcast list of sliced keys. A key that misses the list holds under 1/20,000 of all rows.
 MAX_HEAVY_KEYS = 20_000
 # Keeps slices narrow where a stray timestamp stretches a timeline over centuries.
 MAX_SLICE_SECONDS = 3_600.0
 
-SLICE = "_slice"
+_SLICE = "_slice"
+
+
+class TimelineFunction(Protocol):
+    """A window function that can be put together from slices."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        """The result where ``rows`` is the whole timeline."""
+
+    def summarise(self, order: Column) -> Column:
+        """An aggregate with what other slices need to know about this one."""
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        """What this slice takes over from the summaries of the others."""
+
+    def finish(self, carried: Column, rows: WindowSpec) -> Column:
+        """The result where ``rows`` is one slice."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,6 +53,9 @@ class Total:
     value: Column
     combine: Callable[[Column], Column] = F.sum
 
+    def over(self, rows: WindowSpec) -> Column:
+        return self.carry(self.value, rows)
+
     def summarise(self, order: Column) -> Column:
         return self.combine(self.value)
 
@@ -41,7 +63,26 @@ class Total:
         return self.combine(summary).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
     def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(carried, self.carry(self.value, rows))
+        return carried
+
+
+@dataclass(frozen=True, eq=False)
+class First:
+    """The ``value`` of the timeline's first row."""
+
+    value: Column
+
+    def over(self, rows: WindowSpec) -> Column:
+        return self.carry(self.value, rows)
+
+    def summarise(self, order: Column) -> Column:
+        return F.min_by(self.value, order)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.first(summary).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def finish(self, carried: Column, rows: WindowSpec) -> Column:
+        return carried
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,6 +91,9 @@ class RunningSum:
 
     value: Column
 
+    def over(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
     def summarise(self, order: Column) -> Column:
         return F.sum(self.value)
 
@@ -57,8 +101,7 @@ class RunningSum:
         return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
     def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        so_far = F.sum(self.value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return so_far + F.zeroifnull(carried)
+        return self.over(rows) + F.zeroifnull(carried)
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,6 +110,9 @@ class Next:
 
     value: Column
 
+    def over(self, rows: WindowSpec) -> Column:
+        return F.lead(self.value).over(rows)
+
     def summarise(self, order: Column) -> Column:
         return F.min_by(self.value, order)
 
@@ -74,56 +120,76 @@ class Next:
         return F.lead(summary).over(slices)
 
     def finish(self, carried: Column, rows: WindowSpec) -> Column:
-        return F.coalesce(F.lead(self.value).over(rows), carried)
-
-
-# Each of these says how to summarise a slice, what to carry over from other slices, and how to finish a row.
-TimelineFunction = Total | RunningSum | Next
+        return F.coalesce(self.over(rows), carried)
 
 
 @dataclass(frozen=True)
 class Timelines:
-    """Rows grouped by ``key`` and ordered by the non-null timestamp ``time``, then by the unique ``tiebreak``."""
+    """Rows grouped by the non-null ``key`` and ordered by the non-null timestamp ``time``, then by ``row_id``.
+
+    Rows with the same ``row_id`` must be exact copies.
+    """
 
     key: str
     time: str
-    tiebreak: str
+    row_id: str
+    heavy_key_rows: int = HEAVY_KEY_ROWS
 
-    def sliced(self, rows: DataFrame, census: DataFrame, heavy_key_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
-        """``rows`` with the slice column that ``annotate`` needs; it is null for keys that stay whole.
+    def annotate(self, rows: DataFrame, *steps: Mapping[str, TimelineFunction]) -> DataFrame:
+        """``rows``, each once, with a column for every named function. A step may use the columns of earlier ones.
 
-        Heavy keys are found in ``census``, a cheap stand-in for the rows such as the table before deduplication.
-        It steers only the balance of the work, never the result. A key with n rows gets about sqrt(n) slices,
-        which keeps both a slice and the list of slices small.
+        ``rows`` is scanned up to three times, so pass a stored table and only the columns that are needed.
         """
-        time = F.col(self.time)
-        span = elapsed_seconds(F.min(time), F.max(time)) + 1
-        size = F.count("*")
-        heavy_keys = (
-            census.groupBy(self.key)
-            .agg(*named(_rows=size, _origin=F.min(time), _width=F.least(span / F.sqrt(size), F.lit(MAX_SLICE_SECONDS))))
-            .where(f"_rows > {heavy_key_rows}")
-            .orderBy(F.desc("_rows"), self.key)
+        heavy_keys = self._heavy_keys(rows)
+        if heavy_keys is None:
+            return self._annotate_whole(rows, steps)
+        light = rows.join(F.broadcast(heavy_keys), self.key, "left_anti")
+        time_slice = F.floor(elapsed_seconds(F.col("_origin"), F.col(self.time)) / F.col("_width"))
+        sliced = rows.join(F.broadcast(heavy_keys), self.key).select(*rows.columns, time_slice.alias(_SLICE))
+        return self._annotate_whole(light, steps).unionByName(self._annotate_sliced(sliced, steps))
+
+    def _heavy_keys(self, rows: DataFrame) -> DataFrame | None:
+        """The keys to slice, if there are any, with the start and width of their slices.
+
+        A key with n rows gets about sqrt(n) slices, which keeps both a slice and the list of slices small.
+        """
+        size, start = F.count("*"), F.min(self.time)
+        width = F.least((elapsed_seconds(start, F.max(self.time)) + 1) / F.sqrt(size), F.lit(MAX_SLICE_SECONDS))
+        heaviest = (
+            rows.groupBy(self.key)
+            .agg(*named(_rows=size, _origin=start, _width=width))
+            .where(f"_rows > {self.heavy_key_rows}")
+            .orderBy(F.desc("_rows"))
             .limit(MAX_HEAVY_KEYS)
         )
-        return (
-            rows.join(F.broadcast(heavy_keys), self.key, "left")
-            .withColumn(SLICE, F.floor(elapsed_seconds(F.col("_origin"), time) / F.col("_width")))
-            .drop("_rows", "_origin", "_width")
-        )
-
-    def annotate(self, sliced: DataFrame, **functions: TimelineFunction) -> DataFrame:
-        """Add one column per keyword to rows that come from ``sliced``."""
-        order = F.struct(self.time, self.tiebreak)
-        across_slices = Window.partitionBy(self.key).orderBy(SLICE)
-        within_slice = Window.partitionBy(self.key, SLICE).orderBy(self.time, self.tiebreak)
-        columns = {name: F.col(name) for name in functions}
-        carried = (
-            sliced.where(f"{SLICE} IS NOT NULL")
-            .groupBy(self.key, SLICE)
-            .agg(*(function.summarise(order).alias(name) for name, function in functions.items()))
-            .withColumns({name: function.carry(columns[name], across_slices) for name, function in functions.items()})
-        )
-        return sliced.join(carried, [self.key, SLICE], "left").withColumns(
-            {name: function.finish(columns[name], within_slice) for name, function in functions.items()}
+        listed = heaviest.toArrow()
+        return rows.sparkSession.createDataFrame(listed, heaviest.schema) if listed.num_rows else None
+
+    def _annotate_whole(self, rows: DataFrame, steps: tuple[Mapping[str, TimelineFunction], ...]) -> DataFrame:
+        # Spark sorts fast by the first eight bytes of the first column. Ids tend to share those; hashes do not.
+        timeline = Window.partitionBy("_key_hash", self.key).orderBy(self.time, self.row_id)
+        rows = (
+            rows.withColumn("_key_hash", F.xxhash64(self.key))
+            .withColumn("_previous_id", F.lag(self.row_id).over(timeline))
+            .where(f"_previous_id IS DISTINCT FROM {self.row_id}")
         )
+        for functions in steps:
+            rows = rows.withColumns({name: function.over(timeline) for name, function in functions.items()})
+        return rows.drop("_key_hash", "_previous_id")
+
+    def _annotate_sliced(self, rows: DataFrame, steps: tuple[Mapping[str, TimelineFunction], ...]) -> DataFrame:
+        order = F.struct(self.time, self.row_id)
+        slices = Window.partitionBy(self.key).orderBy(_SLICE)
+        one_slice = Window.partitionBy(_SLICE, self.key).orderBy(self.time, self.row_id)
+        rows = rows.distinct()
+        for functions in steps:
+            carried = (
+                rows.groupBy(_SLICE, self.key)
+                .agg(*(function.summarise(order).alias(name) for name, function in functions.items()))
+                .withColumns({name: function.carry(F.col(name), slices) for name, function in functions.items()})
+            )
+            # An inner join would add a filter to one side, and the two could no longer share their first shuffle.
+            rows = rows.join(carried, [_SLICE, self.key], "left").withColumns(
+                {name: function.finish(F.col(name), one_slice) for name, function in functions.items()}
+            )
+        return rows.drop(_SLICE)

@@ -9,7 +9,7 @@ from spendlens.operators.attribution import insights, journeys, markov, shapley
 from spendlens.operators.attribution.adaptive import adaptive_credits
 from spendlens.operators.attribution.credit import MODEL_SHARES, lookback_credits
 from spendlens.operators.attribution.lifetime_value import customer_values, with_lifetime_value
-from spendlens.operators.attribution.paths import common_paths
+from spendlens.operators.attribution.paths import common_paths, journey_steps
 from spendlens.operators.campaigns import CAMPAIGN_DAY, campaign_totals
 from spendlens.plans.inputs import Inputs, present
 from spendlens.session import checkpointed
@@ -67,17 +67,18 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many touches customers' journeys have."""
-    return journeys.length_distribution(Inputs(spark, data_dir).touchpoints)
+    return journeys.length_distribution(journeys.journey_lengths(Inputs(spark, data_dir).touchpoints))
 
 
 def top_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common sequences of touch types, and how many different ones there are."""
-    return common_paths(Inputs(spark, data_dir).touchpoints)
+    return common_paths(journey_steps(Inputs(spark, data_dir).touchpoints))
 
 
 def time_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days pass between a touch and its conversion."""
-    return journeys.conversion_delays(Inputs(spark, data_dir).touchpoints)
+    touches = journeys.distinct_touches(Inputs(spark, data_dir).touchpoints, "touch_timestamp", "conversion_timestamp")
+    return journeys.conversion_delays(touches)
 
 
 def markov_channel_transitions(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

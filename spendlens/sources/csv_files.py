@@ -28,8 +28,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read what ``write_csv`` wrote. A malformed row or an unexpected header is an error."""
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote; as text unless there is a schema. A malformed row or header is an error."""
     # The reader also turns any text equal to `nullValue` into null, so it gets a word that no field holds.
     options = {"multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.schema(schema).options(**_DIALECT, **options).csv(folder)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.options(**_DIALECT, **options).csv(folder)

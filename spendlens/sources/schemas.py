@@ -16,6 +16,9 @@ MEASURE_TYPES = {"impressions": "bigint", "clicks": "bigint", "spend": MONEY, "s
 MEASURES = tuple(MEASURE_TYPES)
 SUMMED_MEASURES = f"impressions bigint, clicks bigint, spend {TOTAL}, sales {TOTAL}, orders bigint"
 
+# Short column names that exports often use, and the declared ones that they stand for.
+SHORT_NAMES = {"date": "report_date", "timestamp": "touch_timestamp"}
+
 
 class SchemaError(ValueError):
     """Input is of an unknown kind or lacks a required column."""
@@ -29,6 +32,12 @@ class TableSchema:
     required: tuple[str, ...]
     date_column: str | None = None
     amount_column: str | None = None
+    id_column: str | None = None
+
+    @property
+    def identity(self) -> list[str]:
+        """The columns in which a row must equal another to be its copy."""
+        return [self.id_column] if self.id_column else list(self.columns)
 
     @property
     def ddl(self) -> str:
@@ -125,6 +134,7 @@ SCHEMAS = {
         required=("customer_id", "touchpoint_id", "platform", "touch_timestamp", "conversion_value"),
         date_column="touch_timestamp",
         amount_column="conversion_value",
+        id_column="touchpoint_id",
     ),
     "feed_records": TableSchema(
         columns={
@@ -178,8 +188,16 @@ def schema_of(kind: str) -> TableSchema:
     return SCHEMAS[kind]
 
 
+def with_declared_names(rows: DataFrame) -> DataFrame:
+    """``rows`` with short column names spelt out."""
+    found = rows.columns
+    renamed = {short: name for short, name in SHORT_NAMES.items() if short in found and name not in found}
+    return rows.withColumnsRenamed(renamed) if renamed else rows
+
+
 def conform(rows: DataFrame, kind: str) -> DataFrame:
     """``rows`` in the declared columns and types. Absent optional columns are null; absent required ones fail."""
+    rows = with_declared_names(rows)
     schema, found = schema_of(kind), dict(rows.dtypes)
     missing = [name for name in schema.required if name not in found]
     if missing:

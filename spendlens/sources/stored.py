@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from spendlens.session import literal_table
 from spendlens.sources.tables import read_if_present
 
 PARTITION = "period_start"
+ISSUE_DATE = "load_date"
 
 # The first days of some partitions; `None` is that of the rows without a date.
 Partitions = Collection[date | None]
@@ -63,10 +65,15 @@ class DatedTable:
         Returns the partitions of all ``rows``, new or not, so that a repeated call also repeats whatever the
         caller derives from them. Only those partitions are searched, as a row's copies share its date.
         """
-        partitions = self.partitions_of(rows)
-        key = F.struct(*(identity or rows.columns))
-        stored = self.read_partitions(partitions).select(key.alias("_stored"))
-        self.append(self._typed(rows).distinct().join(stored, key == F.col("_stored"), "left_anti"))
+        partitions, identity = self.partitions_of(rows), identity or rows.columns
+        stored = self.read_partitions(partitions)
+        if ISSUE_DATE in identity:
+            # Late rows reach back weeks, but their copies were issued with them: file statistics skip earlier loads.
+            issued = F.col(ISSUE_DATE)
+            stored = stored.where(issued.isNull() | (issued >= rows.agg(F.min(issued)).scalar()))
+        key = F.struct(*identity)
+        known = stored.select(key.alias("_stored"))
+        self.append(self._typed(rows).distinct().join(known, key == F.col("_stored"), "left_anti"))
         return partitions
 
     def append(self, rows: DataFrame) -> None:
@@ -102,27 +109,38 @@ class DatedTable:
 class RevisedTable:
     """One current row per ``key``, for keys that have no date to partition by.
 
-    Each numbered revision holds only the rows that changed, and the latest revision of a key is its current row.
+    Revisions are numbered from 0 without gaps. Most hold only the rows that changed, and the latest revision of a
+    key is its current row. Every ``snapshot_interval``-th holds all rows, so that a read never goes further back.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...]
+    snapshot_interval: int = 20
 
     def publish(self, revision: int, changed: DataFrame) -> None:
         """Store a revision; storing the same number again replaces it."""
-        _cast_to(changed, self.schema).write.mode("overwrite").parquet(f"{self.path}/revision={revision}")
+        rows = _cast_to(changed, self.schema)
+        if revision > 0 and revision % self.snapshot_interval == 0:
+            rows = self._latest(rows.withColumn("revision", F.lit(revision)).unionByName(self._revisions(revision)))
+        rows.write.mode("overwrite").parquet(f"{self.path}/revision={revision}")
 
     def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those ``before`` a revision; ``among`` keeps the keys that match its columns."""
+        rows = self._revisions(before)
+        return self._latest(rows if among is None else rows.join(among, among.columns, "left_semi"))
+
+    def _revisions(self, before: int | None) -> DataFrame:
+        """The rows of the last snapshot and of the revisions since."""
         rows = _read_or_empty(self.spark, self.path, f"{self.schema}, revision bigint")
-        if before is not None:
-            rows = rows.where(F.col("revision") < before)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        values = [name for name in rows.columns if name not in (*self.key, "revision")]
-        return rows.groupBy(*self.key).agg(*(F.expr(f"max_by({name}, revision) AS {name}") for name in values))
+        stored = (int(PurePosixPath(file).parent.name.removeprefix("revision=")) for file in rows.inputFiles())
+        last = max(stored, default=0) if before is None else before - 1
+        return rows.where(F.col("revision").between(last - last % self.snapshot_interval, last))
+
+    def _latest(self, revisions: DataFrame) -> DataFrame:
+        values = [name for name in revisions.columns if name not in (*self.key, "revision")]
+        return revisions.groupBy(*self.key).agg(*(F.expr(f"max_by({name}, revision) AS {name}") for name in values))
 
 
 def _cast_to(rows: DataFrame, schema: str) -> DataFrame:

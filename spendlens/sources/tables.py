@@ -1,42 +1,43 @@
-"""Readers for a folder of source tables, each at ``<folder>/<kind>.parquet``."""
+"""Readers for a folder of source tables, each at ``<folder>/<kind>.parquet`` or else ``<folder>/<kind>.csv``."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendlens.session import literal_table
-from spendlens.sources.schemas import WAREHOUSE_SOURCES, conform, schema_of
+from spendlens.sources.csv_files import read_csv
+from spendlens.sources.schemas import WAREHOUSE_SOURCES, conform, schema_of, with_declared_names
 
 # How Spark reports a path that does not exist, and one that holds no finished file.
 _NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def table_path(data_dir: str, kind: str) -> str:
+def table_path(data_dir: str, kind: str, file_format: str = "parquet") -> str:
     """Where a source table lies; it may be one file or a folder of files."""
-    return f"{data_dir}/{kind}.parquet"
+    return f"{data_dir}/{kind}.{file_format}"
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or ``None`` if nothing is stored there."""
-    try:
-        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in _NOTHING_STORED:
-            return None
-        raise
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return _unless_absent(lambda: reader.parquet(path))
 
 
 def read_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """A source table in its declared schema, otherwise raw. Fails if a required column is missing."""
-    schema_of(kind)
-    return conform(spark.read.parquet(table_path(data_dir, kind)), kind)
+    """A source table in its declared schema, otherwise raw. Fails if it or a required column is missing."""
+    rows = _find(spark, data_dir, kind)
+    if rows is None:
+        raise FileNotFoundError(f"{data_dir} holds neither {kind}.parquet nor {kind}.csv")
+    return conform(rows, kind)
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """A source table that a job can do without: empty if the folder does not hold it."""
-    rows = read_if_present(spark, table_path(data_dir, kind))
+    rows = _find(spark, data_dir, kind)
     return literal_table(spark, [], schema_of(kind).ddl) if rows is None else conform(rows, kind)
 
 
@@ -45,14 +46,31 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Costing treats a null cell as 0 but takes its default for an absent column, so the two must stay apart.
     """
-    rows = read_if_present(spark, table_path(data_dir, "product_costs"))
-    schema = schema_of("product_costs")
+    rows, schema = _find(spark, data_dir, "product_costs"), schema_of("product_costs")
     if rows is None:
         return literal_table(spark, [], schema.ddl)
-    found = rows.columns
-    return rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in schema.columns.items() if name in found))
+    rows = with_declared_names(rows)
+    present = [name for name in schema.columns if name in rows.columns]
+    return rows.selectExpr(*(f"CAST({name} AS {schema.columns[name]}) AS {name}" for name in present))
 
 
 def read_warehouse_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five tables that feed the warehouse, by kind."""
     return {kind: read_table(spark, data_dir, kind) for kind in WAREHOUSE_SOURCES}
+
+
+def _find(spark: SparkSession, data_dir: str, kind: str) -> DataFrame | None:
+    schema_of(kind)
+    rows = read_if_present(spark, table_path(data_dir, kind))
+    if rows is None:
+        return _unless_absent(lambda: read_csv(spark, table_path(data_dir, kind, "csv")))
+    return rows
+
+
+def _unless_absent(read: Callable[[], DataFrame]) -> DataFrame | None:
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in _NOTHING_STORED:
+            return None
+        raise

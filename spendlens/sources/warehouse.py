@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.shapes import named
-from spendlens.operators.campaigns import (
-    RATIOS,
-    ROLLING_WINDOWS,
-    detailed_campaign_days,
-    has_campaign_day,
-    with_rolling_metrics,
-)
+from spendlens.operators.campaigns import RATIOS, ROLLING_WINDOWS, has_campaign_day, sum_reports, with_rolling_metrics
 from spendlens.operators.scaling.joins import with_scalars
 from spendlens.operators.scaling.ranking import top_rows
 from spendlens.period import Period
@@ -79,7 +73,7 @@ class Warehouse:
         Later partitions are included because a changed day moves the rolling metrics of the rows after it.
         Of earlier ones, only the rows that the longest window reaches back to take part.
         """
-        rebuilt = detailed_campaign_days(self.table("campaign_reports").read(Period(start=since)))
+        rebuilt = sum_reports(self.table("campaign_reports").read(Period(start=since)))
         earlier = self.campaign_days.read(Period(end=since - timedelta(days=1))).select(rebuilt.columns)
         latest_first = [F.desc("report_date"), F.desc("platform")]
         lead_in = top_rows(earlier, max(ROLLING_WINDOWS) - 1, latest_first, within=["campaign_id"])
@@ -91,7 +85,7 @@ class Warehouse:
         is_campaigns = kind == "campaign_reports"
         rows_read = F.zeroifnull(F.sum("count"))
         intake = (
-            source.groupBy(*source.columns)
+            source.groupBy(*schema_of(kind).identity)
             .count()
             .agg(
                 *named(
@@ -117,7 +111,7 @@ class Warehouse:
                 self.spark, lambda: table.append_new(rows.fillna(0)), lambda: self.cost_postings.append_new(rows)
             )
         else:
-            table.append_new(rows.fillna(0), ["touchpoint_id"] if kind == "touchpoints" else None)
+            table.append_new(rows.fillna(0), schema_of(kind).identity)
 
     def _store_reports(self, table: DatedTable, reports: DataFrame) -> None:
         partitions = table.append_new(reports)

@@ -32,7 +32,7 @@ _CREDIT_SCHEMA = (
 class TouchIngest(StreamSink):
     """Appends each touch once to the touch table of the warehouse in ``folder``."""
 
-    source, arrival = "touchpoints", "received_at"
+    source = "touchpoints"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -65,7 +65,7 @@ class JourneyCredits(StreamSink):
     in any order. So a late touch revises its journey without the journey's earlier touches being read again.
     """
 
-    source, arrival = "touchpoints", "received_at"
+    source = "touchpoints"
 
     def __init__(self, spark: SparkSession, folder: str, config: AttributionConfig = DEFAULTS.attribution) -> None:
         super().__init__(spark, folder)

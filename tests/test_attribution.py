@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from spendlens.operators.attribution.absorption import absorption_probabilities
-from spendlens.operators.attribution.paths import common_paths
+from spendlens.operators.attribution.paths import common_paths, journey_steps
 from spendlens.operators.scaling.timelines import HEAVY_KEY_ROWS
 from spendlens.plans import attribution, campaigns
 from spendlens.session import literal_table
@@ -139,7 +139,7 @@ def test_long_journeys_with_one_path_count_together_and_are_written_out_whole(sp
         for customer, (steps, pace) in journeys.items()
         for step, kind in enumerate(steps)
     ]
-    (top,) = records(common_paths(frame(spark, "touchpoints", touches), count=1))
+    (top,) = records(common_paths(journey_steps(frame(spark, "touchpoints", touches)), count=1))
     assert top == {"path_rank": 1, "path": " -> ".join(map(str, types)), "journeys": 2, "total_unique_paths": 3}
 
 

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from spendlens.operators.scaling.joins import lookup, with_group_totals
 from spendlens.operators.scaling.quantiles import exact_quantiles, weighted_medians
 from spendlens.operators.scaling.ranking import number_in_order, top_rows
-from spendlens.operators.scaling.timelines import SLICE, Next, RunningSum, Timelines, Total
+from spendlens.operators.scaling.timelines import First, Next, RunningSum, Timelines, Total
 from spendlens.session import literal_table
 from tests.support import assert_same_rows, keyed, moment, physical_plan, records
 
-TIMELINES = Timelines(key="key", time="time", tiebreak="id")
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -41,29 +40,43 @@ def events(spark):
     return literal_table(spark, rows, "key string, time timestamp_ntz, id bigint, amount bigint")
 
 
-def test_sliced_windows_equal_plain_windows(events):
-    amount, ordered = F.col("amount"), Window.partitionBy("key").orderBy("time", "id")
-    sliced = TIMELINES.annotate(
-        TIMELINES.sliced(events, events, heavy_key_rows=50),
-        total=Total(amount),
-        least=Total(amount, F.min),
-        so_far=RunningSum(amount),
-        following=Next(amount),
+@pytest.mark.parametrize("heavy_key_rows", [0, 50, 10**6])
+def test_timeline_functions_equal_plain_windows_over_the_distinct_rows(events, heavy_key_rows):
+    amount, whole = F.col("amount"), Window.partitionBy("key")
+    ordered, above_least = whole.orderBy("time", "id"), amount - F.col("least")
+    annotated = Timelines("key", "time", "id", heavy_key_rows).annotate(
+        events.union(events.where("amount > 3")).union(events.where("amount > 7")),
+        {
+            "total": Total(amount),
+            "least": Total(amount, F.min),
+            "opening": First(amount),
+            "so_far": RunningSum(amount),
+            "following": Next(amount),
+        },
+        {"excess": Total(above_least)},
     )
     plain = events.withColumns(
         {
-            "total": F.sum(amount).over(Window.partitionBy("key")),
-            "least": F.min(amount).over(Window.partitionBy("key")),
+            "total": F.sum(amount).over(whole),
+            "least": F.min(amount).over(whole),
+            "opening": F.first(amount).over(ordered),
             "so_far": F.sum(amount).over(ordered),
             "following": F.lead(amount).over(ordered),
         }
     )
-    assert_same_rows(sliced.select(plain.columns), plain)
+    assert_same_rows(annotated, plain.withColumn("excess", F.sum(above_least).over(whole)))
+
+
+class WindowSize(Total):
+    """How many rows share a window with this one."""
+
+    def finish(self, carried, rows):
+        return self.over(rows)
 
 
-def test_no_slice_holds_much_of_a_hot_key(events):
-    slices = TIMELINES.sliced(events, events, heavy_key_rows=50).groupBy("key", SLICE).count()
-    assert slices.agg(F.max("count")).first()[0] <= 60
+def test_no_window_holds_much_of_a_hot_key(events):
+    sized = Timelines("key", "time", "id", heavy_key_rows=50).annotate(events, {"size": WindowSize(F.lit(1))})
+    assert sized.agg(F.max("size")).first()[0] <= 60
 
 
 DISTRIBUTIONS = {

@@ -11,16 +11,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendlens import Period
-from spendlens.operators.campaigns import detailed_campaign_days, with_rolling_metrics
+from spendlens.operators.campaigns import campaign_days, with_rolling_metrics
 from spendlens.plans import feeds, loading
 from spendlens.plans.definitions import definition_sql
+from spendlens.session import literal_table
 from spendlens.sources.batches import arrival_batches
 from spendlens.sources.csv_files import read_csv, write_csv
 from spendlens.sources.feed_sync import RestatedCampaigns, feed_quarantine
 from spendlens.sources.feeds import campaign_feed, parse_records
 from spendlens.sources.keyword_history import KeywordHistory
 from spendlens.sources.schemas import WAREHOUSE_SOURCES, SchemaError, conform
-from spendlens.sources.stored import DatedTable
+from spendlens.sources.stored import DatedTable, RevisedTable
 from spendlens.sources.tables import read_table
 from spendlens.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, day, frame, keyed, moment, physical_plan, query, report, write_tables
@@ -36,7 +37,7 @@ def files_in(folder):
 
 def assert_campaign_days_equal_one_load(warehouse, reports):
     stored = warehouse.campaign_days.read()
-    assert_same_rows(stored, with_rolling_metrics(detailed_campaign_days(reports)).select(stored.columns))
+    assert_same_rows(stored, with_rolling_metrics(campaign_days(reports)).select(stored.columns))
 
 
 def test_load_that_stopped_halfway_finishes_when_restarted(spark, awkward_dir, tmp_path, monkeypatch):
@@ -71,6 +72,33 @@ def test_text_dates_are_parsed_and_optional_columns_added(spark):
     assert_same_rows(conform(loose, "campaign_reports"), reports)
 
 
+def test_source_may_be_a_csv_file_with_short_column_names(spark, tmp_path):
+    lines = ["campaign_id,platform,date,spend,sales,impressions,clicks,orders", f"c,amazon,{day(0)} 09:30:00,1.5,2,,,"]
+    (tmp_path / "campaign_reports.csv").write_text("\n".join(lines))
+    expected = frame(spark, "campaign_reports", [report("c", 0, 1.5, 2, load_date=None)])
+    assert_same_rows(read_table(spark, str(tmp_path), "campaign_reports"), expected)
+    with pytest.raises(FileNotFoundError, match="touchpoints"):
+        read_table(spark, str(tmp_path), "touchpoints")
+
+
+def test_copies_are_recognised_whatever_else_their_batch_holds(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).table("campaign_reports")
+    early, late, undated = (report("c", 0, 1, 1, load_date=issued) for issued in (day(1), day(9), None))
+    for batch in ([late, undated], [early], [undated], [late, early]):
+        table.append_new(frame(spark, "campaign_reports", batch))
+    assert_same_rows(table.read(), frame(spark, "campaign_reports", [early, late, undated]))
+
+
+def test_revised_table_reads_no_further_back_than_its_last_snapshot(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), "key string, value bigint", ("key",), snapshot_interval=2)
+    for revision, key in [(0, "a"), (1, "b"), (2, "b"), (2, "b"), (3, "c")]:
+        table.publish(revision, literal_table(spark, [(key, revision)], table.schema))
+    assert_same_rows(table.current(before=2), [{"key": "a", "value": 0}, {"key": "b", "value": 1}])
+    for file in files_in(tmp_path / "revision=0"):
+        file.unlink()
+    assert {key: row["value"] for key, row in keyed(table.current(), "key").items()} == {"a": 0, "b": 2, "c": 3}
+
+
 @pytest.mark.parametrize("grain", ["week", "month"])
 def test_late_report_refreshes_following_days_and_leaves_earlier_partitions_alone(spark, tmp_path, grain):
     history = [report("c", offset, offset + 1, 7 * offset) for offset in range(130)]
@@ -133,6 +161,14 @@ def test_sync_follows_restatements_and_adds_nothing_twice(spark, tmp_path):
     assert [(row.record_id, row.reason) for row in feed_quarantine(warehouse).read().collect()] == [(3, "missing_id")]
 
 
+def test_equal_corrections_of_one_date_both_count_and_absurd_numbers_do_no_harm(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    for number, spend in enumerate([5, 10]):
+        landed = fetch(1, "campaigns", campaign_id="c", spend=spend, sales=1e300) | {"record_id": number}
+        feeds.platform_feed_sync(spark, write_tables(tmp_path / str(number), feed_records=[landed]), warehouse.folder)
+    assert [(row.spend, row.sales) for row in warehouse.campaign_days.read().collect()] == [(10, 0)]
+
+
 def test_failing_feed_does_not_stop_the_others(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Warehouse, "refresh_campaign_days", lambda *_, **__: stop())
     landed = [fetch(1, "campaigns", campaign_id="c"), fetch(2, "products", asin="P")]
