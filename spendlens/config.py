@@ -135,6 +135,11 @@ class AllocationConfig:
     transaction_cost_rate: float = 0.001
     reallocation_threshold: float = 0.1
     default_max_budget: float = 10_000.0
+    planning_days: int = 30
+    # Factors by which a campaign's budget may be stepped, how often a profitable one tries, and the days judged.
+    budget_steps: tuple[float, ...] = (0.8, 0.9, 1.0, 1.1, 1.2)
+    exploration_rate: float = 0.05
+    reward_days: int = 5
     # Multiples of the budget to explore.
     budget_scenarios: Mapping[str, float] = field(
         default_factory=lambda: {"Conservative": 0.8, "Current": 1.0, "Aggressive": 1.2, "Expansion": 1.5}

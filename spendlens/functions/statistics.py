@@ -1,8 +1,8 @@
-"""Aggregate expressions that stay defined for constant, single-row and empty groups."""
+"""Aggregates that stay defined for constant, single-row and empty groups, and repeatable random draws."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,12 @@ def estimated_quantiles(name: str, probabilities: Mapping[str, float]) -> list[C
     return [estimates[index].alias(label) for index, label in enumerate(probabilities)]
 
 
+def stable_draw(keys: Sequence[str], seed: int) -> Column:
+    """A random number from 0 to below 1 that is the same for these keys on every run and under any partitioning."""
+    # The top 53 bits of the hash, which a double holds exactly.
+    return F.shiftright(F.xxhash64(*keys, F.lit(seed)), 11) / 2.0**53 + 0.5
+
+
 def held_out(key: str, fraction: float, seed: int) -> Column:
-    """Marks a random ``fraction`` of the keys, the same ones on every run and under any partitioning."""
-    return F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5 < fraction
+    """Marks a random but fixed ``fraction`` of the keys."""
+    return stable_draw([key], seed) < fraction

@@ -32,7 +32,11 @@ def decay_weight(days: Column, config: AttributionConfig) -> Column:
 
 def position_weight(position: Column, length: Column, config: AttributionConfig) -> Column:
     """The U-shaped weight: most for the first and the last touch, the rest shared by those between."""
-    cases = [(length == 1, 1.0), (position == 1, config.first_touch_weight), (position == length, config.last_touch_weight)]
+    cases = [
+        (length == 1, 1.0),
+        (position == 1, config.first_touch_weight),
+        (position == length, config.last_touch_weight),
+    ]
     return first_match(cases, config.middle_touch_weight / (length - 2))
 
 

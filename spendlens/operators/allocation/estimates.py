@@ -97,7 +97,8 @@ def active_campaigns(days: DataFrame, lookback: Lookback) -> DataFrame:
 
 def portfolio_members(campaigns: DataFrame, settings: DataFrame) -> DataFrame:
     """The campaigns that have settings, with their portfolio and the bounds on their share of it."""
-    return campaigns.join(settings.select("campaign_id", "portfolio_id", "min_allocation", "max_allocation"), "campaign_id")
+    bounds = settings.select("campaign_id", "portfolio_id", "min_allocation", "max_allocation")
+    return campaigns.join(bounds, "campaign_id")
 
 
 def risk_adjusted_expectations(days: DataFrame, lookback: Lookback, config: Config = DEFAULTS) -> DataFrame:
@@ -127,7 +128,11 @@ def covariance_matrix(members: DataFrame, lookback: Lookback, tile_campaigns: in
 
     def side(name: str, row: str, column: str) -> DataFrame:
         return tiled.selectExpr(
-            "portfolio_id", f"{row} AS tile_row", f"{column} AS tile_column", f"campaign_id AS campaign_{name}", f"deviations AS {name}"
+            "portfolio_id",
+            f"{row} AS tile_row",
+            f"{column} AS tile_column",
+            f"campaign_id AS campaign_{name}",
+            f"deviations AS {name}",
         )
 
     tile = ["portfolio_id", "tile_row", "tile_column"]

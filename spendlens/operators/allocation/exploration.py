@@ -1,0 +1,32 @@
+"""The next step for each campaign's budget: keep what pays, try something else where it does not."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendlens.config import DEFAULTS, Config
+from spendlens.functions.arithmetic import first_match
+from spendlens.functions.shapes import named
+from spendlens.functions.statistics import stable_draw
+from spendlens.operators.campaigns import latest_first
+from spendlens.operators.scaling.ranking import top_rows
+
+
+def next_budget_steps(margin_days: DataFrame, config: Config = DEFAULTS) -> DataFrame:
+    """One row per campaign with the ``budget_factor`` to apply next and the ``reason`` for it.
+
+    A campaign whose last days earned a margin keeps its budget ('profitable'), except for a small share that tries a
+    step anyway ('exploring'). The others try one too ('unprofitable'). Steps are drawn from the campaign and its
+    latest date, so they are new every day and yet the same when a task or the whole job is run again.
+    """
+    steps, seed = config.allocation.budget_steps, config.models.seed
+    recent_days = top_rows(margin_days, config.allocation.reward_days, latest_first(), within=["campaign_id"])
+    rewards = recent_days.groupBy("campaign_id").agg(
+        *named(last_date=F.max("report_date"), recent_margin=F.avg("contribution_margin"))
+    )
+    explores = stable_draw(["campaign_id", "last_date"], seed) < config.allocation.exploration_rate
+    reason = first_match([(explores, "exploring"), (F.col("recent_margin") > 0, "profitable")], "unprofitable")
+    drawn = F.floor(stable_draw(["campaign_id", "last_date"], seed + 1) * len(steps))
+    factor = F.when(reason == "profitable", 1.0).otherwise(F.lit([float(step) for step in steps])[drawn])
+    return rewards.withColumns({"reason": reason, "budget_factor": factor})

@@ -17,16 +17,15 @@ def allocate_proportionally(members: DataFrame, config: AllocationConfig = DEFAU
 
     The scaling happens once, so a final weight may lie outside its bounds again.
     """
-    members = checkpointed(
-        members.select("campaign_id", "portfolio_id", "expected_return", "current_spend", "min_allocation", "max_allocation")
-    )
+    kept = ("campaign_id", "portfolio_id", "expected_return", "current_spend")
+    members = checkpointed(members.select(*kept, "min_allocation", "max_allocation"))
     share = F.expr("if(total_return > 0, expected_return / total_return, 1 / campaigns)")
     bounded = with_group_totals(
         members, ["portfolio_id"], total_return=F.sum("expected_return"), campaigns=F.count("*")
     ).withColumn("share", clip(share, F.zeroifnull("min_allocation"), F.coalesce("max_allocation", F.lit(1))))
     weight = F.expr("if(total_share > 0, share / total_share, share)")
     return with_group_totals(bounded, ["portfolio_id"], total_share=F.sum("share")).select(
-        "campaign_id", "portfolio_id", "expected_return", "current_spend", *named(weight=weight, allocation=weight * config.budget)
+        *kept, *named(weight=weight, allocation=weight * config.budget)
     )
 
 
@@ -58,6 +57,7 @@ def allocate_by_bandit_value(
     least, most = real(F.zeroifnull("min_budget")), F.coalesce(real("max_budget"), real(config.default_max_budget))
     share = F.expr("double(pool) * bandit_value / total_value")
     allocation = F.when(F.col("total_value") > 0, clip(share, least, most)).otherwise(least)
-    return with_group_totals(valued, ["portfolio_id"], pool=F.zeroifnull(F.sum("max_budget")), total_value=F.sum("bandit_value")).select(
+    totals = {"pool": F.zeroifnull(F.sum("max_budget")), "total_value": F.sum("bandit_value")}
+    return with_group_totals(valued, ["portfolio_id"], **totals).select(
         "campaign_id", "portfolio_id", "observations", "bandit_value", allocation.alias("allocation")
     )

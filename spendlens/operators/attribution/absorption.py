@@ -47,8 +47,8 @@ def _iterate(moves: DataFrame, max_open_states: int) -> DataFrame:
             "state", "next_state", "moves / departures AS chance", "conversions / moves AS converting"
         )
     )
-    progress = edges.selectExpr("state", "0D AS converted", "1D AS under_way", "0D AS just_converted", "0D AS just_ended")
-    progress = _step(edges, progress.distinct(), first=True)
+    start = edges.selectExpr("state", "0D AS converted", "1D AS under_way", "0D AS just_converted", "0D AS just_ended")
+    progress = _step(edges, start.distinct(), first=True)
     hopeful_before = None
     for _ in range(MAX_STEPS // STEPS_PER_CHECKPOINT):
         for _ in range(STEPS_PER_CHECKPOINT):
@@ -111,4 +111,5 @@ def _solve_balance(moves: pd.DataFrame) -> pd.DataFrame:
     states, onward = totals.index, moves.dropna(subset="next_state")
     balance = np.diag(totals["moves"].to_numpy(float))
     balance[states.get_indexer(onward["state"]), states.get_indexer(onward["next_state"])] -= onward["moves"].to_numpy()
-    return pd.DataFrame({"state": states, "probability": np.linalg.solve(balance, totals["conversions"].to_numpy(float))})
+    probabilities = np.linalg.solve(balance, totals["conversions"].to_numpy(float))
+    return pd.DataFrame({"state": states, "probability": probabilities})

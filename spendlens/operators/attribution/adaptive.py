@@ -6,7 +6,7 @@ of a unit of credit in each channel, and with those values it foretells what oth
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULTS, Config
@@ -25,20 +25,18 @@ def model_skill(credits: DataFrame, config: Config = DEFAULTS) -> DataFrame:
     touches = credits.withColumn("channel", channel(config.attribution))
     tested = held_out("customer_id", config.models.test_fraction, config.models.seed)
     value = real("journey_value")
-    channel_values = (
-        touches.where(~tested)
-        .groupBy("channel")
-        .agg(*(F.try_divide(F.sum(F.col(share) * value), F.sum(share)).alias(model) for model, share in MODEL_SHARES.items()))
-    )
+
+    def credited_mean(amount: Column, model: str) -> Column:
+        share = F.col(MODEL_SHARES[model])
+        return F.try_divide(F.sum(share * amount), F.sum(share)).alias(model)
+
+    learned = touches.where(~tested).groupBy("channel").agg(*(credited_mean(value, model) for model in MODEL_SHARES))
     # One row per configured channel, hence the broadcast.
     foretold = (
         touches.where(tested)
-        .join(F.broadcast(channel_values), "channel")
+        .join(F.broadcast(learned), "channel")
         .groupBy("customer_id")
-        .agg(
-            F.max(value).alias("actual"),
-            *(F.expr(f"try_divide(sum({share} * {model}), sum({share})) AS {model}") for model, share in MODEL_SHARES.items()),
-        )
+        .agg(F.max(value).alias("actual"), *(credited_mean(F.col(model), model) for model in MODEL_SHARES))
     )
     return foretold.agg(
         *(F.pow(clip(correlation(model, "actual"), 0, None), 2).alias(f"{model}_skill") for model in MODEL_SHARES)

@@ -23,7 +23,8 @@ from spendlens.session import checkpointed, ship_with_tasks
 ship_with_tasks(__name__)
 
 _REMOVAL_SCHEMA = (
-    "channel string, base_probability double, probability_without double, removal_effect double, attributed_value double"
+    "channel string, base_probability double, probability_without double, removal_effect double,"
+    " attributed_value double"
 )
 
 

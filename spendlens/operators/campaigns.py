@@ -54,6 +54,11 @@ def campaign_history() -> WindowSpec:
     return Window.partitionBy("campaign_id").orderBy("report_date", "platform")
 
 
+def latest_first() -> list[Column]:
+    """The reverse of the order of ``campaign_history``."""
+    return [F.desc("report_date"), F.desc("platform")]
+
+
 def countable_reports(reports: DataFrame) -> DataFrame:
     """The reports that belong to a campaign-day, each once."""
     return reports.where(has_campaign_day()).distinct()

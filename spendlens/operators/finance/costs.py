@@ -54,13 +54,14 @@ def with_ledger_costs(
     if "asin" not in ledger.columns:
         ledger = ledger.withColumn("asin", F.lit(None).cast("string"))
 
-    product_totals = _totals(ledger, ["asin", "report_date"], figures).withColumnRenamed("asin", "_asin")
+    product_day = ["_asin", "report_date"]
+    product_totals = _totals(ledger.withColumnRenamed("asin", "_asin"), product_day, figures)
     date_totals = product_totals.groupBy("report_date").agg(*summed("postings", *figures))
-    by_product = product_totals.selectExpr("_asin", "report_date", "true AS _has_product", *_means(figures, "_product_"))
+    by_product = product_totals.selectExpr(*product_day, "true AS _has_product", *_means(figures, "_product_"))
     # One row per calendar date, whatever the size of the ledger.
     by_date = F.broadcast(date_totals.selectExpr("report_date", "true AS _has_date", *_means(figures, "_date_")))
     advertised = days.join(settings.selectExpr("campaign_id", "asin AS _asin"), "campaign_id", "left")
-    joined = lookup(advertised, by_product, ["_asin", "report_date"]).join(by_date, "report_date", "left")
+    joined = lookup(advertised, by_product, product_day).join(by_date, "report_date", "left")
 
     def posted(name: str) -> Column:
         return F.expr(f"coalesce(if(_asin IS NULL, NULL, _product_{name}), _date_{name})")

@@ -97,7 +97,8 @@ def incremental_returns(experiment_days: DataFrame, confidence: float = 0.95) ->
         .groupBy("experiment_id")
         .agg(arm("treatment"), arm("control"))
     )
-    extra_revenue, extra_spend = F.expr("treatment.revenue - control.revenue"), F.expr("treatment.spend - control.spend")
+    extra_revenue = F.expr("treatment.revenue - control.revenue")
+    extra_spend = F.expr("treatment.spend - control.spend")
     lift = ratio_or_zero(extra_revenue, extra_spend)
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * sqrt(2 * PLANNED_VARIANCE / PLANNED_OBSERVATIONS)
     return arms.select(
@@ -125,7 +126,8 @@ def portfolio_returns(days: DataFrame, settings: DataFrame, config: Config = DEF
     scores = _standard_scores(days, config.allocation.idle_day_roas)
     once = F.col("first_day").cast("int")
     dates = F.max("dates")
-    shared_variance = F.try_divide(_squared_deviations(F.var_pop("swing"), F.avg("swing"), F.count("*"), dates), dates - 1)
+    swings = _squared_deviations(F.var_pop("swing"), F.avg("swing"), F.count("*"), dates)
+    shared_variance = F.try_divide(swings, dates - 1)
     portfolios = (
         scores.join(settings.select("campaign_id", "portfolio_id"), "campaign_id")
         .groupBy("portfolio_id", "report_date", "dates")

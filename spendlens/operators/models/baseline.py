@@ -18,6 +18,10 @@ def baseline_forecast(days: DataFrame, config: ModelConfig = DEFAULTS.models) ->
     def drift(target: str) -> Column:
         return real(F.max_by(target, order) - F.min_by(target, order)) / F.count("*")
 
+    def predicted(target: str) -> Column:
+        on_the_line = F.expr(f"{target}_mean + (horizon - 1) * {target}_drift")
+        return clip(on_the_line, *TARGET_RANGES[target]).alias(f"predicted_{target}")
+
     lines = days.groupBy("campaign_id").agg(
         F.max("report_date").alias("last_date"),
         *(exact_mean(target).alias(f"{target}_mean") for target in FORECAST_TARGETS),
@@ -27,8 +31,5 @@ def baseline_forecast(days: DataFrame, config: ModelConfig = DEFAULTS.models) ->
         "campaign_id",
         "horizon",
         F.date_add("last_date", "horizon").alias("forecast_date"),
-        *(
-            clip(F.expr(f"{target}_mean + (horizon - 1) * {target}_drift"), *TARGET_RANGES[target]).alias(f"predicted_{target}")
-            for target in FORECAST_TARGETS
-        ),
+        *map(predicted, FORECAST_TARGETS),
     )

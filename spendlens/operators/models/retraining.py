@@ -63,7 +63,8 @@ def _features(config: Config) -> dict[str, Column]:
     frames = {f"sales_lag_{back}": (-back, -back) for back in config.models.lags}
     frames |= {f"sales_mean_{length}": (-length, -1) for length in config.models.mean_windows}
     occasions = {"weekend": F.weekday("report_date") >= SATURDAY, "untried": past_sales.isNull()}
-    occasions |= {f"platform_{index}": F.col("platform") == name for index, name in enumerate(config.finance.platform_fees)}
+    for index, name in enumerate(config.finance.platform_fees):
+        occasions[f"platform_{index}"] = F.col("platform") == name
     return {
         **{name: F.col(name) for name in INPUTS},
         **at_past_rates,

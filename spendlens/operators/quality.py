@@ -73,7 +73,8 @@ def control_totals(rows: DataFrame, amount_column: str) -> DataFrame:
     """One row of totals that change if a copy of the table loses rows, nulls, characters or money."""
     fields = rows.schema.fields
     nulls = [f"count_if(`{field.name}` IS NULL)" for field in fields]
-    lengths = [f"coalesce(sum(length(`{field.name}`)), 0)" for field in fields if isinstance(field.dataType, StringType)]
+    texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
+    lengths = [f"coalesce(sum(length(`{name}`)), 0)" for name in texts]
     return rows.selectExpr(
         "count(*) AS row_count",
         f"{' + '.join(nulls)} AS null_cells",

@@ -110,9 +110,8 @@ def _narrower_brackets(bracketed: DataFrame, probabilities: Mapping[str, float],
 
     sketches = bracketed.groupBy(*by).agg(F.count("_value").alias("_size"), *map(sketch, probabilities))
     last_rank = F.col("_size") - 1
-    return sketches.select(
-        *by, *(_enclose(F.col(name), last_rank * probability).alias(name) for name, probability in probabilities.items())
-    )
+    brackets = {name: _enclose(F.col(name), last_rank * probability) for name, probability in probabilities.items()}
+    return sketches.withColumns(brackets).drop("_size")
 
 
 def _enclose(sketch: Column, rank: Column) -> Column:

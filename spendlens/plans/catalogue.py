@@ -7,7 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from spendlens.plans import allocation, attribution, campaigns, feeds, finance, loading, models, reporting, runs, streams
+from spendlens.plans import (
+    allocation,
+    attribution,
+    campaigns,
+    feeds,
+    finance,
+    loading,
+    models,
+    reporting,
+    runs,
+    streams,
+)
 
 JOB_MODULES = (loading, feeds, campaigns, attribution, finance, allocation, models, runs, reporting, streams)
 

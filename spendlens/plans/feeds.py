@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.config import DEFAULTS, Config
 from spendlens.operators.campaigns import RATIOS
+from spendlens.operators.quality import per_table, quality_verdict
 from spendlens.plans.inputs import present
 from spendlens.session import checkpointed, output_folder
 from spendlens.sources.batches import BACKFILL_BATCHES, arrival_batches
@@ -34,6 +36,14 @@ def feed_product_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(product_feed(_parsed(spark, data_dir)), *columns)
 
 
+def feed_quality_report(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
+    """Judge each feed's accepted records before a sync: missing values, repeats, negative measures, date coverage."""
+    parsed = checkpointed(_parsed(spark, data_dir).drop("payload"))
+    feeds = {"campaigns": campaign_feed(parsed), "keywords": keyword_feed(parsed), "products": product_feed(parsed)}
+    # A repeated fetch differs from the first in these two columns only.
+    return per_table(feeds, lambda _, rows: quality_verdict(rows.drop("record_id", "fetched_at"), config.monitoring))
+
+
 def platform_feed_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sync all feeds into the warehouse, quarantine what is broken, and account for every record."""
     parsed = checkpointed(_parsed(spark, data_dir))

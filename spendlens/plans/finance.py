@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.config import DEFAULTS, Config
 from spendlens.operators.campaigns import CAMPAIGN_DAY, campaign_totals, latest_report_date
 from spendlens.operators.finance import benchmarks, insights, margins, returns
-from spendlens.operators.finance.features import with_health
+from spendlens.operators.finance.features import financial_features, with_health
 from spendlens.operators.finance.risk import with_portfolio_beta, with_risk
 from spendlens.plans.inputs import Inputs, present
 from spendlens.session import checkpointed
@@ -58,6 +58,14 @@ def financial_health_scores(spark: SparkSession, data_dir: str, config: Config =
     return present(days, *CAMPAIGN_DAY, *ratios, "health_points", "financial_health_score")
 
 
+def financial_feature_matrix(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
+    """Every financial feature of each campaign-day in one wide table, for modelling and ad hoc questions."""
+    inputs = Inputs(spark, data_dir, config)
+    products, credits = inputs.optional_table("product_reports"), inputs.credits("campaign_id")
+    days = checkpointed(inputs.costed_days)
+    return present(financial_features(days, inputs.settings, products, credits, config.finance))
+
+
 def campaign_portfolio_beta(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Each campaign's daily share of all spend, and how closely its return follows that of all campaigns."""
     days = margins.with_margins(Inputs(spark, data_dir, config).costed_days)

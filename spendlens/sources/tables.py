@@ -42,14 +42,13 @@ def read_optional_table(spark: SparkSession, data_dir: str, kind: str) -> DataFr
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``product_costs`` with only the declared columns that it really has.
+    """``product_costs`` with only the declared columns that it really has; empty if it is absent or undated.
 
     Costing treats a null cell as 0 but takes its default for an absent column, so the two must stay apart.
     """
     rows, schema = _find(spark, data_dir, "product_costs"), schema_of("product_costs")
-    if rows is None:
+    if rows is None or "report_date" not in rows.columns:
         return literal_table(spark, [], schema.ddl)
-    rows = with_declared_names(rows)
     present = [name for name in schema.columns if name in rows.columns]
     return rows.selectExpr(*(f"CAST({name} AS {schema.columns[name]}) AS {name}" for name in present))
 
@@ -63,8 +62,8 @@ def _find(spark: SparkSession, data_dir: str, kind: str) -> DataFrame | None:
     schema_of(kind)
     rows = read_if_present(spark, table_path(data_dir, kind))
     if rows is None:
-        return _unless_absent(lambda: read_csv(spark, table_path(data_dir, kind, "csv")))
-    return rows
+        rows = _unless_absent(lambda: read_csv(spark, table_path(data_dir, kind, "csv")))
+    return None if rows is None else with_declared_names(rows)
 
 
 def _unless_absent(read: Callable[[], DataFrame]) -> DataFrame | None:

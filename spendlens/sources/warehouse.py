@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.shapes import named
-from spendlens.operators.campaigns import RATIOS, ROLLING_WINDOWS, has_campaign_day, sum_reports, with_rolling_metrics
+from spendlens.operators.campaigns import (
+    RATIOS,
+    ROLLING_WINDOWS,
+    has_campaign_day,
+    latest_first,
+    sum_reports,
+    with_rolling_metrics,
+)
 from spendlens.operators.scaling.joins import with_scalars
 from spendlens.operators.scaling.ranking import top_rows
 from spendlens.period import Period
@@ -75,8 +82,7 @@ class Warehouse:
         """
         rebuilt = sum_reports(self.table("campaign_reports").read(Period(start=since)))
         earlier = self.campaign_days.read(Period(end=since - timedelta(days=1))).select(rebuilt.columns)
-        latest_first = [F.desc("report_date"), F.desc("platform")]
-        lead_in = top_rows(earlier, max(ROLLING_WINDOWS) - 1, latest_first, within=["campaign_id"])
+        lead_in = top_rows(earlier, max(ROLLING_WINDOWS) - 1, latest_first(), within=["campaign_id"])
         rolled = with_rolling_metrics(rebuilt.unionByName(lead_in.drop("top_rank")))
         self.campaign_days.replace_partitions(Period(start=since).restrict(rolled))
 

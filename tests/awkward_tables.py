@@ -108,7 +108,8 @@ def _product_report(draw: _Draw) -> Record:
 
 
 def _posting(draw: _Draw) -> Record:
-    fees = {name: draw.money(30) for name in ("cost_of_goods_sold", "platform_fees", "fulfillment_fees", "storage_fees")}
+    kinds = ("cost_of_goods_sold", "platform_fees", "fulfillment_fees", "storage_fees")
+    fees = {kind: draw.money(30) for kind in kinds}
     terms = {"payment_terms_days": draw.count(90), "carrying_cost_rate": draw.maybe(0.18)}
     return {"asin": draw.choice(PRODUCTS), **fees, **terms, **draw.dates()}
 

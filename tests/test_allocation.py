@@ -190,3 +190,53 @@ def test_one_date_gives_the_assumed_covariance(spark, tmp_path):
     )
     covariances = [row["covariance"] for row in records(allocation.return_covariance(spark, data_dir))]
     assert covariances == pytest.approx([0.01] * 3)
+
+
+def test_overall_allocation_keeps_the_given_bounds(spark, awkward_dir, tmp_path):
+    market = Market(awkward_dir)
+    best, worst = market.returns.idxmax(), market.returns.idxmin()
+    schema = "campaign_id string, min_allocation double, max_allocation double"
+    bounds = literal_table(spark, [(best, None, 0.0), (worst, 0.25, None)], schema)
+    found = runs.budget_optimization_run(spark, awkward_dir, str(tmp_path), bounds=bounds).toPandas()
+    low, high = 0.25 * (found.campaign_id == worst), 1.0 * (found.campaign_id != best)
+    assert_optimal(found.weight, *market.problem(found.campaign_id), low, high)
+
+
+def test_plan_is_compared_with_the_best_split_of_its_total_and_the_gap_follows_from_it(spark, sample_dir):
+    market = Market(sample_dir)
+    budgets = query(sample_dir, "SELECT campaign_id, daily_budget FROM campaign_settings WHERE daily_budget > 0")
+    plan = {row["campaign_id"]: 30 * float(row["daily_budget"]) for row in budgets}
+    found = allocation.budget_plan_comparison(spark, sample_dir).toPandas().set_index("campaign_id")
+    assert plan.keys() - set(market.returns.index) and set(market.returns.index) - plan.keys()
+    assert found.planned_budget.to_dict() == pytest.approx(dict.fromkeys(market.returns.index, 0) | plan)
+    assert found.budget_change.sum() == pytest.approx(0, abs=0.1)
+
+    weights = found.optimal_budget[market.returns.index].to_numpy() / sum(plan.values())
+    returns, covariance = market.problem(market.returns.index)
+    assert_optimal(weights, returns, covariance)
+    (gap,) = records(allocation.allocation_return_gap(spark, sample_dir))
+    current = (market.spend * market.returns).sum() / market.spend.sum()
+    assert gap["return_gap"] == pytest.approx(weights @ returns - current)
+    assert gap["expected_risk"] ** 2 == pytest.approx(weights @ covariance @ weights)
+    assert gap["concentration_index"] == pytest.approx(weights @ weights)
+
+
+def test_budget_steps_follow_the_margin_of_the_last_five_days(spark, awkward_dir):
+    sql = """
+        SELECT campaign_id, list_avg(list(contribution_margin ORDER BY report_date DESC, platform DESC)[:5]) AS margin
+        FROM margin_days GROUP BY campaign_id"""
+    expected = {row["campaign_id"]: row["margin"] for row in query_shared(awkward_dir, sql)}
+    found = keyed(allocation.budget_exploration_steps(spark, awkward_dir), "campaign_id")
+    assert {name: row["recent_margin"] for name, row in found.items()} == pytest.approx(expected)
+
+
+def test_profitable_campaigns_rarely_explore_and_draws_repeat(spark, tmp_path):
+    reports = [report(f"c{number}", 0, 10, 100 * (number % 2)) for number in range(4_000)]
+    steps = allocation.budget_exploration_steps(spark, write_tables(tmp_path, campaign_reports=reports))
+    found = steps.toPandas()
+    earning, losing = found[found.recent_margin > 0], found[found.recent_margin <= 0]
+    assert (earning.reason == "exploring").mean() == pytest.approx(0.05, abs=0.015)
+    assert set(earning.budget_factor[earning.reason != "exploring"]) == {1.0}
+    shares = losing.budget_factor.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx(dict.fromkeys(Config().allocation.budget_steps, 0.2), abs=0.03)
+    assert_same_rows(allocation.budget_exploration_steps(spark, str(tmp_path)), steps)

@@ -123,8 +123,9 @@ def test_shapley_values_of_all_channels(spark, awkward_dir):
 
 def test_shapley_values_when_most_channels_are_unused(spark, tmp_path):
     journeys = {"a": ["click"], "b": ["view", "click"], "c": ["view"], "d": ["swipe", "view"], "e": ["click"]}
+    purchases = {("a", 0): 10, ("b", 1): 10, ("d", 1): 10}
     touches = [
-        touch(f"{customer}{step}", customer, step, 10 * (customer in "abd" and step == len(types) - 1), touchpoint_type=kind)
+        touch(f"{customer}{step}", customer, step, purchases.get((customer, step), 0), touchpoint_type=kind)
         for customer, types in journeys.items()
         for step, kind in enumerate(types)
     ]

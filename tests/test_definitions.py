@@ -21,11 +21,13 @@ JOURNEY_JOBS = [
 # The jobs that still have something to say about empty tables, and in how many rows.
 ROWS_WITHOUT_INPUT = {
     "account_health_score": 1,
+    "allocation_return_gap": 1,
     "approx_attributed_revenue_band": 1,
     "attribution_model_agreement": 10,
     "cost_breakdown": 4,
     "data_quality_report": 5,
     "feature_leakage_check": 22,
+    "feed_quality_report": 3,
     "full_analysis_run": 1,
     "kpi_report_export": 1,
     "performance_model_training": 3,

@@ -141,12 +141,17 @@ def test_restatements_may_come_backwards_and_twice(spark, awkward_dir, tmp_path)
 def fetch(number, feed, **fields):
     """A made-up API answer about the first day, fetched ``number`` days later."""
     payload = json.dumps({"date": str(day(0)), **fields})
-    return {"record_id": number, "platform": "walmart", "feed": feed, "fetched_at": moment(24 * number), "payload": payload}
+    envelope = {"record_id": number, "platform": "walmart", "feed": feed, "fetched_at": moment(24 * number)}
+    return {**envelope, "payload": payload}
 
 
 def test_sync_follows_restatements_and_adds_nothing_twice(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
-    first = [fetch(1, "campaigns", campaign_id="c", spend=10), fetch(2, "keywords", keyword_id="k"), fetch(3, "keywords")]
+    first = [
+        fetch(1, "campaigns", campaign_id="c", spend=10),
+        fetch(2, "keywords", keyword_id="k"),
+        fetch(3, "keywords"),
+    ]
     second = [fetch(4, "campaigns", campaign_id="c", spend=8), fetch(5, "keywords", keyword_id="k")]
 
     def sync(name, records):
@@ -178,7 +183,8 @@ def test_failing_feed_does_not_stop_the_others(spark, tmp_path, monkeypatch):
 
 
 # Made-up text that CSV readers tend to mangle.
-TRICKY_TEXT = [None, "", " ", "null", '"', '""', ",", "\\", '\\"', "\n", "\r", "a\r\nb", "\ta ", "#x", "\0", "﻿x", "😀"]
+TRICKY_TEXT = [None, "", " ", "null", '"', '""', ",", "\\", '\\"', "\n", "\r", "a\r\nb", "\ta "]
+TRICKY_TEXT += ["#x", "\0", "﻿x", "😀"]
 
 
 @settings(max_examples=5, deadline=None, database=None)
