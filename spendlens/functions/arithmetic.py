@@ -29,6 +29,11 @@ def real(value: Number) -> Column:
     return F.lit(float(value))
 
 
+def subtractable(total: Column) -> Column:
+    """A sum of money narrowed so that Spark can subtract it from another without giving up a decimal place."""
+    return total.cast("decimal(36,4)")
+
+
 def ratio(numerator: Number, divisor: Number) -> Column:
     """The quotient, with a zero divisor counting as 1. The rule of the daily performance and margin figures."""
     divisor = real(divisor)

@@ -59,6 +59,8 @@ def campaign_estimates(days: DataFrame, lookback: Lookback) -> DataFrame:
     """
     config = lookback.config
     lately, this_week = lookback.within(config.return_lookback_days), lookback.within(config.spend_lookback_days)
+    # Measured from the return of an idle day, a date without a row counts 0.
+    excess = F.expr("roas / platforms") - config.idle_day_roas
     campaigns = (
         lookback.last(config.risk_lookback_days)
         .restrict(days)
@@ -73,21 +75,20 @@ def campaign_estimates(days: DataFrame, lookback: Lookback) -> DataFrame:
                 / F.sum(F.when(lately, F.col("platforms")))
                 * config.return_premium,
                 current_spend=real(F.sum(F.when(this_week, F.col("spend")).otherwise(0))),
-                daily_roas=F.expr("map_from_entries(collect_list(struct(report_date, roas / platforms)))"),
+                daily_excess=F.map_from_entries(F.collect_list(F.struct("report_date", excess))),
+                total_excess=F.sum(excess),
             )
         )
     )
     count = len(lookback.dates)
     if count < 2:
-        return campaigns.withColumn("deviations", F.lit([sqrt(ASSUMED_COVARIANCE)])).drop("daily_roas")
-    calendar = F.expr(f"array({', '.join(f'DATE {str(day)!r}' for day in lookback.dates)})")
-    series = F.transform(calendar, lambda day: F.coalesce(F.col("daily_roas")[day], F.lit(config.idle_day_roas)))
-    return (
-        campaigns.withColumn("series", series)
-        .withColumn("mean", F.aggregate("series", F.lit(0.0), lambda total, roas: total + roas) / count)
-        .withColumn("deviations", F.transform("series", lambda roas: (roas - F.col("mean")) / sqrt(count - 1)))
-        .drop("daily_roas", "series", "mean")
-    )
+        deviations = F.lit([sqrt(ASSUMED_COVARIANCE)])
+    else:
+        idle_days = F.expr(f"map({', '.join(f'DATE {str(day)!r}, 0D' for day in lookback.dates)})")
+        series = F.map_zip_with("daily_excess", idle_days, lambda _, own, idle: F.coalesce(own, idle))
+        by_date, mean = F.sort_array(F.map_entries(series))["value"], F.col("total_excess") / count
+        deviations = F.transform(by_date, lambda value: (value - mean) / sqrt(count - 1))
+    return campaigns.withColumn("deviations", deviations).drop("daily_excess", "total_excess")
 
 
 def active_campaigns(days: DataFrame, lookback: Lookback) -> DataFrame:
@@ -116,7 +117,7 @@ def risk_adjusted_expectations(days: DataFrame, lookback: Lookback, config: Conf
     )
 
 
-def covariance_matrix(members: DataFrame, lookback: Lookback, tile_campaigns: int = TILE_CAMPAIGNS) -> DataFrame:
+def covariance_matrix(members: DataFrame, tile_campaigns: int = TILE_CAMPAIGNS) -> DataFrame:
     """The upper triangle of every portfolio's covariance matrix, one row per entry.
 
     This is a report for people, and its size is the square of a portfolio's; no allocation depends on it. A large
@@ -138,7 +139,7 @@ def covariance_matrix(members: DataFrame, lookback: Lookback, tile_campaigns: in
     tile = ["portfolio_id", "tile_row", "tile_column"]
     # The join's output is far larger than its input, by which Spark would otherwise size the tasks.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    product = " + ".join(f"a[{day}] * b[{day}]" for day in range(max(len(lookback.dates), 1)))
+    product = "aggregate(zip_with(a, b, (x, y) -> x * y), 0D, (total, term) -> total + term)"
     return (
         side("a", own_tile, every_tile)
         .repartition(tasks, *tile)

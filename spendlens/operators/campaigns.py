@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendlens.functions.arithmetic import ratio
+from spendlens.functions.arithmetic import ratio, subtractable
 from spendlens.functions.shapes import named
 from spendlens.functions.statistics import estimated_quantiles
 from spendlens.period import ALL_TIME, Period
@@ -109,19 +109,18 @@ def with_rolling_metrics(days: DataFrame, windows: Sequence[int] = ROLLING_WINDO
     """
     history = campaign_history()
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = days.withColumns({"_spend": F.sum("spend").over(so_far), "_sales": F.sum("sales").over(so_far)})
-    # Narrowing the running totals leaves room to subtract them without giving up a decimal place.
-    totals = [F.col(name).cast("decimal(36,4)") for name in ("_spend", "_sales")]
-    metrics = {}
+    running = {f"_{name}": subtractable(F.sum(name).over(so_far)) for name in ("spend", "sales")}
+    earlier, metrics = {}, {}
     for size in windows:
-        spend, sales = (total - F.lag(total, size, 0).over(history) for total in totals)
+        earlier |= {f"{total}_{size}": F.lag(total, size, 0).over(history) for total in running}
+        spend, sales = (F.col(total) - F.col(f"{total}_{size}") for total in running)
         metrics |= {
             f"spend_rolling_{size}d": spend,
             f"sales_rolling_{size}d": sales,
             f"roas_rolling_{size}d": ratio(sales, spend),
             f"acos_rolling_{size}d": ratio(spend, sales),
         }
-    return running.withColumns(metrics).drop("_spend", "_sales")
+    return days.withColumns(running).withColumns(earlier).withColumns(metrics).drop(*running, *earlier)
 
 
 def monthly_return_spread(days: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from spendlens.config import DEFAULTS, FinanceConfig
 from spendlens.functions.arithmetic import first_match, real
 from spendlens.functions.shapes import named
-from spendlens.operators.campaigns import has_campaign_day, summed
+from spendlens.operators.campaigns import CAMPAIGN_DAY, has_campaign_day, summed
 from spendlens.operators.scaling.joins import lookup
 from spendlens.operators.scaling.ranking import number_in_order
 
+# What the financial analysis needs of a campaign-day.
+COSTED_COLUMNS = (*CAMPAIGN_DAY, "spend", "sales", "orders", "roas")
 UNIT_FIGURES = ("cost_per_unit", "selling_price", "margin_per_unit")
 
 

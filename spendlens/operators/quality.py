@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +21,15 @@ def per_table(tables: Mapping[str, DataFrame], describe: Callable[[str, DataFram
     return reduce(lambda stacked, part: stacked.unionByName(part), parts)
 
 
-def quality_verdict(rows: DataFrame, config: MonitoringConfig = DEFAULTS.monitoring) -> DataFrame:
-    """One row that judges a table by its missing cells, repeated rows, negative measures and spread of dates."""
+def quality_verdict(
+    rows: DataFrame, config: MonitoringConfig = DEFAULTS.monitoring, id_column: str | None = None
+) -> DataFrame:
+    """One row that judges a table by its missing cells, repeated rows, negative measures and spread of dates.
+
+    If ``id_column`` alone tells copies apart, the shuffle that counts them can leave most values behind.
+    """
+    if id_column:
+        rows = _blanked(rows, keep=(id_column, "report_date", *MEASURES))
     fields = rows.schema.fields
     names = [field.name for field in fields]
     records = F.expr("coalesce(sum(_copies), 0)")
@@ -90,6 +97,12 @@ def _is_missing(field: StructField) -> str:
     return f"(`{field.name}` IS NULL)"
 
 
+def _blanked(rows: DataFrame, keep: Collection[str]) -> DataFrame:
+    """``rows`` with the other columns reduced to whether they have a value."""
+    others = [field for field in rows.schema if field.name not in keep]
+    return rows.withColumns({field.name: F.expr(f"if({_is_missing(field)}, NULL, true)") for field in others})
+
+
 def _names_where(conditions: Mapping[str, Column]) -> Column:
     """The sorted names whose condition holds."""
     names = F.array(*(F.when(conditions[name], name) for name in sorted(conditions)))

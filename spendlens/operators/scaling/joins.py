@@ -1,4 +1,4 @@
-"""Setting aggregates beside the rows that they describe."""
+"""Setting aggregates beside the rows that they describe, and matching rows by their content."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.functions.shapes import named
 
+CONTENT_KEY = ["_content_hash", "_content"]
+
 
 def with_scalars(rows: DataFrame, single_row: DataFrame) -> DataFrame:
     """``rows`` with the columns of a one-row aggregate, which runs once as a scalar subquery."""
@@ -39,3 +42,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFram
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """``rows`` with aggregates over their group. Unlike a window, this never gathers a group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*named(**totals)), keys)
+
+
+def with_content_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the ``CONTENT_KEY`` columns, on which rows join if they are equal in all ``columns``, nulls included.
+
+    The hash decides nothing, but it spares the join's sort from comparing whole rows.
+    """
+    return rows.withColumns(dict(zip(CONTENT_KEY, (F.xxhash64(*columns), F.struct(*columns)), strict=True)))

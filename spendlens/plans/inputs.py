@@ -11,7 +11,7 @@ from spendlens.config import DEFAULTS, Config
 from spendlens.operators.allocation.estimates import Lookback, active_campaigns, portfolio_members
 from spendlens.operators.attribution.credit import touch_credits
 from spendlens.operators.campaigns import campaign_days
-from spendlens.operators.finance.costs import with_ledger_costs
+from spendlens.operators.finance.costs import COSTED_COLUMNS, with_ledger_costs
 from spendlens.operators.finance.returns import with_returns
 from spendlens.period import ALL_TIME, Period
 from spendlens.sources.tables import read_ledger, read_optional_table, read_table
@@ -54,7 +54,7 @@ class Inputs:
 
     @cached_property
     def costed_days(self) -> DataFrame:
-        return self.with_costs(self.days)
+        return self.with_costs(self.days.select(*COSTED_COLUMNS))
 
     @cached_property
     def returns(self) -> DataFrame:

@@ -19,7 +19,8 @@ from spendlens.sources.warehouse import Warehouse
 
 def data_quality_report(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """Judge each raw source before it is loaded: missing values, repeats, negative measures and date coverage."""
-    return per_table(read_warehouse_sources(spark, data_dir), lambda _, rows: quality_verdict(rows, config.monitoring))
+    sources = read_warehouse_sources(spark, data_dir)
+    return per_table(sources, lambda kind, rows: quality_verdict(rows, config.monitoring, schema_of(kind).id_column))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

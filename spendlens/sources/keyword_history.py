@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.operators.scaling.joins import CONTENT_KEY, with_content_key
 from spendlens.session import checkpointed
 from spendlens.sources.schemas import conform, schema_of
 from spendlens.sources.stored import DatedTable
@@ -26,13 +27,13 @@ class KeywordHistory:
         shows that a stored row was first issued earlier.
         """
         rows = conform(batch, "keyword_reports").fillna(0).withColumnRenamed("load_date", "first_load_date")
-        stored, content = self.table.read_partitions(self.table.partitions_of(rows)), F.struct(*_CONTENT)
-        known = stored.select(content.alias("stored"), F.col("first_load_date").alias("stored_date"))
+        stored = with_content_key(self.table.read_partitions(self.table.partitions_of(rows)), list(_CONTENT))
+        known = stored.selectExpr(*CONTENT_KEY, "first_load_date AS stored_date", "true AS known")
         news = checkpointed(
-            _earliest(rows)
-            .join(known, content == F.col("stored"), "left")
-            .where("stored IS NULL OR first_load_date < stored_date")
-            .selectExpr(*rows.columns, "stored IS NOT NULL AS backdated")
+            with_content_key(_earliest(rows), list(_CONTENT))
+            .join(known, CONTENT_KEY, "left")
+            .where("known IS NULL OR first_load_date < stored_date")
+            .selectExpr(*rows.columns, "known AS backdated")
         )
         if news.where("backdated").isEmpty():
             self.table.append(news)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendlens.operators.scaling.joins import CONTENT_KEY, with_content_key
 from spendlens.period import ALL_TIME, Period
 from spendlens.session import literal_table
 from spendlens.sources.tables import read_if_present
@@ -71,9 +72,8 @@ class DatedTable:
             # Late rows reach back weeks, but their copies were issued with them: file statistics skip earlier loads.
             issued = F.col(ISSUE_DATE)
             stored = stored.where(issued.isNull() | (issued >= rows.agg(F.min(issued)).scalar()))
-        key = F.struct(*identity)
-        known = stored.select(key.alias("_stored"))
-        self.append(self._typed(rows).distinct().join(known, key == F.col("_stored"), "left_anti"))
+        arrived = with_content_key(self._typed(rows).distinct(), identity)
+        self.append(arrived.join(with_content_key(stored, identity), CONTENT_KEY, "left_anti"))
         return partitions
 
     def append(self, rows: DataFrame) -> None:

@@ -178,7 +178,7 @@ def test_covariance_is_the_same_in_small_tiles(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     lookback = Lookback.of(inputs.reports)
     members = portfolio_members(campaign_estimates(inputs.days, lookback), inputs.settings)
-    tiled = covariance_matrix(members, lookback, tile_campaigns=4)
+    tiled = covariance_matrix(members, tile_campaigns=4)
     assert_same_rows(tiled, query(sample_dir, definition_sql("return_covariance")))
 
 
