@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.shapes import named
 
+MAX_BROADCAST_ROWS = 100_000
 CONTENT_KEY = ["_content_hash", "_content"]
 
 
@@ -39,6 +40,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFram
     return rows.join(per_key, matches, "left").drop(*renamed.values())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A checkpointed or stored table, marked for broadcast if a count shows it to be small.
+
+    Adaptive execution would find that out too, but only after it has begun to shuffle the other side.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """``rows`` with aggregates over their group. Unlike a window, this never gathers a group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*named(**totals)), keys)

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.operators.scaling.joins import lookup
+from spendlens.operators.scaling.joins import broadcast_if_small, lookup
 from spendlens.session import checkpointed
 
 # The most distinct values that one quantile may gather in a task.
@@ -41,7 +41,8 @@ def exact_quantiles(
     bracketed = values.withColumns(dict.fromkeys(probabilities, unbounded))
     candidates = values.count()
     while candidates > max_gathered_values:
-        bracketed = lookup(values, checkpointed(_narrower_brackets(bracketed, probabilities, by)), by)
+        brackets = checkpointed(_narrower_brackets(bracketed, probabilities, by))
+        bracketed = lookup(values, broadcast_if_small(brackets) if by else brackets, by)
         candidates /= _SHRINKAGE
     return bracketed.groupBy(*by).agg(
         *(

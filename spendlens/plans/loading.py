@@ -10,8 +10,9 @@ from spendlens.operators.quality import column_profiles, control_totals, per_tab
 from spendlens.plans.inputs import present
 from spendlens.session import map_concurrently, output_folder
 from spendlens.sources.batches import BACKFILL_BATCHES, arrival_batches
-from spendlens.sources.csv_files import read_csv, write_csv
+from spendlens.sources.csv_files import read_csv
 from spendlens.sources.keyword_history import KeywordHistory
+from spendlens.sources.results import ResultFolder
 from spendlens.sources.schemas import MEASURES, schema_of
 from spendlens.sources.tables import read_table, read_warehouse_sources, table_path
 from spendlens.sources.warehouse import Warehouse
@@ -66,7 +67,7 @@ def keyword_append_load(
 
 def source_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each raw source to ``<kind>.csv`` and return control totals of what reads back from the files."""
-    sources, folder = read_warehouse_sources(spark, data_dir), output_folder(spark, output_dir, "csv")
-    map_concurrently(spark, lambda kind: write_csv(sources[kind], table_path(folder, kind, "csv")), sources)
-    exported = {kind: read_csv(spark, table_path(folder, kind, "csv"), schema_of(kind).ddl) for kind in sources}
+    sources, export = read_warehouse_sources(spark, data_dir), ResultFolder.for_job(spark, output_dir, "csv")
+    map_concurrently(spark, lambda kind: export.save_csv(f"{kind}.csv", sources[kind]), sources)
+    exported = {kind: read_csv(spark, table_path(export.path, kind, "csv"), schema_of(kind).ddl) for kind in sources}
     return per_table(exported, lambda kind, rows: control_totals(rows, schema_of(kind).amount_column))

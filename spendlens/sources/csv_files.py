@@ -23,9 +23,9 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as CSV files with a header, in place of an earlier export."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write ``rows`` as CSV files with a header."""
+    rows.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:

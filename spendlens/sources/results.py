@@ -13,7 +13,11 @@ from spendlens.sources.csv_files import write_csv
 
 @dataclass(frozen=True)
 class ResultFolder:
-    """Named results under one path. Each replaces its namesake of an earlier run, so a restart doubles nothing."""
+    """Named results under one path.
+
+    Each takes the place of its namesake from an earlier run, so a restart doubles nothing. The path itself and
+    whatever else it holds are left alone.
+    """
 
     spark: SparkSession
     path: str
@@ -42,7 +46,7 @@ class ResultFolder:
 
     def save_csv(self, name: str, rows: DataFrame) -> None:
         """Write CSV files with a header."""
-        write_csv(rows, f"{self.path}/{name}")
+        write_csv(rows, f"{self.path}/{name}", mode="overwrite")
 
     def save_json(self, name: str, rows: DataFrame) -> None:
         """Write one JSON document per row, with null fields spelt out."""

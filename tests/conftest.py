@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "500",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

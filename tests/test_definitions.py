@@ -6,7 +6,7 @@ import pytest
 
 from spendlens.plans.catalogue import all_jobs
 from spendlens.plans.definitions import defined_jobs, definition_sql
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, query, source_scans
 
 # One job for each way in which a sliced journey is put together again.
 JOURNEY_JOBS = [
@@ -39,6 +39,14 @@ ROWS_WITHOUT_INPUT = {
     "warehouse_load": 5,
 }
 
+# A source is scanned once, except that heavy journeys take a route of their own and that a few figures, such as a
+# list of dates, come straight from the raw rows.
+MOST_SCANS = {(job, "lopsided_dir"): 2 for job in JOURNEY_JOBS} | {
+    ("attribution_lookback_decay", "lopsided_dir"): 3,
+    ("campaign_product_sales", "sample_dir"): 2,
+    ("portfolio_roas", "sample_dir"): 2,
+}
+
 CASES = [(job, data) for data in ("awkward_dir", "sample_dir") for job in defined_jobs()]
 CASES += [(job, "lopsided_dir") for job in JOURNEY_JOBS]
 
@@ -56,6 +64,12 @@ def test_job_needs_no_cross_join_and_no_python(job_runs, job, data):
     assert [step for step in ("Cartesian", "NestedLoop", "EvalPython", "InPandas", "InArrow") if step in plan] == []
 
 
+@pytest.mark.parametrize(("job", "data"), [(job, data) for job, data in CASES if data != "awkward_dir"])
+def test_branches_of_a_job_share_their_scans_and_shuffles(job_runs, job, data):
+    scans = source_scans(job_runs[job, data].result().plan)
+    assert max(scans.values(), default=0) <= MOST_SCANS.get((job, data), 1)
+
+
 @pytest.mark.parametrize(
     ("job", "data"), [(job, "empty_dir") for job in all_jobs() if job != "comprehensive_report_export"]
 )

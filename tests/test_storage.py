@@ -16,10 +16,11 @@ from spendlens.plans import feeds, loading
 from spendlens.plans.definitions import definition_sql
 from spendlens.session import literal_table
 from spendlens.sources.batches import arrival_batches
-from spendlens.sources.csv_files import read_csv, write_csv
+from spendlens.sources.csv_files import read_csv
 from spendlens.sources.feed_sync import RestatedCampaigns, feed_quarantine
 from spendlens.sources.feeds import campaign_feed, parse_records
 from spendlens.sources.keyword_history import KeywordHistory
+from spendlens.sources.results import ResultFolder
 from spendlens.sources.schemas import WAREHOUSE_SOURCES, SchemaError, conform
 from spendlens.sources.stored import DatedTable, RevisedTable
 from spendlens.sources.tables import read_table
@@ -194,7 +195,10 @@ def test_csv_round_trip_is_exact(spark, tmp_path_factory, texts):
     exact = {"conversion_value": "-99999999999999.9999", "touch_timestamp": moment(1e-9 + 62 * 24 + 2.5)}
     rows = [{"touchpoint_id": text, "platform": text, **exact} for text in (*TRICKY_TEXT, *texts)]
     table = frame(spark, "touchpoints", [*rows, *({"attribution_weight": number} for number in numbers)])
-    folder = str(tmp_path_factory.mktemp("csv"))
+    folder = tmp_path_factory.mktemp("csv")
+    (folder / "notes.txt").write_text("not part of the export")
     for _ in range(2):
-        write_csv(table, folder)
-    assert_same_rows(read_csv(spark, folder, table.schema), table)
+        ResultFolder(spark, str(folder)).save_csv("touchpoints.csv", table)
+    assert_same_rows(read_csv(spark, f"{folder}/touchpoints.csv", table.schema), table)
+    assert_same_rows(read_table(spark, str(folder), "touchpoints"), table)
+    assert (folder / "notes.txt").exists()
