@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,7 +20,8 @@ from spendlens.period import ALL_TIME, Period
 from spendlens.session import literal_table
 from spendlens.sources.tables import read_if_present
 
-PARTITION = "period_start"
+# The session setting for the span of a partition: day, week or month. Take day where a day is many gigabytes.
+GRAIN_SETTING = "spark.spendlens.partitionGrain"
 ISSUE_DATE = "load_date"
 
 # The first days of some partitions; `None` is that of the rows without a date.
@@ -31,30 +33,30 @@ class DatedTable:
     """A table partitioned by the day, week or month of ``date_column``, with its files sorted by that column.
 
     Use it in one of two ways: as a log that ``append_new`` only ever adds to, or as a table derived from such a
-    log, whose affected partitions ``replace_partitions`` writes anew.
+    log, whose affected partitions ``replace_partitions`` writes anew. Without a ``grain`` it takes the session's.
     """
 
     spark: SparkSession
     path: str
     schema: str
     date_column: str
-    grain: str = "week"
+    grain: str | None = None
 
     def read(self, period: Period = ALL_TIME) -> DataFrame:
         """The rows of a period. Other partitions are not opened."""
         rows = self._read_with_partition()
         if period.start is not None:
-            rows = rows.where(F.col(PARTITION) >= self._partition_of(F.lit(period.start)))
+            rows = rows.where(F.col(self._partition) >= self._partition_of(F.lit(period.start)))
         if period.end is not None:
-            rows = rows.where(F.col(PARTITION) <= period.end)
-        return period.restrict(rows, self.date_column).drop(PARTITION)
+            rows = rows.where(F.col(self._partition) <= period.end)
+        return period.restrict(rows, self.date_column).drop(self._partition)
 
     def read_partitions(self, partitions: Partitions) -> DataFrame:
         """All rows of the given partitions."""
-        wanted = F.col(PARTITION).isin([start for start in partitions if start is not None])
+        wanted = F.col(self._partition).isin([start for start in partitions if start is not None])
         if None in partitions:
-            wanted |= F.col(PARTITION).isNull()
-        return self._read_with_partition().where(wanted).drop(PARTITION)
+            wanted |= F.col(self._partition).isNull()
+        return self._read_with_partition().where(wanted).drop(self._partition)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that ``rows`` fall into; the calendar bounds their number."""
@@ -84,14 +86,25 @@ class DatedTable:
         """Make ``rows`` the whole content of the partitions that they fall into, and leave the others alone."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    @cached_property
+    def _grain(self) -> str:
+        grain = self.grain or self.spark.conf.get(GRAIN_SETTING, "week")
+        if grain not in ("day", "week", "month"):
+            raise ValueError(f"A partition spans a day, a week or a month, not {grain!r}")
+        return grain
+
+    @property
+    def _partition(self) -> str:
+        return f"{self._grain}_start"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives few files per partition and still spreads a very large partition over many tasks.
         return (
             self._typed(rows)
-            .withColumn(PARTITION, self._partition_of(F.col(self.date_column)))
-            .hint("rebalance", PARTITION)
-            .sortWithinPartitions(PARTITION, self.date_column)
-            .write.partitionBy(PARTITION)
+            .withColumn(self._partition, self._partition_of(F.col(self.date_column)))
+            .hint("rebalance", self._partition)
+            .sortWithinPartitions(self._partition, self.date_column)
+            .write.partitionBy(self._partition)
         )
 
     def _typed(self, rows: DataFrame) -> DataFrame:
@@ -99,10 +112,14 @@ class DatedTable:
 
     def _partition_of(self, moment: Column) -> Column:
         day = moment.cast("date")
-        return day if self.grain == "day" else F.trunc(day, self.grain)
+        return day if self._grain == "day" else F.trunc(day, self._grain)
 
     def _read_with_partition(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path, f"{self.schema}, {PARTITION} date")
+        rows = _read_or_empty(self.spark, self.path, f"{self.schema}, {self._partition} date")
+        # Under another grain, copies would be looked for in the wrong partitions and stored again.
+        if rows.columns[-1] != self._partition:
+            raise ValueError(f"{self.path} is partitioned by {rows.columns[-1]}, not by {self._partition}")
+        return rows
 
 
 @dataclass(frozen=True)

@@ -40,10 +40,10 @@ class Warehouse:
     """Tables under one folder. A load only adds the rows that are missing, so it can be repeated or restarted.
 
     ``campaign_days`` is derived from the stored reports and never from its own earlier totals; that is why a report
-    that is delivered twice cannot be added twice. ``grain`` is the span of a partition and must stay the same.
+    that is delivered twice cannot be added twice. ``grain`` is the span of a partition; see ``DatedTable``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "week") -> None:
+    def __init__(self, spark: SparkSession, folder: str, grain: str | None = None) -> None:
         self.spark, self.folder, self.grain = spark, folder, grain
         reports, costs = schema_of("campaign_reports").ddl, schema_of("product_costs").ddl
         self.campaign_days = DatedTable(spark, f"{folder}/campaign_days", CAMPAIGN_DAY_SCHEMA, "report_date", grain)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -118,7 +119,9 @@ def test_reading_a_period_opens_only_its_partitions(spark, tmp_path):
     table.append(frame(spark, "campaign_reports", [report("c", offset, 1, 1) for offset in range(5)]))
     period = table.read(Period(day(1), day(2)))
     assert set(keyed(period, "report_date")) == {day(1), day(2)}
-    assert "PartitionFilters: [isnotnull(period_start" in physical_plan(period)
+    assert "PartitionFilters: [isnotnull(day_start" in physical_plan(period)
+    with pytest.raises(ValueError, match="partitioned by day_start"):
+        replace(table, grain=None).append_new(period)
 
 
 def test_keyword_batches_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
