@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.shapes import named
 from spendlens.functions.touches import elapsed_seconds
+from spendlens.session import tuning
 
-# A key with more rows than this, repeats included, is sliced.
-HEAVY_KEY_ROWS = 5_000
 # Bounds the broadcast list of sliced keys. A key that misses the list holds under 1/20,000 of all rows.
 MAX_HEAVY_KEYS = 20_000
 # Keeps slices narrow where a stray timestamp stretches a timeline over centuries.
@@ -127,13 +126,14 @@ class Next:
 class Timelines:
     """Rows grouped by the non-null ``key`` and ordered by the non-null timestamp ``time``, then by ``row_id``.
 
-    Rows with the same ``row_id`` must be exact copies.
+    Rows with the same ``row_id`` must be exact copies. A key is heavy above ``heavy_key_rows``, by default the
+    session's limit.
     """
 
     key: str
     time: str
     row_id: str
-    heavy_key_rows: int = HEAVY_KEY_ROWS
+    heavy_key_rows: int | None = None
 
     def annotate(self, rows: DataFrame, *steps: Mapping[str, TimelineFunction]) -> DataFrame:
         """``rows``, each once, with a column for every named function. A step may use the columns of earlier ones.
@@ -153,12 +153,13 @@ class Timelines:
 
         A key with n rows gets about sqrt(n) slices, which keeps both a slice and the list of slices small.
         """
+        limit = self.heavy_key_rows or int(tuning(rows.sparkSession, "spark.spendlens.heavyKeyRows"))
         size, start = F.count("*"), F.min(self.time)
         width = F.least((elapsed_seconds(start, F.max(self.time)) + 1) / F.sqrt(size), F.lit(MAX_SLICE_SECONDS))
         heaviest = (
             rows.groupBy(self.key)
             .agg(*named(_rows=size, _origin=start, _width=width))
-            .where(f"_rows > {self.heavy_key_rows}")
+            .where(F.col("_rows") > limit)
             .orderBy(F.desc("_rows"))
             .limit(MAX_HEAVY_KEYS)
         )

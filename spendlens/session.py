@@ -35,6 +35,14 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# This package's own session settings, and their standard values. They steer how work is laid out, never its result.
+TUNING = {
+    # The span of a stored partition: day, week or month. Take day where a day is many gigabytes.
+    "spark.spendlens.partitionGrain": "week",
+    # A journey with more rows than this, repeats included, is spread over many tasks.
+    "spark.spendlens.heavyKeyRows": "50000",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them; any other session works too."""
@@ -42,6 +50,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tuning(spark: SparkSession, name: str) -> str:
+    """The session's value of a setting in ``TUNING``."""
+    return spark.conf.get(name, TUNING[name])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach: ``spark.checkpoint.dir``.
 

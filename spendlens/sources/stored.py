@@ -17,11 +17,9 @@ from pyspark.sql.types import StructType
 
 from spendlens.operators.scaling.joins import CONTENT_KEY, with_content_key
 from spendlens.period import ALL_TIME, Period
-from spendlens.session import literal_table
+from spendlens.session import literal_table, tuning
 from spendlens.sources.tables import read_if_present
 
-# The session setting for the span of a partition: day, week or month. Take day where a day is many gigabytes.
-GRAIN_SETTING = "spark.spendlens.partitionGrain"
 ISSUE_DATE = "load_date"
 
 # The first days of some partitions; `None` is that of the rows without a date.
@@ -88,7 +86,7 @@ class DatedTable:
 
     @cached_property
     def _grain(self) -> str:
-        grain = self.grain or self.spark.conf.get(GRAIN_SETTING, "week")
+        grain = self.grain or tuning(self.spark, "spark.spendlens.partitionGrain")
         if grain not in ("day", "week", "month"):
             raise ValueError(f"A partition spans a day, a week or a month, not {grain!r}")
         return grain

@@ -8,8 +8,7 @@ import random
 from pathlib import Path
 from typing import Any
 
-from spendlens.operators.scaling.timelines import HEAVY_KEY_ROWS
-from tests.support import Record, day, moment, report, touch, write_tables
+from tests.support import HEAVY_KEY_ROWS, Record, day, moment, report, touch, write_tables
 
 PLATFORMS = ["amazon", "amazon", "amazon", "walmart", "walmart", "Amazon", "walmart ", "quorvia", None]
 CAMPAIGNS = [*(f"c{number}" for number in range(9)), "C0", "ç", "😀", "￮", ""]

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from spendlens import build_session
 from spendlens.sources.schemas import SCHEMAS
 from tests.awkward_tables import write_awkward_tables, write_lopsided_tables
-from tests.support import JobRun, run_job, write_tables
+from tests.support import HEAVY_KEY_ROWS, JobRun, run_job, write_tables
 
 # Tests run thousands of tiny stages, which never repay the optimising compiler.
 QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.spendlens.heavyKeyRows": str(HEAVY_KEY_ROWS),
             "spark.sql.maxMetadataStringLength": "500",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_JVM,

@@ -28,6 +28,9 @@ Record = Mapping[str, Any]
 # A Monday.
 START = date(2025, 1, 6)
 
+# The tests' session slices journeys from this size on, so that small tables take both routes.
+HEAVY_KEY_ROWS = 5_000
+
 # For tests that are about something other than the quality of the models.
 LINEAR_MODELS = Config().changed(models={"regressors": ["linear"], "forecast_regressors": ["linear"]})
 

@@ -13,10 +13,9 @@ import pytest
 
 from spendlens.operators.attribution.absorption import absorption_probabilities
 from spendlens.operators.attribution.paths import common_paths, journey_steps
-from spendlens.operators.scaling.timelines import HEAVY_KEY_ROWS
 from spendlens.plans import attribution, campaigns
 from spendlens.session import literal_table
-from tests.support import frame, keyed, query_shared, records, touch, write_tables
+from tests.support import HEAVY_KEY_ROWS, frame, keyed, query_shared, records, touch, write_tables
 
 # Not text, so that no campaign's name can be mistaken for them.
 START, CONVERTED, LOST = 0, 1, 2

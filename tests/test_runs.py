@@ -115,7 +115,7 @@ def test_report_has_every_section_and_its_extracts(spark, small_dir, tmp_path):
     assert len(csv_rows(export / "recommendations.csv")) == len(document["recommendations"]["roadmap"])
     listed = keyed(figures, "section", "topic", "entry", "figure")
     assert {key[:2] for key in listed} == {(name, topic) for name, section in document.items() for topic in section}
-    assert float(listed["summary", "overview", 1, "total_revenue"]["value"]) == pytest.approx(expected["total_revenue"])
+    assert listed["summary", "overview", 1, "total_revenue"]["number"] == pytest.approx(expected["total_revenue"])
 
 
 def test_empty_period_without_a_budget_is_reported_as_such(spark, small_dir, tmp_path):

@@ -40,7 +40,7 @@ def events(spark):
     return literal_table(spark, rows, "key string, time timestamp_ntz, id bigint, amount bigint")
 
 
-@pytest.mark.parametrize("heavy_key_rows", [0, 50, 10**6])
+@pytest.mark.parametrize("heavy_key_rows", [1, 50, 10**6])
 def test_timeline_functions_equal_plain_windows_over_the_distinct_rows(events, heavy_key_rows):
     amount, whole = F.col("amount"), Window.partitionBy("key")
     ordered, above_least = whole.orderBy("time", "id"), amount - F.col("least")
