@@ -66,6 +66,11 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def dot(first: Column, second: Column) -> Column:
+    """The dot product of two arrays of doubles. Written out term by term, it would be too long to compile."""
+    return F.aggregate(F.zip_with(first, second, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
 def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any) -> Column:
     """The outcome of the first true condition among ``(condition, outcome)`` pairs."""
     chain = None

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.config import DEFAULTS, AllocationConfig, Config
-from spendlens.functions.arithmetic import real
+from spendlens.functions.arithmetic import dot, real
 from spendlens.functions.shapes import named
 from spendlens.operators.campaigns import has_campaign_day, summed
 from spendlens.operators.scaling.joins import with_group_totals
@@ -139,11 +139,10 @@ def covariance_matrix(members: DataFrame, tile_campaigns: int = TILE_CAMPAIGNS)
     tile = ["portfolio_id", "tile_row", "tile_column"]
     # The join's output is far larger than its input, by which Spark would otherwise size the tasks.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    product = "aggregate(zip_with(a, b, (x, y) -> x * y), 0D, (total, term) -> total + term)"
     return (
         side("a", own_tile, every_tile)
         .repartition(tasks, *tile)
         .join(side("b", every_tile, own_tile), tile)
         .where("campaign_a <= campaign_b")
-        .selectExpr("portfolio_id", "campaign_a", "campaign_b", f"{product} AS covariance")
+        .select("portfolio_id", "campaign_a", "campaign_b", dot(F.col("a"), F.col("b")).alias("covariance"))
     )

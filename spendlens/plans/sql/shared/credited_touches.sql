@@ -7,7 +7,8 @@ SELECT *,
 FROM (
     SELECT *,
         exp(-0.1::DOUBLE * days_to_conversion) AS time_decay_weight,
-        time_decay_weight / sum(time_decay_weight) OVER journey AS decay_share,
+        coalesce(time_decay_weight / nullif(sum(time_decay_weight) OVER journey, 0), 1 / journey_length)
+            AS decay_share,
         CASE
             WHEN journey_length = 1 THEN 1
             WHEN touchpoint_position IN (1, journey_length) THEN 0.4

@@ -26,7 +26,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         keyword_reports=draw.with_repeats([_keyword_report(draw) for _ in range(200)]),
         product_reports=draw.with_repeats([_product_report(draw) for _ in range(250)]),
         product_costs=draw.with_repeats([_posting(draw) for _ in range(200)]),
-        touchpoints=draw.with_repeats([_touch(draw, number) for number in range(700)]),
+        touchpoints=draw.with_repeats([*(_touch(draw, number) for number in range(700)), *_special_touches()]),
         feed_records=[_feed_record(draw, number) for number in range(400)],
         campaign_settings=[_settings(draw, name) for name in (*CAMPAIGNS[1:], "steady", "cancelled", "never_ran")],
         cash_flows=draw.with_repeats([_cash_flow(draw, number) for number in range(120)]),
@@ -89,6 +89,11 @@ def _special_reports() -> list[Record]:
     return [*steady, report("once", 3, 5, 50), *cancelled]
 
 
+def _special_touches() -> list[Record]:
+    """A journey whose clock puts the conversion decades away, so that every decay weight is 0 in floating point."""
+    return [touch(f"far{hour}", "far", hour, 10, conversion_timestamp=moment(-400_000)) for hour in range(2)]
+
+
 def _keyword_report(draw: _Draw) -> Record:
     return {
         "keyword_id": draw.choice(["k1", "k2", "unseen", None]),

@@ -10,7 +10,7 @@ import pytest
 
 from spendlens import Config
 from spendlens.operators.allocation.estimates import Lookback, campaign_estimates, covariance_matrix, portfolio_members
-from spendlens.operators.allocation.mean_variance import optimal_weights
+from spendlens.operators.allocation.solver import optimal_weights
 from spendlens.plans import allocation, runs
 from spendlens.plans.definitions import definition_sql
 from spendlens.plans.inputs import Inputs
@@ -174,6 +174,22 @@ def test_portfolio_too_large_for_a_task_is_solved_in_passes(spark):
     assert found.variance_part.sum() == pytest.approx(found.weight @ covariance @ found.weight)
 
 
+def test_large_portfolio_with_few_funded_campaigns_is_solved_from_a_shortlist(spark, monkeypatch):
+    """The best hedges have poor returns and one poor campaign has a minimum, so the best returns are not enough."""
+    monkeypatch.setattr("spendlens.operators.allocation.solver._sum_over_cluster", lambda *_: pytest.fail("a pass"))
+    draw, size = np.random.default_rng(10), 1_500
+    deviations, pots = draw.normal(size=(size, 8)), draw.integers(2, size=size)
+    returns = 4 + 0.5 * deviations[:, 0] + 0.05 * draw.normal(size=size)
+    low = 0.02 * (returns == returns.min())
+    columns = zip(returns.tolist(), deviations.tolist(), low.tolist(), [0.2] * size, pots.tolist(), strict=True)
+    table = literal_table(spark, [(1, campaign, *row) for campaign, row in enumerate(columns)], PROBLEM_SCHEMA)
+    found = optimal_weights(table, [0.5, 0.9], (0.7, 0.3), max_task_campaigns=600).toPandas().sort_values("campaign")
+    covariance = repaired(deviations @ deviations.T)
+    for aversion, split in found.groupby("risk_aversion"):
+        assert_optimal(split.weight, returns, covariance, low, 0.2, aversion, pots, caps={0: 0.7, 1: 0.3})
+        assert split.variance_part.sum() == pytest.approx(split.weight @ covariance @ split.weight)
+
+
 def test_covariance_is_the_same_in_small_tiles(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     lookback = Lookback.of(inputs.reports)
