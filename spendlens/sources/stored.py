@@ -5,6 +5,7 @@ Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -78,7 +79,9 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append ``rows`` without looking at what is stored."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Hadoop commits all finished tasks that share the attempt number, also those left by a write that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows).mode("append").options(**attempt).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into, and leave the others alone."""

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,9 +9,6 @@ from spendlens.session import literal_table
 from spendlens.sources.csv_files import read_csv
 from spendlens.sources.schemas import WAREHOUSE_SOURCES, conform, schema_of, with_declared_names
 
-# How Spark reports a path that does not exist, and one that holds no finished file.
-_NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
 
 def table_path(data_dir: str, kind: str, file_format: str = "parquet") -> str:
     """Where a source table lies; it may be one file or a folder of files."""
@@ -22,9 +16,9 @@ def table_path(data_dir: str, kind: str, file_format: str = "parquet") -> str:
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or ``None`` if nothing is stored there."""
+    """The Parquet table at ``path``, or ``None`` if there is no such path."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return _unless_absent(lambda: reader.parquet(path))
+    return reader.parquet(path) if _exists(spark, path) else None
 
 
 def read_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -60,16 +54,14 @@ def read_warehouse_sources(spark: SparkSession, data_dir: str) -> dict[str, Data
 
 def _find(spark: SparkSession, data_dir: str, kind: str) -> DataFrame | None:
     schema_of(kind)
-    rows = read_if_present(spark, table_path(data_dir, kind))
-    if rows is None:
-        rows = _unless_absent(lambda: read_csv(spark, table_path(data_dir, kind, "csv")))
+    rows, csv_path = read_if_present(spark, table_path(data_dir, kind)), table_path(data_dir, kind, "csv")
+    if rows is None and _exists(spark, csv_path):
+        rows = read_csv(spark, csv_path)
     return None if rows is None else with_declared_names(rows)
 
 
-def _unless_absent(read: Callable[[], DataFrame]) -> DataFrame | None:
-    try:
-        return read()
-    except AnalysisException as error:
-        if error.getCondition() in _NOTHING_STORED:
-            return None
-        raise
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Ask the path's own file system. Simply trying to read would log a stack trace for every new table."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return bool(file_system.globStatus(location))

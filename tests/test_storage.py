@@ -57,6 +57,15 @@ def test_load_that_stopped_halfway_finishes_when_restarted(spark, awkward_dir, t
     assert warehouse.last_load_time() is not None
 
 
+def test_files_that_a_killed_write_left_behind_are_not_adopted(spark, tmp_path):
+    reports = frame(spark, "campaign_reports", [report("c", 0, 1, 1)])
+    table = Warehouse(spark, str(tmp_path)).table("campaign_reports")
+    # Where a finished task's files wait for the rest of their job.
+    replace(table, path=f"{table.path}/_temporary/0/task_1_0001_m_000000").append(reports)
+    table.append_new(reports)
+    assert_same_rows(table.read(), reports)
+
+
 def test_invalid_sources_are_refused_before_anything_is_stored(spark, tmp_path):
     warehouse, reports = Warehouse(spark, str(tmp_path)), frame(spark, "campaign_reports", [report("c", 0, 1, 1)])
     with pytest.raises(SchemaError, match="competitors"):
