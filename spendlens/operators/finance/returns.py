@@ -173,15 +173,19 @@ def _standard_scores(days: DataFrame, idle_day_roas: float) -> DataFrame:
         .agg(*summed("spend", "sales"), (F.avg("roas") - idle_day_roas).alias("excess"))
     )
     campaign = Window.partitionBy("campaign_id")
-    moments = (aggregate("excess").over(campaign) for aggregate in (F.var_pop, F.avg, F.count))
-    std = F.sqrt(F.try_divide(_squared_deviations(*moments, F.col("dates")), F.col("dates") - 1))
-    return with_scalars(daily, days.agg(F.count_distinct("report_date").alias("dates"))).withColumns(
+    described = daily.withColumns(
         {
-            "score": F.when(std >= TOLERANCE, F.col("excess") / std),
+            "variance": F.var_pop("excess").over(campaign),
+            "mean": F.avg("excess").over(campaign),
+            "active_dates": F.count("*").over(campaign),
             "campaign_spend": real(F.sum("spend").over(campaign)),
             "first_day": F.col("report_date") == F.min("report_date").over(campaign),
         }
     )
+    squares = _squared_deviations(F.col("variance"), F.col("mean"), F.col("active_dates"), F.col("dates"))
+    std = F.sqrt(F.try_divide(squares, F.col("dates") - 1))
+    calendar = days.agg(F.count_distinct("report_date").alias("dates"))
+    return with_scalars(described, calendar).withColumn("score", F.when(std >= TOLERANCE, F.col("excess") / std))
 
 
 def _squared_deviations(variance: Column, mean: Column, count: Column, length: Column) -> Column:

@@ -66,7 +66,9 @@ def test_job_needs_no_cross_join_and_no_python(job_runs, job, data):
 
 @pytest.mark.parametrize(("job", "data"), [(job, data) for job, data in CASES if data != "awkward_dir"])
 def test_branches_of_a_job_share_their_scans_and_shuffles(job_runs, job, data):
-    scans = source_scans(job_runs[job, data].result().plan)
+    plan = job_runs[job, data].result().plan
+    scans = source_scans(plan)
+    assert scans or ".parquet]" not in plan
     assert max(scans.values(), default=0) <= MOST_SCANS.get((job, data), 1)
 
 
