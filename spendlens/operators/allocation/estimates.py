@@ -13,7 +13,7 @@ from spendlens.config import DEFAULTS, AllocationConfig, Config
 from spendlens.functions.arithmetic import dot, real
 from spendlens.functions.shapes import named
 from spendlens.operators.campaigns import has_campaign_day, summed
-from spendlens.operators.scaling.joins import with_group_totals
+from spendlens.operators.scaling.joins import spread_by, with_group_totals
 from spendlens.period import Period
 from spendlens.session import checkpointed
 
@@ -137,11 +137,8 @@ def covariance_matrix(members: DataFrame, tile_campaigns: int = TILE_CAMPAIGNS)
         )
 
     tile = ["portfolio_id", "tile_row", "tile_column"]
-    # The join's output is far larger than its input, by which Spark would otherwise size the tasks.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        side("a", own_tile, every_tile)
-        .repartition(tasks, *tile)
+        spread_by(side("a", own_tile, every_tile), tile)
         .join(side("b", every_tile, own_tile), tile)
         .where("campaign_a <= campaign_b")
         .select("portfolio_id", "campaign_a", "campaign_b", dot(F.col("a"), F.col("b")).alias("covariance"))

@@ -1,7 +1,7 @@
 """Journeys: all distinct touches of one known customer, in order of time and then of id.
 
 One customer id can be a shared device or a bot with a large part of all touches, so no operator gathers a journey
-in one task: journeys are either aggregated with partial sums or cut into slices of time.
+in one task: journeys are either aggregated with partial sums or cut into slices.
 """
 
 from __future__ import annotations

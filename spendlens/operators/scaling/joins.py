@@ -48,6 +48,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition ``rows`` for work that is heavy for their size, by which adaptive execution would merge tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """``rows`` with aggregates over their group. Unlike a window, this never gathers a group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*named(**totals)), keys)

@@ -3,28 +3,26 @@
 A plain window sends a key's rows to one task. That is right for nearly all keys: they are shuffled once, and their
 repeated rows, which the sort puts next to each other, are dropped on the way.
 
-The few heavy keys go another way. Their repeats are merged before any shuffle, and they are cut into slices of time.
-One summary row per slice supplies what a slice cannot see: the totals of the whole timeline, the sums of earlier
-slices and the first value of the next. Which way a key goes never changes its result.
+The few heavy keys go another way. Their repeats are merged before any shuffle, and a distributed sort cuts them into
+short slices, however their rows crowd in time. One summary row per slice supplies what a slice cannot see: the totals
+of the whole timeline, the sums of earlier slices and the first value of the next. Both ways give the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from math import isqrt
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendlens.functions.shapes import named
-from spendlens.functions.touches import elapsed_seconds
-from spendlens.session import tuning
+from spendlens.operators.scaling.joins import spread_by
+from spendlens.session import checkpointed, tuning
 
 # Bounds the broadcast list of sliced keys. A key that misses the list holds under 1/20,000 of all rows.
 MAX_HEAVY_KEYS = 20_000
-# Keeps slices narrow where a stray timestamp stretches a timeline over centuries.
-MAX_SLICE_SECONDS = 3_600.0
 
 _SLICE = "_slice"
 
@@ -124,7 +122,7 @@ class Next:
 
 @dataclass(frozen=True)
 class Timelines:
-    """Rows grouped by the non-null ``key`` and ordered by the non-null timestamp ``time``, then by ``row_id``.
+    """Rows grouped by the non-null ``key`` and ordered by the non-null ``time``, then by ``row_id``.
 
     Rows with the same ``row_id`` must be exact copies. A key is heavy above ``heavy_key_rows``, by default the
     session's limit.
@@ -138,33 +136,28 @@ class Timelines:
     def annotate(self, rows: DataFrame, *steps: Mapping[str, TimelineFunction]) -> DataFrame:
         """``rows``, each once, with a column for every named function. A step may use the columns of earlier ones.
 
-        ``rows`` is scanned up to three times, so pass a stored table and only the columns that are needed.
+        ``rows`` is read up to three times, so pass a stored table and only the columns that are needed.
         """
-        heavy_keys = self._heavy_keys(rows)
-        if heavy_keys is None:
+        spark = rows.sparkSession
+        limit = self.heavy_key_rows or int(tuning(spark, "spark.spendlens.heavyKeyRows"))
+        sizes = rows.groupBy(self.key).count().where(F.col("count") > limit)
+        heaviest = sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).toArrow()
+        if heaviest.num_rows == 0:
             return self._annotate_whole(rows, steps)
-        light = rows.join(F.broadcast(heavy_keys), self.key, "left_anti")
-        time_slice = F.floor(elapsed_seconds(F.col("_origin"), F.col(self.time)) / F.col("_width"))
-        sliced = rows.join(F.broadcast(heavy_keys), self.key).select(*rows.columns, time_slice.alias(_SLICE))
+
+        heavy_keys = F.broadcast(spark.createDataFrame(heaviest, sizes.schema))
+        light, heavy = (rows.join(heavy_keys, self.key, how) for how in ("left_anti", "left_semi"))
+        # The square root keeps both a slice and a key's list of slices short.
+        sliced = self._sliced(heavy, slice_rows=isqrt(heaviest["count"][0].as_py()))
         return self._annotate_whole(light, steps).unionByName(self._annotate_sliced(sliced, steps))
 
-    def _heavy_keys(self, rows: DataFrame) -> DataFrame | None:
-        """The keys to slice, if there are any, with the start and width of their slices.
+    def _sliced(self, rows: DataFrame, slice_rows: int) -> DataFrame:
+        """``rows``, each once, with slice numbers that rise along every timeline.
 
-        A key with n rows gets about sqrt(n) slices, which keeps both a slice and the list of slices small.
+        They are checkpointed, since a second run of the sort might draw other partition bounds.
         """
-        limit = self.heavy_key_rows or int(tuning(rows.sparkSession, "spark.spendlens.heavyKeyRows"))
-        size, start = F.count("*"), F.min(self.time)
-        width = F.least((elapsed_seconds(start, F.max(self.time)) + 1) / F.sqrt(size), F.lit(MAX_SLICE_SECONDS))
-        heaviest = (
-            rows.groupBy(self.key)
-            .agg(*named(_rows=size, _origin=start, _width=width))
-            .where(F.col("_rows") > limit)
-            .orderBy(F.desc("_rows"))
-            .limit(MAX_HEAVY_KEYS)
-        )
-        listed = heaviest.toArrow()
-        return rows.sparkSession.createDataFrame(listed, heaviest.schema) if listed.num_rows else None
+        ordered = rows.distinct().orderBy(self.key, self.time, self.row_id)
+        return checkpointed(ordered.withColumn(_SLICE, F.expr(f"monotonically_increasing_id() DIV {slice_rows}")))
 
     def _annotate_whole(self, rows: DataFrame, steps: tuple[Mapping[str, TimelineFunction], ...]) -> DataFrame:
         # Spark sorts fast by the first eight bytes of the first column. Ids tend to share those; hashes do not.
@@ -182,15 +175,14 @@ class Timelines:
         order = F.struct(self.time, self.row_id)
         slices = Window.partitionBy(self.key).orderBy(_SLICE)
         one_slice = Window.partitionBy(_SLICE, self.key).orderBy(self.time, self.row_id)
-        rows = rows.distinct()
         for functions in steps:
             carried = (
                 rows.groupBy(_SLICE, self.key)
                 .agg(*(function.summarise(order).alias(name) for name, function in functions.items()))
                 .withColumns({name: function.carry(F.col(name), slices) for name, function in functions.items()})
             )
-            # An inner join would add a filter to one side, and the two could no longer share their first shuffle.
-            rows = rows.join(carried, [_SLICE, self.key], "left").withColumns(
+            informed = spread_by(rows, [_SLICE, self.key]).join(carried, [_SLICE, self.key], "left")
+            rows = informed.withColumns(
                 {name: function.finish(F.col(name), one_slice) for name, function in functions.items()}
             )
         return rows.drop(_SLICE)

@@ -35,26 +35,29 @@ def configured(spark, settings: dict[str, str]) -> Iterator[None]:
 @pytest.fixture(scope="module")
 def events(spark):
     draw = random.Random(1)
-    keys = ["hot"] * 1_000 + ["warm"] * 60 + [f"k{draw.randrange(600)}" for _ in range(2_000)]
-    rows = [(key, moment(draw.randrange(400) / 7), number, draw.randint(-5, 9)) for number, key in enumerate(keys)]
+    keys = ["hot"] * 1_000 + ["burst"] * 500 + ["warm"] * 60 + [f"k{draw.randrange(600)}" for _ in range(2_000)]
+    rows = [
+        (key, moment(0 if key == "burst" else draw.randrange(400) / 7), number, draw.randint(-5, 9))
+        for number, key in enumerate(keys)
+    ]
     return literal_table(spark, rows, "key string, time timestamp_ntz, id bigint, amount bigint")
 
 
 @pytest.mark.parametrize("heavy_key_rows", [1, 50, 10**6])
-def test_timeline_functions_equal_plain_windows_over_the_distinct_rows(events, heavy_key_rows):
+def test_timeline_functions_equal_plain_windows_over_the_distinct_rows(spark, events, heavy_key_rows):
     amount, whole = F.col("amount"), Window.partitionBy("key")
     ordered, above_least = whole.orderBy("time", "id"), amount - F.col("least")
-    annotated = Timelines("key", "time", "id", heavy_key_rows).annotate(
-        events.union(events.where("amount > 3")).union(events.where("amount > 7")),
-        {
-            "total": Total(amount),
-            "least": Total(amount, F.min),
-            "opening": First(amount),
-            "so_far": RunningSum(amount),
-            "following": Next(amount),
-        },
-        {"excess": Total(above_least)},
-    )
+    repeated = events.union(events.where("amount > 3")).union(events.where("amount > 7"))
+    first_step = {
+        "total": Total(amount),
+        "least": Total(amount, F.min),
+        "opening": First(amount),
+        "so_far": RunningSum(amount),
+        "following": Next(amount),
+    }
+    timelines = Timelines("key", "time", "id", heavy_key_rows)
+    with configured(spark, NO_COALESCING):
+        annotated = timelines.annotate(repeated, first_step, {"excess": Total(above_least)})
     plain = events.withColumns(
         {
             "total": F.sum(amount).over(whole),
