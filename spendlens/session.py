@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -96,6 +98,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, for the state of a loop that joins it with itself, as Parquet in the shared folder.
+
+    A checkpoint keeps the estimated size of its plan. Joins multiply those estimates, and after a dozen turns of such
+    a loop they have so many digits that planning stalls. A written table is known by its true size.
+    """
+    folder = output_folder(rows.sparkSession, None, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory for the length of a block that reads them many times."""
@@ -118,6 +131,17 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> lis
     return map_concurrently(spark, lambda action: action(), actions)
 
 
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """``action`` for several threads to share: the first caller runs it, and the others wait for its result."""
+    lock, remembered = Lock(), cache(action)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it, so executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
