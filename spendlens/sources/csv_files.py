@@ -30,7 +30,11 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """Read what ``write_csv`` wrote; as text unless there is a schema. A malformed row or header is an error."""
-    # The reader also turns any text equal to `nullValue` into null, so it gets a word that no field holds.
-    options = {"multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "enforceSchema": False}
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.options(**_DIALECT, **options).csv(folder)
+    return reader.options(**reader_options()).csv(folder)
+
+
+def reader_options() -> dict[str, str | bool]:
+    """The options with which a batch or a stream reads this dialect."""
+    # The reader also turns any text equal to `nullValue` into null, so it gets a word that no field holds.
+    return _DIALECT | {"multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "enforceSchema": False}

@@ -6,11 +6,11 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 import secrets
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,11 @@ from pyspark.sql.types import StructType
 from spendlens.operators.scaling.joins import CONTENT_KEY, with_content_key
 from spendlens.period import ALL_TIME, Period
 from spendlens.session import literal_table, tuning
+from spendlens.sources.paths import exists, file_size, write_note
 from spendlens.sources.tables import read_if_present
 
-ISSUE_DATE = "load_date"
+# The columns that tell when a row arrived, by the column of its identity that makes its copies arrive with it.
+ARRIVAL_COLUMNS = {"load_date": "load_date", "touchpoint_id": "received_at"}
 
 # The first days of some partitions; `None` is that of the rows without a date.
 Partitions = Collection[date | None]
@@ -67,14 +69,16 @@ class DatedTable:
         Returns the partitions of all ``rows``, new or not, so that a repeated call also repeats whatever the
         caller derives from them. Only those partitions are searched, as a row's copies share its date.
         """
-        partitions, identity = self.partitions_of(rows), identity or rows.columns
-        stored = self.read_partitions(partitions)
-        if ISSUE_DATE in identity:
-            # Late rows reach back weeks, but their copies were issued with them: file statistics skip earlier loads.
-            issued = F.col(ISSUE_DATE)
-            stored = stored.where(issued.isNull() | (issued >= rows.agg(F.min(issued)).scalar()))
-        arrived = with_content_key(self._typed(rows).distinct(), identity)
-        self.append(arrived.join(with_content_key(stored, identity), CONTENT_KEY, "left_anti"))
+        identity = identity or rows.columns
+        arrival = next((F.col(ARRIVAL_COLUMNS[name]) for name in identity if name in ARRIVAL_COLUMNS), F.lit(0))
+        rows, partition = self._typed(rows), self._partition_of(F.col(self.date_column))
+        # As text, the bounds come back exactly as they are, whatever the zone of this process.
+        spans = rows.groupBy(partition).agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).collect()
+        partitions, bounds = [span[0] for span in spans], [bound for span in spans for bound in span[1:] if bound]
+        # Late rows reach back weeks, but their copies arrived with them: file statistics skip all other loads.
+        same_loads = arrival.isNull() | arrival.between(min(bounds, default=None), max(bounds, default=None))
+        stored = with_content_key(self.read_partitions(partitions).where(same_loads), identity)
+        self.append(with_content_key(rows.distinct(), identity).join(stored, CONTENT_KEY, "left_anti"))
         return partitions
 
     def append(self, rows: DataFrame) -> None:
@@ -85,7 +89,17 @@ class DatedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall into, and leave the others alone."""
+        write_note(self.spark, self._rewrite_note, "A rewrite has begun and has not finished.")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        write_note(self.spark, self._rewrite_note, "")
+
+    def is_intact(self) -> bool:
+        """Whether ``replace_partitions`` has run and last ran to its end. If not, partitions may be missing."""
+        return file_size(self.spark, self._rewrite_note) == 0
+
+    @property
+    def _rewrite_note(self) -> str:
+        return f"{self.path}/_REWRITE"
 
     @cached_property
     def _grain(self) -> str:
@@ -116,7 +130,7 @@ class DatedTable:
         return day if self._grain == "day" else F.trunc(day, self._grain)
 
     def _read_with_partition(self) -> DataFrame:
-        rows = _read_or_empty(self.spark, self.path, f"{self.schema}, {self._partition} date")
+        rows = read_or_empty(self.spark, self.path, f"{self.schema}, {self._partition} date")
         # Under another grain, copies would be looked for in the wrong partitions and stored again.
         if rows.columns[-1] != self._partition:
             raise ValueError(f"{self.path} is partitioned by {rows.columns[-1]}, not by {self._partition}")
@@ -125,47 +139,95 @@ class DatedTable:
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """One current row per ``key``, for keys that have no date to partition by.
+    """One current row per ``key``, where a change costs in proportion to the changed rows and not to the table.
 
-    Revisions are numbered from 0 without gaps. Most hold only the rows that changed, and the latest revision of a
-    key is its current row. Every ``snapshot_interval``-th holds all rows, so that a read never goes further back.
+    Revisions are numbered from 0 without gaps, and the latest revision of a key is its current row. Most hold only
+    the rows that changed. Every ``fan_in``-th also takes in those since the last such one, and so on at every power
+    of ``fan_in``. A row is thus rewritten a logarithmic number of times, and a read opens as few folders, whose
+    numbers it computes. Each is partitioned by ``bucket``, an expression over the key with a bounded set of values.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...]
-    snapshot_interval: int = 20
+    bucket: str
+    fan_in: int = 8
 
     def publish(self, revision: int, changed: DataFrame) -> None:
         """Store a revision; storing the same number again replaces it."""
         rows = _cast_to(changed, self.schema)
-        if revision > 0 and revision % self.snapshot_interval == 0:
-            rows = self._latest(rows.withColumn("revision", F.lit(revision)).unionByName(self._revisions(revision)))
-        rows.write.mode("overwrite").parquet(f"{self.path}/revision={revision}")
-
-    def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a revision; ``among`` keeps the keys that match its columns."""
-        rows = self._revisions(before)
-        return self._latest(rows if among is None else rows.join(among, among.columns, "left_semi"))
-
-    def _revisions(self, before: int | None) -> DataFrame:
-        """The rows of the last snapshot and of the revisions since."""
-        rows = _read_or_empty(self.spark, self.path, f"{self.schema}, revision bigint")
-        stored = (int(PurePosixPath(file).parent.name.removeprefix("revision=")) for file in rows.inputFiles())
-        last = max(stored, default=0) if before is None else before - 1
-        return rows.where(F.col("revision").between(last - last % self.snapshot_interval, last))
+        if absorbed := [number for number in self._covering(revision) if number > revision - self._span(revision)]:
+            rows = self._latest(rows.withColumn("revision", F.lit(revision)).unionByName(self._read(absorbed)))
+        bucketed = rows.withColumn("bucket", F.expr(self.bucket)).hint("rebalance", "bucket")
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(self._folder(revision))
+        write_note(self.spark, f"{self._folder(revision)}/_PUBLISHED", "")
+
+    def current(self) -> DataFrame:
+        """The current rows as of the last revision that was published in full."""
+        return self._latest(self._read(self._covering(self._revision_count())))
+
+    def before(self, revision: int, among: DataFrame) -> DataFrame:
+        """The rows that were current before ``revision`` and match the columns of ``among``, read from its buckets."""
+        if revision == 0:
+            return literal_table(self.spark, [], self.schema)
+        buckets = [bucket for (bucket,) in among.selectExpr(self.bucket).distinct().collect()]
+        return self._latest(self._read(self._covering(revision), buckets).join(among, among.columns, "left_semi"))
+
+    def _span(self, revision: int) -> int:
+        """How many revisions, itself included, a revision holds the changes of."""
+        span = 1
+        while (revision + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _covering(self, count: int) -> list[int]:
+        """The revisions that between them hold all changes of the first ``count``."""
+        return [count - 1, *self._covering(count - self._span(count - 1))] if count else []
+
+    def _revision_count(self) -> int:
+        """Found by doubling and halving, so that the folder of all revisions is never listed."""
+
+        def is_missing(revision: int) -> bool:
+            return not exists(self.spark, f"{self._folder(revision)}/_PUBLISHED")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_missing)
+
+    def _folder(self, revision: int) -> str:
+        return f"{self.path}/revision={revision}"
+
+    def _read(self, revisions: Sequence[int], buckets: Sequence[int] | None = None) -> DataFrame:
+        schema = f"{self.schema}, revision bigint"
+        if not revisions:
+            return literal_table(self.spark, [], schema)
+        reader = self.spark.read.schema(f"{schema}, bucket bigint").option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, revisions))
+        return (rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket")
 
     def _latest(self, revisions: DataFrame) -> DataFrame:
         values = [name for name in revisions.columns if name not in (*self.key, "revision")]
         return revisions.groupBy(*self.key).agg(*(F.expr(f"max_by({name}, revision) AS {name}") for name in values))
 
 
+def hash_bucket(column: str) -> str:
+    """The ``bucket`` of a ``RevisedTable`` whose key has no date."""
+    return f"pmod(xxhash64({column}), 16)"
+
+
+def week_bucket(column: str) -> str:
+    """The ``bucket`` of a ``RevisedTable`` whose key has a date."""
+    return f"unix_date({column}) DIV 7"
+
+
 def _cast_to(rows: DataFrame, schema: str) -> DataFrame:
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     return rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in types.items()))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if there is none."""
     rows = read_if_present(spark, path, schema)
     return literal_table(spark, [], schema) if rows is None else rows

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from spendlens.session import literal_table
 from spendlens.sources.csv_files import read_csv
+from spendlens.sources.paths import exists
 from spendlens.sources.schemas import WAREHOUSE_SOURCES, conform, schema_of, with_declared_names
 
 
@@ -18,7 +19,7 @@ def table_path(data_dir: str, kind: str, file_format: str = "parquet") -> str:
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or ``None`` if there is no such path."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path) if _exists(spark, path) else None
+    return reader.parquet(path) if exists(spark, path) else None
 
 
 def read_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -55,13 +56,6 @@ def read_warehouse_sources(spark: SparkSession, data_dir: str) -> dict[str, Data
 def _find(spark: SparkSession, data_dir: str, kind: str) -> DataFrame | None:
     schema_of(kind)
     rows, csv_path = read_if_present(spark, table_path(data_dir, kind)), table_path(data_dir, kind, "csv")
-    if rows is None and _exists(spark, csv_path):
+    if rows is None and exists(spark, csv_path):
         rows = read_csv(spark, csv_path)
     return None if rows is None else with_declared_names(rows)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Ask the path's own file system. Simply trying to read would log a stack trace for every new table."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return bool(file_system.globStatus(location))

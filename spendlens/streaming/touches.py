@@ -13,7 +13,7 @@ from spendlens.operators.campaigns import summed
 from spendlens.operators.scaling.joins import with_group_totals
 from spendlens.session import checkpointed
 from spendlens.sources.schemas import MONEY, TOTAL
-from spendlens.sources.stored import DatedTable, RevisedTable
+from spendlens.sources.stored import DatedTable, RevisedTable, hash_bucket
 from spendlens.sources.warehouse import Warehouse
 from spendlens.streaming.sink import StreamSink, first_deliveries
 
@@ -21,7 +21,7 @@ from spendlens.streaming.sink import StreamSink, first_deliveries
 _PLACE = "struct<touch_timestamp: timestamp_ntz, touchpoint_id: string>"
 _TOUCH_LOG_SCHEMA = (
     "touchpoint_id string, customer_id string, campaign_id string, touch_timestamp timestamp_ntz,"
-    f" conversion_value {MONEY}, batch_id bigint"
+    f" conversion_value {MONEY}, received_at timestamp_ntz, batch_id bigint"
 )
 _CREDIT_SCHEMA = (
     f"customer_id string, campaign_id string, touches bigint, value {TOTAL}, first_touch {_PLACE},"
@@ -71,7 +71,8 @@ class JourneyCredits(StreamSink):
         super().__init__(spark, folder)
         self.config = config
         self.log = DatedTable(spark, f"{folder}/touch_log", _TOUCH_LOG_SCHEMA, "touch_timestamp")
-        self.credits = RevisedTable(spark, f"{folder}/journey_credits", _CREDIT_SCHEMA, ("customer_id", "campaign_id"))
+        key = ("customer_id", "campaign_id")
+        self.credits = RevisedTable(spark, f"{folder}/journey_credits", _CREDIT_SCHEMA, key, hash_bucket("customer_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touches = first_deliveries(self.log, batch.where("customer_id IS NOT NULL"), batch_id, ["touchpoint_id"])
@@ -81,7 +82,7 @@ class JourneyCredits(StreamSink):
             touched_campaign(),
             *named(touches=F.lit(1), value=F.col("conversion_value"), first_touch=place, last_touch=place),
         )
-        earlier = self.credits.current(before=batch_id, among=touches.select("customer_id").distinct())
+        earlier = self.credits.before(batch_id, among=touches.select("customer_id").distinct())
         merged = (
             arrived.unionByName(earlier.select(arrived.columns))
             .groupBy(*self.credits.key)
