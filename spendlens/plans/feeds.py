@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.config import DEFAULTS, Config
-from spendlens.operators.campaigns import RATIOS
+from spendlens.operators.campaigns import CAMPAIGN_DAY, RATIOS
 from spendlens.operators.quality import per_table, quality_verdict
 from spendlens.plans.inputs import present
 from spendlens.session import checkpointed, output_folder
 from spendlens.sources.batches import BACKFILL_BATCHES, arrival_batches
-from spendlens.sources.feed_sync import RestatedCampaigns, sync_feeds
+from spendlens.sources.feed_sync import sync_feeds
 from spendlens.sources.feeds import account_for_records, campaign_feed, keyword_feed, parse_records, product_feed
+from spendlens.sources.restated import RestatedTable
 from spendlens.sources.schemas import MEASURES
 from spendlens.sources.tables import read_table
 from spendlens.sources.warehouse import Warehouse
 
+_STATED_DAY = (
+    "platform string, campaign_id string, report_date date, impressions bigint, clicks bigint, spend double,"
+    " sales double, orders bigint"
+)
+
 
 def feed_campaign_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of enabled campaigns from all platforms, in one schema and with their ratios."""
@@ -45,7 +51,10 @@ def feed_quality_report(spark: SparkSession, data_dir: str, config: Config = DEF
 
 
 def platform_feed_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sync all feeds into the warehouse, quarantine what is broken, and account for every record."""
+    """Sync all feeds into the warehouse, quarantine what is broken, and account for every record.
+
+    A feed that cannot be stored is logged and skipped; the warehouse's ``loads`` table has the status of each.
+    """
     parsed = checkpointed(_parsed(spark, data_dir))
     sync_feeds(parsed, Warehouse(spark, output_folder(spark, output_dir, "warehouse")))
     return account_for_records(parsed)
@@ -55,7 +64,7 @@ def feed_restatement_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """Apply the campaign feed batch by batch to a table that holds the latest version of each campaign-day."""
-    campaigns = RestatedCampaigns(spark, output_folder(spark, output_dir, "restatements"))
+    campaigns = RestatedTable(spark, output_folder(spark, output_dir, "restatements"), _STATED_DAY, CAMPAIGN_DAY)
     for batch in arrival_batches(checkpointed(campaign_feed(_parsed(spark, data_dir))), "fetched_at", batches):
         campaigns.apply(batch)
     columns = ("platform", "campaign_id", "report_date", "record_id", *MEASURES, "versions")

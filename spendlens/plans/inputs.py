@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.config import DEFAULTS, Config
 from spendlens.operators.allocation.estimates import Lookback, active_campaigns, portfolio_members
 from spendlens.operators.attribution.credit import touch_credits
-from spendlens.operators.campaigns import campaign_days
+from spendlens.operators.campaigns import CAMPAIGN_DAY, RATIOS, campaign_days
 from spendlens.operators.finance.costs import COSTED_COLUMNS, with_ledger_costs
 from spendlens.operators.finance.returns import with_returns
 from spendlens.period import ALL_TIME, Period
-from spendlens.sources.tables import read_ledger, read_optional_table, read_table
+from spendlens.session import checkpointed, run_concurrently
+from spendlens.sources.paths import exists
+from spendlens.sources.schemas import MEASURES, WAREHOUSE_SOURCES, schema_of
+from spendlens.sources.tables import read_ledger, read_optional_table, read_table, table_path
+from spendlens.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in ``data_dir``, each opened on first use. Reports and touches are limited to ``period``."""
+    """The tables in ``data_dir``, each opened on first use and limited to ``period``.
+
+    The folder holds either raw source tables or a warehouse. From a warehouse, synced days count, and the
+    campaign-days are read as they are stored instead of being made again.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -27,18 +36,34 @@ class Inputs:
     period: Period = ALL_TIME
 
     def table(self, kind: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, kind)
+        return self._open(kind, read_table)
 
     def optional_table(self, kind: str) -> DataFrame:
-        return read_optional_table(self.spark, self.data_dir, kind)
+        return self._open(kind, read_optional_table)
+
+    def loaded_into(self, warehouse: Warehouse) -> Inputs:
+        """Load all of the raw tables, of which only the campaign reports must be present, and read from there on."""
+        raw = replace(self, period=ALL_TIME)
+        sources = {kind: raw.optional_table(kind) for kind in WAREHOUSE_SOURCES}
+        ledger = sources["product_costs"].select(raw.ledger.columns)
+        sources |= {"campaign_reports": raw.reports, "product_costs": ledger}
+        run_concurrently(self.spark, partial(warehouse.load, sources), partial(warehouse.keep_settings, raw.settings))
+        return replace(self, data_dir=warehouse.folder)
+
+    @cached_property
+    def warehouse(self) -> Warehouse | None:
+        """The warehouse in the folder, unless raw reports lie there too."""
+        warehouse = Warehouse(self.spark, self.data_dir)
+        is_warehouse = warehouse.exists() and not exists(self.spark, table_path(self.data_dir, "campaign_reports", "*"))
+        return warehouse if is_warehouse else None
 
     @cached_property
     def reports(self) -> DataFrame:
-        return self.period.restrict(self.table("campaign_reports"))
+        return self.table("campaign_reports")
 
     @cached_property
     def touchpoints(self) -> DataFrame:
-        return self.period.restrict(self.table("touchpoints"), "touch_timestamp")
+        return self.table("touchpoints")
 
     @cached_property
     def settings(self) -> DataFrame:
@@ -46,12 +71,22 @@ class Inputs:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return read_ledger(self.spark, self.data_dir)
+        if self.warehouse:
+            return self.warehouse.ledger(self.period)
+        return self.period.restrict(read_ledger(self.spark, self.data_dir))
 
     @cached_property
     def days(self) -> DataFrame:
+        if self.warehouse:
+            stored = self.warehouse.campaign_days.read(self.period)
+            return stored.select(*CAMPAIGN_DAY, "campaign_type", *MEASURES, *RATIOS)
         return campaign_days(self.reports)
 
+    @cached_property
+    def stored_days(self) -> DataFrame:
+        """``days``, fit to be read many times."""
+        return self.days if self.warehouse else checkpointed(self.days)
+
     @cached_property
     def costed_days(self) -> DataFrame:
         return self.with_costs(self.days.select(*COSTED_COLUMNS))
@@ -62,7 +97,7 @@ class Inputs:
 
     @cached_property
     def lookback(self) -> Lookback:
-        return Lookback.of(self.reports, self.config.allocation)
+        return Lookback.of(self.days if self.warehouse else self.reports, self.config.allocation)
 
     @cached_property
     def active_campaigns(self) -> DataFrame:
@@ -78,6 +113,14 @@ class Inputs:
     def credits(self, *columns: str) -> DataFrame:
         return touch_credits(self.touchpoints, *columns, config=self.config.attribution)
 
+    def _open(self, kind: str, read_raw: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
+        if self.warehouse and kind in WAREHOUSE_SOURCES:
+            return self.warehouse.read(kind, self.period)
+        if self.warehouse and kind == "campaign_settings":
+            return self.warehouse.settings()
+        rows, date_column = read_raw(self.spark, self.data_dir, kind), schema_of(kind).date_column
+        return self.period.restrict(rows, date_column) if date_column else rows
+
 
 def present(rows: DataFrame, *columns: str) -> DataFrame:
     """A job's result: the named columns, or else all, with exact money turned into doubles."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.config import DEFAULTS, Config
 from spendlens.operators.campaigns import CAMPAIGN_DAY, RATIOS, is_late, late_report_audit
 from spendlens.operators.quality import column_profiles, control_totals, per_table, quality_verdict
-from spendlens.plans.inputs import present
+from spendlens.plans.inputs import Inputs, present
 from spendlens.session import map_concurrently, output_folder
 from spendlens.sources.batches import BACKFILL_BATCHES, arrival_batches
 from spendlens.sources.csv_files import read_csv
@@ -30,10 +30,13 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the five sources into the warehouse and account for their rows. Safe to repeat or restart."""
+    """Load the five sources into the warehouse and account for their rows. Safe to repeat or restart.
+
+    The campaigns' settings are kept there too, so any analysis can be given the warehouse as its ``data_dir``.
+    """
     sources = read_warehouse_sources(spark, data_dir)
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
-    warehouse.load(sources)
+    Inputs(spark, data_dir).loaded_into(warehouse)
     return per_table(sources, warehouse.reconcile)
 
 

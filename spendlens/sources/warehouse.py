@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.shapes import named
 from spendlens.operators.campaigns import (
+    CAMPAIGN_DAY,
     RATIOS,
     ROLLING_WINDOWS,
+    campaign_history,
     has_campaign_day,
-    latest_first,
     sum_reports,
     with_rolling_metrics,
 )
-from spendlens.operators.scaling.joins import with_scalars
-from spendlens.operators.scaling.ranking import top_rows
-from spendlens.period import Period
-from spendlens.session import literal_table, map_concurrently, run_concurrently
-from spendlens.sources.schemas import SUMMED_MEASURES, TOTAL, WAREHOUSE_SOURCES, SchemaError, conform, schema_of
-from spendlens.sources.stored import DatedTable
+from spendlens.operators.scaling.joins import broadcast_if_small, with_scalars
+from spendlens.period import ALL_TIME, Period
+from spendlens.session import checkpointed, literal_table, map_concurrently, run_concurrently
+from spendlens.sources.paths import exists
+from spendlens.sources.restated import RestatedTable
+from spendlens.sources.results import ResultFolder
+from spendlens.sources.schemas import (
+    SUMMED_MEASURES,
+    TOTAL,
+    WAREHOUSE_SOURCES,
+    SchemaError,
+    conform,
+    schema_of,
+    with_declared_names,
+)
+from spendlens.sources.stored import DatedTable, read_or_empty
 
 CAMPAIGN_DAY_SCHEMA = ", ".join(
     [
@@ -33,14 +45,27 @@ CAMPAIGN_DAY_SCHEMA = ", ".join(
         *(f"{name}_rolling_{size}d double" for size in ROLLING_WINDOWS for name in ("roas", "acos")),
     ]
 )
-_LOAD_SCHEMA = "source_table string, loaded_at timestamp_ntz"
+_LOAD_SCHEMA = "source_table string, source_columns array<string>, error string, status string, loaded_at timestamp_ntz"
+
+# The sources that also come as feeds, and the column that names what a row is about.
+FEED_IDS = {"campaign_reports": "campaign_id", "keyword_reports": "keyword_id", "product_reports": "asin"}
+
+
+class Intake(NamedTuple):
+    """How the load or sync of one table went: the columns that a loaded source had, or what went wrong."""
+
+    source_table: str
+    source_columns: Sequence[str] = ()
+    error: str | None = None
 
 
 class Warehouse:
     """Tables under one folder. A load only adds the rows that are missing, so it can be repeated or restarted.
 
-    ``campaign_days`` is derived from the stored reports and never from its own earlier totals; that is why a report
-    that is delivered twice cannot be added twice. ``grain`` is the span of a partition; see ``DatedTable``.
+    A source's table is its loaded rows and, beside them, the latest version of every day that a feed has stated.
+    Neither alters the other, so loads and syncs may come in any order. ``campaign_days`` sums both, and is never
+    derived from its own earlier totals; that is why a report that is delivered twice cannot be added twice.
+    ``grain`` is the span of a partition; see ``DatedTable``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grain: str | None = None) -> None:
@@ -52,8 +77,32 @@ class Warehouse:
         self.cost_postings = DatedTable(spark, f"{folder}/cost_postings", costs, "report_date", grain)
         self.loads = DatedTable(spark, f"{folder}/loads", _LOAD_SCHEMA, "loaded_at", "month")
 
+    def exists(self) -> bool:
+        """Whether a load or a sync has ever finished in the folder."""
+        return exists(self.spark, self.loads.path)
+
+    def read(self, kind: str, period: Period = ALL_TIME) -> DataFrame:
+        """All rows of one source in a period, loaded or synced, in its declared columns."""
+        loaded = self.table(kind).read(period)
+        if kind not in FEED_IDS:
+            return loaded
+        return loaded.unionByName(self.feed(kind).current.read(period).select(loaded.columns).fillna(0))
+
+    def ledger(self, period: Period = ALL_TIME) -> DataFrame:
+        """The cost postings of a period, with only the columns that a loaded ledger has had."""
+        loads = self.loads.read().where("source_table = 'product_costs'")
+        had = {name for (name,) in loads.select(F.explode("source_columns")).distinct().collect()}
+        postings = self.cost_postings.read(period)
+        return postings.select([name for name in postings.columns if name in had or not had])
+
+    def feed(self, kind: str) -> RestatedTable:
+        """The synced rows of one source."""
+        key = (FEED_IDS[kind], "platform", "report_date")
+        schema = ", ".join(map(" ".join, (schema_of(kind).columns | {"platform": "string"}).items()))
+        return RestatedTable(self.spark, f"{self.folder}/feeds/{kind}", schema, key, self.grain)
+
     def table(self, kind: str) -> DatedTable:
-        """The stored rows of one source."""
+        """The loaded rows of one source."""
         if kind not in WAREHOUSE_SOURCES:
             raise SchemaError(f"Unknown table kind {kind!r}; the warehouse takes {', '.join(WAREHOUSE_SOURCES)}")
         schema = schema_of(kind)
@@ -63,28 +112,60 @@ class Warehouse:
         """Validate all ``sources``, given by kind; then store them side by side and record the time."""
         tables = {kind: (self.table(kind), conform(rows, kind)) for kind, rows in sources.items()}
         map_concurrently(self.spark, lambda kind: self._store(kind, *tables[kind]), tables)
-        self.record_load(*tables)
+        self.record(Intake(kind, with_declared_names(rows).columns) for kind, rows in sources.items())
+
+    def restate(self, kind: str, records: DataFrame) -> None:
+        """Take in a feed's records, which have the source's columns, ``platform``, ``record_id`` and ``fetched_at``."""
+        self.feed(kind).apply(records)
+        if kind == "campaign_reports":
+            self.refresh_campaign_days(records)
+
+    def keep_settings(self, settings: DataFrame) -> None:
+        """Store the campaigns' settings in place of earlier ones, so that analyses need nothing but this folder."""
+        current = checkpointed(conform(settings, "campaign_settings"))
+        ResultFolder(self.spark, self.folder).save("campaign_settings", current)
+
+    def settings(self) -> DataFrame:
+        """The campaigns' settings as last kept; none if they never were."""
+        schema = schema_of("campaign_settings").ddl
+        return read_or_empty(self.spark, f"{self.folder}/campaign_settings", schema)
 
-    def record_load(self, *kinds: str) -> None:
-        """Note that these sources have just been brought up to date."""
+    def record(self, intakes: Iterable[Intake]) -> None:
+        """Note how these loads or syncs have just ended."""
         now = datetime.now(UTC).replace(tzinfo=None)
-        self.loads.append(literal_table(self.spark, [(kind, now) for kind in kinds], _LOAD_SCHEMA))
+        entries = [(*intake, "error" if intake.error else "success", now) for intake in intakes]
+        self.loads.append(literal_table(self.spark, entries, _LOAD_SCHEMA))
 
     def last_load_time(self) -> datetime | None:
-        """When, in UTC, a load last finished."""
-        return self.loads.read().agg(F.max("loaded_at")).first()[0]
+        """When, in UTC, a load or a sync last succeeded."""
+        return self.loads.read().where("error IS NULL").agg(F.max("loaded_at")).first()[0]
 
-    def refresh_campaign_days(self, since: date) -> None:
-        """Rebuild the campaign-days from the partition that starts on ``since``.
+    def refresh_campaign_days(self, reports: DataFrame) -> None:
+        """Bring ``campaign_days`` up to date with some reports that have been stored.
 
-        Later partitions are included because a changed day moves the rolling metrics of the rows after it.
-        Of earlier ones, only the rows that the longest window reaches back to take part.
+        Only the partitions that hold a changed row are written anew, and their other rows are carried over. The whole
+        table is built if there is none yet, or if a rewrite was cut short and may have lost a partition.
         """
-        rebuilt = sum_reports(self.table("campaign_reports").read(Period(start=since)))
-        earlier = self.campaign_days.read(Period(end=since - timedelta(days=1))).select(rebuilt.columns)
-        lead_in = top_rows(earlier, max(ROLLING_WINDOWS) - 1, latest_first(), within=["campaign_id"])
-        rolled = with_rolling_metrics(rebuilt.unionByName(lead_in.drop("top_rank")))
-        self.campaign_days.replace_partitions(Period(start=since).restrict(rolled))
+        if not self.campaign_days.is_intact():
+            self.campaign_days.replace_partitions(with_rolling_metrics(sum_reports(self.read("campaign_reports"))))
+            return
+        changed = checkpointed(self.changed_days(reports))
+        beside = self.campaign_days.read_partitions(self.campaign_days.partitions_of(changed))
+        kept = beside.join(broadcast_if_small(changed.select(*CAMPAIGN_DAY)), list(CAMPAIGN_DAY), "left_anti")
+        self.campaign_days.replace_partitions(kept.unionByName(changed))
+
+    def changed_days(self, reports: DataFrame) -> DataFrame:
+        """The days of ``reports``, summed anew, and the days of the same campaigns whose rolling metrics reach them."""
+        keys = checkpointed(reports.select(*CAMPAIGN_DAY).distinct())
+        period = Period(*keys.agg(F.min("report_date"), F.max("report_date")).first())
+        keys, key = broadcast_if_small(keys), list(CAMPAIGN_DAY)
+        summed = sum_reports(self.read("campaign_reports", period).join(keys, key, "left_semi"))
+        others = self.campaign_days.read().join(keys, "campaign_id", "left_semi").join(keys, key, "left_anti")
+        history = summed.withColumn("is_new", F.lit(1)).unionByName(others.selectExpr(*summed.columns, "0 AS is_new"))
+        so_far = campaign_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        counted = with_rolling_metrics(history).withColumn("new_so_far", F.sum("is_new").over(so_far))
+        reaches = F.col("new_so_far") > F.lag("new_so_far", max(ROLLING_WINDOWS), 0).over(campaign_history())
+        return counted.withColumn("reaches", reaches).where("reaches").drop("is_new", "new_so_far", "reaches")
 
     def reconcile(self, kind: str, source: DataFrame) -> DataFrame:
         """One row that accounts for the rows of ``source``, beside the size and amount of what is stored."""
@@ -120,6 +201,5 @@ class Warehouse:
             table.append_new(rows.fillna(0), schema_of(kind).identity)
 
     def _store_reports(self, table: DatedTable, reports: DataFrame) -> None:
-        partitions = table.append_new(reports)
-        if partitions:
-            self.refresh_campaign_days(since=min(partitions))
+        if table.append_new(reports):
+            self.refresh_campaign_days(reports)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import math
 import re
 from collections import Counter
@@ -32,7 +33,7 @@ START = date(2025, 1, 6)
 HEAVY_KEY_ROWS = 5_000
 
 # For tests that are about something other than the quality of the models.
-LINEAR_MODELS = Config().changed(models={"regressors": ["linear"], "forecast_regressors": ["linear"]})
+LINEAR_MODELS = Config().changed(models={"regressors": ["linear"]})
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -65,6 +66,13 @@ def touch(touch_id: str, customer: str | None, hours: float, value: float | None
     return {**identity, "conversion_value": value, "received_at": moment(hours), **usual, **others}
 
 
+def fetch(number: int, feed: str, **fields: Any) -> Record:
+    """A made-up API answer from walmart, by default about the first day, fetched ``number`` days later."""
+    payload = json.dumps({"date": str(day(0)), **fields})
+    envelope = {"record_id": number, "platform": "walmart", "feed": feed, "fetched_at": moment(24 * number)}
+    return {**envelope, "payload": payload}
+
+
 def arrow_table(kind: str, records: Iterable[Record]) -> pa.Table:
     """Records in the declared schema of ``kind``; whatever a record leaves out is null."""
     schema = pa.schema({name: _ARROW_TYPES[type_] for name, type_ in SCHEMAS[kind].columns.items()})

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import math
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,21 +12,22 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendlens import Period
-from spendlens.operators.campaigns import campaign_days, with_rolling_metrics
+from spendlens.operators.campaigns import CAMPAIGN_DAY, campaign_days, with_rolling_metrics
 from spendlens.plans import feeds, loading
 from spendlens.plans.definitions import definition_sql
 from spendlens.session import literal_table
 from spendlens.sources.batches import arrival_batches
 from spendlens.sources.csv_files import read_csv
-from spendlens.sources.feed_sync import RestatedCampaigns, feed_quarantine
+from spendlens.sources.feed_sync import FEEDS, feed_quarantine, sync_feeds
 from spendlens.sources.feeds import campaign_feed, parse_records
 from spendlens.sources.keyword_history import KeywordHistory
+from spendlens.sources.restated import RestatedTable
 from spendlens.sources.results import ResultFolder
-from spendlens.sources.schemas import WAREHOUSE_SOURCES, SchemaError, conform
+from spendlens.sources.schemas import WAREHOUSE_SOURCES, SchemaError, conform, schema_of
 from spendlens.sources.stored import DatedTable, RevisedTable
 from spendlens.sources.tables import read_table
 from spendlens.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, day, frame, keyed, moment, physical_plan, query, report, write_tables
+from tests.support import assert_same_rows, day, fetch, frame, keyed, moment, physical_plan, query, report, write_tables
 
 
 def stop(*_):
@@ -100,14 +101,44 @@ def test_copies_are_recognised_whatever_else_their_batch_holds(spark, tmp_path):
     assert_same_rows(table.read(), frame(spark, "campaign_reports", [early, late, undated]))
 
 
-def test_revised_table_reads_no_further_back_than_its_last_snapshot(spark, tmp_path):
-    table = RevisedTable(spark, str(tmp_path), "key string, value bigint", ("key",), snapshot_interval=2)
-    for revision, key in [(0, "a"), (1, "b"), (2, "b"), (2, "b"), (3, "c")]:
-        table.publish(revision, literal_table(spark, [(key, revision)], table.schema))
-    assert_same_rows(table.current(before=2), [{"key": "a", "value": 0}, {"key": "b", "value": 1}])
-    for file in files_in(tmp_path / "revision=0"):
-        file.unlink()
-    assert {key: row["value"] for key, row in keyed(table.current(), "key").items()} == {"a": 0, "b": 2, "c": 3}
+def test_revised_table_opens_only_the_revisions_that_it_needs(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), "key string, value bigint", ("key",), "ascii(key)", fan_in=2)
+    assert table.current().isEmpty()
+    for revision, keys in [(0, "a"), (1, "b"), (1, "b"), (2, "b"), (3, "c"), (4, ""), (5, "d"), (6, "c")]:
+        table.publish(revision, literal_table(spark, [(key, revision) for key in keys], table.schema))
+    assert dict(table.current().collect()) == {"a": 0, "b": 2, "c": 6, "d": 5}
+    assert {Path(file).parents[1].name for file in table.current().inputFiles()} == {f"revision={n}" for n in (3, 5, 6)}
+    earlier = table.before(2, among=literal_table(spark, [("b",)], "key string"))
+    assert dict(earlier.collect()) == {"b": 1}
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+L = 98", physical_plan(earlier))
+
+
+def test_one_late_report_is_merged_without_summing_anything_else_again(spark, tmp_path):
+    history = [report(f"c{number}", offset, offset + 1, number) for number in range(20) for offset in range(250)]
+    late, warehouse = [report("c7", 100, -50, 3, load_date=day(249))], Warehouse(spark, str(tmp_path), "month")
+    warehouse.load({"campaign_reports": frame(spark, "campaign_reports", history)})
+    before = set(files_in(warehouse.campaign_days.path))
+    # Slipped into the log unannounced: it would show in the result if its campaign-day were summed again.
+    warehouse.table("campaign_reports").append(frame(spark, "campaign_reports", [report("c8", 100, 999, 0)]))
+    warehouse.load({"campaign_reports": frame(spark, "campaign_reports", late)})
+
+    assert_campaign_days_equal_one_load(warehouse, frame(spark, "campaign_reports", history + late))
+    changed = keyed(warehouse.changed_days(frame(spark, "campaign_reports", late)), "campaign_id", "report_date")
+    assert set(changed) == {("c7", day(offset)) for offset in range(100, 190)}
+    rewritten = {file.parent.name for file in before - set(files_in(warehouse.campaign_days.path))}
+    assert rewritten == {f"month_start={date.replace(day=1)}" for _, date in changed}
+
+
+def test_partition_lost_in_a_killed_rewrite_is_built_again(spark, tmp_path, monkeypatch):
+    history, late = [report("c", 0, 1, 1), report("other", 30, 2, 2)], [report("c", 30, 3, 3)]
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load({"campaign_reports": frame(spark, "campaign_reports", history)})
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(DatedTable, "_writer", stop)
+        warehouse.refresh_campaign_days(frame(spark, "campaign_reports", late))
+    files_in(warehouse.campaign_days.path)[-1].unlink()
+    warehouse.load({"campaign_reports": frame(spark, "campaign_reports", late)})
+    assert_campaign_days_equal_one_load(warehouse, frame(spark, "campaign_reports", history + late))
 
 
 @pytest.mark.parametrize("grain", ["week", "month"])
@@ -142,57 +173,81 @@ def test_keyword_batches_may_come_backwards_and_twice(spark, awkward_dir, tmp_pa
 
 
 def test_restatements_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
-    campaigns = RestatedCampaigns(spark, str(tmp_path))
+    schema = "platform string, campaign_id string, report_date date, spend double"
+    campaigns = RestatedTable(spark, str(tmp_path), schema, CAMPAIGN_DAY)
     feed = campaign_feed(parse_records(read_table(spark, awkward_dir, "feed_records")))
     early, late = arrival_batches(feed, "fetched_at", 2)
     for batch in (late, early, late):
         campaigns.apply(batch)
-    expected = query(awkward_dir, definition_sql("feed_restatement_upsert"))
-    assert_same_rows(campaigns.current.read().drop("fetched_at"), expected)
+    current = campaigns.current.read().drop("fetched_at")
+    sql = f"SELECT {', '.join(current.columns)} FROM ({definition_sql('feed_restatement_upsert')})"
+    assert_same_rows(current, query(awkward_dir, sql))
 
 
-def fetch(number, feed, **fields):
-    """A made-up API answer about the first day, fetched ``number`` days later."""
-    payload = json.dumps({"date": str(day(0)), **fields})
-    envelope = {"record_id": number, "platform": "walmart", "feed": feed, "fetched_at": moment(24 * number)}
-    return {**envelope, "payload": payload}
+def sync(spark, warehouse, landed):
+    return sync_feeds(parse_records(frame(spark, "feed_records", landed)), warehouse)
 
 
-def test_sync_follows_restatements_and_adds_nothing_twice(spark, tmp_path):
-    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
-    first = [
-        fetch(1, "campaigns", campaign_id="c", spend=10),
-        fetch(2, "keywords", keyword_id="k"),
-        fetch(3, "keywords"),
-    ]
-    second = [fetch(4, "campaigns", campaign_id="c", spend=8), fetch(5, "keywords", keyword_id="k")]
+def test_sync_keeps_the_latest_version_of_every_feed_and_adds_nothing_twice(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
 
-    def sync(name, records):
-        feeds.platform_feed_sync(spark, write_tables(tmp_path / name, feed_records=records), warehouse.folder)
-        return [row.spend for row in warehouse.campaign_days.read().collect()]
+    def figures_after(first_id, spend, sales):
+        fields = {"campaign_id": "c", "keyword_id": "k", "asin": "P", "spend": spend, "paid_sales": sales}
+        landed = [fetch(number, feed, organic_sales=0, **fields) for number, feed in enumerate(FEEDS, first_id)]
+        sync(spark, warehouse, [*landed, fetch(0, "keywords")])
+        tables = [warehouse.read(kind).select(schema_of(kind).amount_column) for _, kind in FEEDS.values()]
+        tables.insert(0, warehouse.campaign_days.read().select("spend"))
+        return [amount for table in tables for (amount,) in table.collect()]
 
-    assert sync("first", first) == [10]
-    assert sync("second", second) == [8]
-    assert sync("first", first) == [8]
-    assert warehouse.table("campaign_reports").read().count() == 2
-    assert warehouse.table("keyword_reports").read().count() == 1
-    assert [(row.record_id, row.reason) for row in feed_quarantine(warehouse).read().collect()] == [(3, "missing_id")]
+    assert figures_after(1, 10, 100) == [10, 10, 10, 100]
+    assert figures_after(4, 8, 90) == [8, 8, 8, 90]
+    assert figures_after(1, 10, 100) == [8, 8, 8, 90]
+    assert warehouse.feed("keyword_reports").versions.read().count() == 2
+    assert [(row.record_id, row.reason) for row in feed_quarantine(warehouse).read().collect()] == [(0, "missing_id")]
 
 
-def test_equal_corrections_of_one_date_both_count_and_absurd_numbers_do_no_harm(spark, tmp_path):
-    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+def test_restatement_on_the_same_date_leaves_no_repeat_and_absurd_numbers_do_no_harm(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
     for number, spend in enumerate([5, 10]):
         landed = fetch(1, "campaigns", campaign_id="c", spend=spend, sales=1e300) | {"record_id": number}
-        feeds.platform_feed_sync(spark, write_tables(tmp_path / str(number), feed_records=[landed]), warehouse.folder)
-    assert [(row.spend, row.sales) for row in warehouse.campaign_days.read().collect()] == [(10, 0)]
+        sync(spark, warehouse, [landed])
+    assert [(row.spend, row.sales) for row in warehouse.read("campaign_reports").collect()] == [(10, 0)]
+    assert_campaign_days_equal_one_load(warehouse, warehouse.read("campaign_reports"))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_loaded_and_synced_reports_add_up_in_either_order(spark, tmp_path, order):
+    warehouse = Warehouse(spark, str(tmp_path))
+    video = report("c", 0, 100, 300, platform="walmart", campaign_type="video")
+    steps = [
+        lambda: warehouse.load({"campaign_reports": frame(spark, "campaign_reports", [video])}),
+        lambda: sync(spark, warehouse, [fetch(1, "campaigns", campaign_id="c", spend=5, sales="n/a")]),
+    ]
+    for step in steps[::order]:
+        step()
+    assert [(row.spend, row.sales) for row in warehouse.campaign_days.read().collect()] == [(105, 300)]
 
 
-def test_failing_feed_does_not_stop_the_others(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(Warehouse, "refresh_campaign_days", lambda *_, **__: stop())
+def test_failing_feed_leaves_a_status_and_does_not_stop_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Warehouse, "refresh_campaign_days", stop)
     landed = [fetch(1, "campaigns", campaign_id="c"), fetch(2, "products", asin="P")]
-    with pytest.raises(RuntimeError, match="stopped"):
-        feeds.platform_feed_sync(spark, write_tables(tmp_path / "in", feed_records=landed), f"{tmp_path}/out")
-    assert Warehouse(spark, f"{tmp_path}/out").table("product_reports").read().count() == 1
+    warehouse = Warehouse(spark, f"{tmp_path}/out")
+    account = feeds.platform_feed_sync(spark, write_tables(tmp_path / "in", feed_records=landed), warehouse.folder)
+    assert account.count() == 2 and warehouse.read("product_reports").count() == 1
+    assert sorted(warehouse.loads.read().select("source_table", "status", "error").collect()) == [
+        ("campaign_reports", "error", "RuntimeError: stopped"),
+        ("product_reports", "success", None),
+    ]
+
+
+def test_unknown_fields_may_repeat_a_key_but_must_be_well_formed(spark):
+    # Made-up endings of one payload, most of them broken on purpose.
+    accepted = [',"x":{"a":1,"a":2}}', ',"x":[{"spend":7,"spend":8}],"x":0} \n']
+    rejected = [",'x':1}", ',"x":NaN}', ',"x":{"a":}}', ',"x":"\\q"}', ",}", "},{}", "}]", "} x", '}],"pair":[{}', ""]
+    start = f'{{"campaign_id":"c","date":"{day(0)}","spend":1'
+    landed = [fetch(number, "campaigns") | {"payload": start + end} for number, end in enumerate(accepted + rejected)]
+    found = campaign_feed(parse_records(frame(spark, "feed_records", landed))).select("record_id", "spend")
+    assert sorted(found.collect()) == [(0, 1), (1, 1)]
 
 
 # Made-up text that CSV readers tend to mangle.
