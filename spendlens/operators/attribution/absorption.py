@@ -1,12 +1,16 @@
 """The chance of ever converting, from every state of a Markov chain of any size.
 
 Each step of the iteration is a join and a sum. It carries along the probability that is still under way, which
-brackets the final answer, so a state is settled by a bound and not by a guess. Slow cycles can keep a few states
-open for very long; once few enough are left, their linear system is solved exactly.
+brackets the final answer, so a state is settled by a bound and not by a guess. Whenever half of the states have
+settled, they are folded out of the chain and the iteration goes on with the rest. Slow cycles can keep a few states
+open for thousands of steps; if the iteration stalls on few enough, their linear system is solved exactly.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,15 +18,16 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.shapes import named
 from spendlens.operators.scaling.joins import lookup, with_group_totals
-from spendlens.session import checkpointed, ship_with_tasks
+from spendlens.session import checkpointed, ship_with_tasks, written
 
 ship_with_tasks(__name__)
 
 # The largest system that one task solves: a matrix of 18 MB.
 MAX_DIRECT_STATES = 1_500
-RELATIVE_ERROR = 1e-4
+# The error allowed when a state settles. It adds up over the folds, of which there are at most log2(states).
+RELATIVE_ERROR = 2e-5
 STEPS_PER_CHECKPOINT = 3
-MAX_STEPS = 3_000
+STALLED_AFTER_STEPS = 30
 
 # Per state: the probability converted so far and still under way, and what converted and ended in the last step.
 _PROGRESS = ("converted", "under_way", "just_converted", "just_ended")
@@ -32,16 +37,23 @@ def absorption_probabilities(moves: DataFrame, max_direct_states: int = MAX_DIRE
     """``state`` and ``probability`` for a checkpointed table of ``count_moves``."""
     # Staying in a state changes when a path ends but not how.
     moves = moves.where("next_state IS DISTINCT FROM state")
-    estimates = moves.selectExpr("state", "double(NULL) AS probability").distinct()
-    if estimates.count() > max_direct_states:
-        estimates = _iterate(moves, max_direct_states)
-        settled = estimates.where("probability IS NOT NULL")
-        return settled.unionByName(_solve_directly(_moves_among_open_states(moves, estimates)))
-    return _solve_directly(moves)
-
-
-def _iterate(moves: DataFrame, max_open_states: int) -> DataFrame:
-    """Step until at most ``max_open_states`` are unsettled. Their ``probability`` is null."""
+    settled, states = [], moves.select("state").distinct().count()
+    while True:
+        estimates, still_open = _iterate(moves, states // 2, max_direct_states)
+        settled.append(estimates.where("probability IS NOT NULL"))
+        if not still_open:
+            return reduce(lambda first, second: first.unionByName(second), settled)
+        moves = written(_moves_among_open_states(moves, estimates))
+        if still_open > states // 2:
+            return reduce(lambda first, second: first.unionByName(second), settled, _solve_directly(moves))
+        states = still_open
+
+
+def _iterate(moves: DataFrame, max_open: int, max_stalled: int) -> tuple[DataFrame, int]:
+    """Step until at most ``max_open`` states are unsettled, or it stalls on at most ``max_stalled``.
+
+    Returns the estimates, with a null ``probability`` for the unsettled states, and the number of those.
+    """
     edges = checkpointed(
         with_group_totals(moves, ["state"], departures=F.sum("moves")).selectExpr(
             "state", "next_state", "moves / departures AS chance", "conversions / moves AS converting"
@@ -50,7 +62,7 @@ def _iterate(moves: DataFrame, max_open_states: int) -> DataFrame:
     start = edges.selectExpr("state", "0D AS converted", "1D AS under_way", "0D AS just_converted", "0D AS just_ended")
     progress = _step(edges, start.distinct(), first=True)
     hopeful_before = None
-    for _ in range(MAX_STEPS // STEPS_PER_CHECKPOINT):
+    for steps in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
         for _ in range(STEPS_PER_CHECKPOINT):
             progress = _step(edges, progress)
         progress = checkpointed(progress)
@@ -67,10 +79,11 @@ def _iterate(moves: DataFrame, max_open_states: int) -> DataFrame:
         hopeless = (converted == 0) & F.lit(hopeful == hopeful_before)
         probability = F.when(hopeless, 0.0).when(error <= at_least * RELATIVE_ERROR, at_least + error)
         estimates = progress.select("state", probability.alias("probability"))
-        if estimates.where("probability IS NULL").count() <= max_open_states:
-            return estimates
+        still_open = estimates.where("probability IS NULL").count()
+        if still_open <= max_open or (steps >= STALLED_AFTER_STEPS and still_open <= max_stalled):
+            break
         hopeful_before = hopeful
-    raise RuntimeError(f"Conversion probabilities did not settle within {MAX_STEPS} steps")
+    return estimates, still_open
 
 
 def _step(edges: DataFrame, progress: DataFrame, first: bool = False) -> DataFrame:

@@ -11,8 +11,9 @@ from itertools import pairwise, permutations
 import numpy as np
 import pytest
 
+from spendlens.operators.attribution import absorption
 from spendlens.operators.attribution.absorption import absorption_probabilities
-from spendlens.operators.attribution.paths import common_paths, journey_steps
+from spendlens.operators.attribution.paths import common_paths
 from spendlens.plans import attribution, campaigns
 from spendlens.session import literal_table
 from tests.support import HEAVY_KEY_ROWS, frame, keyed, query_shared, records, touch, write_tables
@@ -53,14 +54,18 @@ def test_removal_effects(spark, request, data):
         assert tuple(row.values())[1:] == pytest.approx(expected)
 
 
-def test_campaign_conversion_probabilities(spark, awkward_dir):
-    paths = paths_of(awkward_dir, "campaign")
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
+def test_campaign_conversion_probabilities_come_from_the_iteration_alone(spark, request, monkeypatch, data):
+    monkeypatch.delattr(absorption, "_solve_directly")
+    data_dir = request.getfixturevalue(data)
+    paths = paths_of(data_dir, "campaign")
     chances, visits = chance_to_convert(paths), Counter(state for steps, _ in paths for state in steps)
     closers = Counter(steps[-1] for steps, worth in paths if worth)
-    found = keyed(attribution.markov_campaign_conversion(spark, awkward_dir), "campaign_id")
+    found = keyed(attribution.markov_campaign_conversion(spark, data_dir), "campaign_id")
     assert set(found) == set(visits)
     for name, row in found.items():
-        assert tuple(row.values())[1:] == pytest.approx((visits[name], closers[name] / visits[name], chances[name]))
+        assert tuple(row.values())[1:3] == pytest.approx((visits[name], closers[name] / visits[name]))
+        assert row["conversion_probability"] == pytest.approx(chances[name], rel=2e-4)
 
 
 def test_iteration_settles_dead_ends_and_leaves_slow_cycles_to_the_exact_solver(spark):
@@ -139,10 +144,29 @@ def test_long_journeys_with_one_path_count_together_and_are_written_out_whole(sp
         for customer, (steps, pace) in journeys.items()
         for step, kind in enumerate(steps)
     ]
-    (top,) = records(common_paths(journey_steps(frame(spark, "touchpoints", touches)), count=1))
+    (top,) = records(common_paths(frame(spark, "touchpoints", touches), count=1))
     assert top == {"path_rank": 1, "path": " -> ".join(map(str, types)), "journeys": 2, "total_unique_paths": 3}
 
 
+def journeys_of(spark, types_by_customer):
+    steps = [(name, step, kind) for name, types in types_by_customer.items() for step, kind in enumerate(types)]
+    touches = [touch(f"{name}{step}", name, step, touchpoint_type=kind) for name, step, kind in steps]
+    return frame(spark, "touchpoints", touches)
+
+
+def test_equal_texts_are_one_path_wherever_their_steps_begin(spark):
+    clicks = ["click"] * 1_001
+    types = {"a": clicks, "b": [*clicks[2:], "click -> click"], "c": ["x ->", "y"], "d": ["x", "-> y"], "e": ["y", "x"]}
+    found = sorted(common_paths(journeys_of(spark, types)).collect())
+    assert found == [(1, " -> ".join(clicks), 2, 3), (2, "x -> -> y", 2, 3), (3, "y -> x", 1, 3)]
+
+
+def test_ties_between_long_paths_are_broken_by_their_ends(spark):
+    types = {name: ["view"] * 1_200 + [last] for name, last in zip("abc", "zxy", strict=True)}
+    found = sorted(common_paths(journeys_of(spark, types | {"d": ["zap"]}), count=2).collect())
+    assert [row.path for row in found] == [" -> ".join(types[name]) for name in "bc"]
+
+
 def assert_within_rank_error(estimate, values, probability):
     ordered, size = sorted(values), len(values)
     lowest = ordered[max(math.floor((probability - 0.001) * size - 1), 1) - 1]
