@@ -51,7 +51,7 @@ class Lookback:
 
 
 def campaign_estimates(days: DataFrame, lookback: Lookback) -> DataFrame:
-    """One row per campaign that ran within the risk look-back.
+    """One row per campaign that ran within the longest of the look-backs.
 
     ``expected_return`` is its mean recent return with a premium, and null if it has not run lately.
     ``current_spend`` is that of its last week and ``platform`` that of its latest day.
@@ -60,9 +60,9 @@ def campaign_estimates(days: DataFrame, lookback: Lookback) -> DataFrame:
     config = lookback.config
     lately, this_week = lookback.within(config.return_lookback_days), lookback.within(config.spend_lookback_days)
     # Measured from the return of an idle day, a date without a row counts 0.
-    excess = F.expr("roas / platforms") - config.idle_day_roas
+    excess, at_risk = F.expr("roas / platforms") - config.idle_day_roas, lookback.within(config.risk_lookback_days)
     campaigns = (
-        lookback.last(config.risk_lookback_days)
+        lookback.last(max(config.risk_lookback_days, config.return_lookback_days, config.spend_lookback_days))
         .restrict(days)
         .repartition("campaign_id")
         .groupBy("campaign_id", "report_date")
@@ -75,8 +75,8 @@ def campaign_estimates(days: DataFrame, lookback: Lookback) -> DataFrame:
                 / F.sum(F.when(lately, F.col("platforms")))
                 * config.return_premium,
                 current_spend=real(F.sum(F.when(this_week, F.col("spend")).otherwise(0))),
-                daily_excess=F.map_from_entries(F.collect_list(F.struct("report_date", excess))),
-                total_excess=F.sum(excess),
+                daily_excess=F.map_from_entries(F.collect_list(F.when(at_risk, F.struct("report_date", excess)))),
+                total_excess=F.sum(F.when(at_risk, excess).otherwise(0)),
             )
         )
     )
@@ -121,25 +121,27 @@ def covariance_matrix(members: DataFrame, tile_campaigns: int = TILE_CAMPAIGNS)
     """The upper triangle of every portfolio's covariance matrix, one row per entry.
 
     This is a report for people, and its size is the square of a portfolio's; no allocation depends on it. A large
-    portfolio's matrix is cut into tiles, so that each join key yields a bounded number of entries.
+    portfolio's matrix is cut into tiles, so that each join key yields a bounded number of entries, and only the
+    tiles on and above the diagonal are formed.
     """
     members = checkpointed(members.select("portfolio_id", "campaign_id", "deviations"))
     tiled = with_group_totals(members, ["portfolio_id"], tiles=F.ceil(F.count("*") / tile_campaigns))
-    own_tile, every_tile = "pmod(xxhash64(campaign_id), tiles)", "explode(sequence(0L, tiles - 1))"
+    tiled = tiled.withColumn("own", F.expr("pmod(xxhash64(campaign_id), tiles)"))
 
     def side(name: str, row: str, column: str) -> DataFrame:
         return tiled.selectExpr(
             "portfolio_id",
             f"{row} AS tile_row",
             f"{column} AS tile_column",
-            f"campaign_id AS campaign_{name}",
-            f"deviations AS {name}",
+            f"campaign_id AS {name}",
+            f"deviations AS {name}_deviations",
         )
 
     tile = ["portfolio_id", "tile_row", "tile_column"]
+    pair = named(campaign_a=F.least("one", "other"), campaign_b=F.greatest("one", "other"))
     return (
-        spread_by(side("a", own_tile, every_tile), tile)
-        .join(side("b", every_tile, own_tile), tile)
-        .where("campaign_a <= campaign_b")
-        .select("portfolio_id", "campaign_a", "campaign_b", dot(F.col("a"), F.col("b")).alias("covariance"))
+        spread_by(side("one", "own", "explode(sequence(own, tiles - 1))"), tile)
+        .join(side("other", "explode(sequence(0L, own))", "own"), tile)
+        .where("tile_row < tile_column OR one <= other")
+        .select("portfolio_id", *pair, dot(F.col("one_deviations"), F.col("other_deviations")).alias("covariance"))
     )
