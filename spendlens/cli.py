@@ -32,6 +32,9 @@ _OPTIONS = {
     "platform": (lambda name: None if name == "all" else name, "one platform, or 'all'"),
     "as_of": (date.fromisoformat, "date from which ages are counted"),
     "batches": (int, "number of batches to load in"),
+    "refile_into": (int, "micro-batches to copy the source into before streaming it; 0 streams its files in place"),
+    "target": (str, "predict only this: sales, roas or acos"),
+    "model_name": (str, "predict only with this regressor"),
 }
 
 
@@ -60,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="folder with the source tables")
+    command.add_argument("data_dir", help="folder with the source tables; for an analysis, also a warehouse")
     parameters = inspect.signature(job).parameters
     for name, (read, meaning) in _OPTIONS.items():
         if name in parameters:

@@ -136,10 +136,6 @@ class AllocationConfig:
     reallocation_threshold: float = 0.1
     default_max_budget: float = 10_000.0
     planning_days: int = 30
-    # Factors by which a campaign's budget may be stepped, how often a profitable one tries, and the days judged.
-    budget_steps: tuple[float, ...] = (0.8, 0.9, 1.0, 1.1, 1.2)
-    exploration_rate: float = 0.05
-    reward_days: int = 5
     # Multiples of the budget to explore.
     budget_scenarios: Mapping[str, float] = field(
         default_factory=lambda: {"Conservative": 0.8, "Current": 1.0, "Aggressive": 1.2, "Expansion": 1.5}
@@ -162,7 +158,6 @@ class ModelConfig:
     lags: tuple[int, ...] = (1, 3, 7)
     mean_windows: tuple[int, ...] = (7, 14, 30)
     regressors: tuple[str, ...] = ("gradient_boost", "fast_boost", "random_forest", "linear")
-    forecast_regressors: tuple[str, ...] = ("random_forest", "linear")
     trees: int = 50
     boosting_depth: int = 3
     forest_depth: int = 5
@@ -171,6 +166,10 @@ class ModelConfig:
     ridge_penalty: float = 1.0
     test_fraction: float = 0.2
     seed: int = 42
+    # Training rows are dealt over at least this many tasks, and over more to keep each within `training_task_rows`.
+    # Tree learners draw their samples task by task, so like the seed these two are part of a model.
+    training_tasks: int = 2
+    training_task_rows: int = 250_000
     min_training_rows: int = 50
     min_forecast_rows: int = 10
     retrain_after_days: int = 7

@@ -6,23 +6,30 @@ import csv
 import json
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from spendlens import Period, cli
-from spendlens.plans import feeds, finance, full_analysis, reporting, runs
+from spendlens.operators.scaling.timelines import Timelines
+from spendlens.plans import feeds, finance, full_analysis, loading, reporting, runs
 from spendlens.plans.definitions import definition_sql
+from spendlens.plans.inputs import Inputs
 from tests.support import (
     LINEAR_MODELS,
     assert_same_rows,
     day,
+    fetch,
     keyed,
+    physical_plan,
     query,
     query_shared,
     records,
     report,
+    touch,
     write_tables,
 )
+from tests.test_allocation import Market
 
 ANALYSES = ("attribution", "finance", "forecast", "allocation")
 FEATURE_JOBS = (
@@ -52,6 +59,9 @@ ATTRIBUTION_FIGURES = """
     FROM (
         SELECT sum(attributed_revenue) AS revenue FROM credited_touches WHERE platform IS NOT NULL GROUP BY platform
     )"""
+BEST_TOUCH_TYPE = """
+    SELECT touchpoint_type, sum(attributed_revenue) AS attributed_revenue FROM credited_touches
+    WHERE touchpoint_type IS NOT NULL GROUP BY 1 ORDER BY 2 DESC LIMIT 1"""
 FINDINGS = """
     SELECT count(*) AS underperforming_touches,
         (SELECT count(*) FROM campaign_return_means WHERE metric = 'composite_roi_score' AND mean < 1.5)
@@ -73,6 +83,13 @@ def assert_shared_figures_agree(found, expected, at_least):
     assert {name: found[name] for name in shared} == pytest.approx({name: expected[name] for name in shared})
 
 
+def count_declining(forecast):
+    def declines(rows):
+        return np.polyfit(rows.horizon, rows[["predicted_sales", "predicted_roas"]], 1)[0].min() < -0.01
+
+    return sum(declines(rows) for _, rows in forecast.toPandas().groupby("campaign_id"))
+
+
 def statuses(spark, folder):
     return [spark.read.parquet(f"{folder}/{name}/status").first().status for name in ANALYSES]
 
@@ -92,9 +109,18 @@ def test_full_analysis_survives_a_failure_and_a_restart_doubles_nothing(spark, a
         patch.setattr(full_analysis, "analyse_finance", lambda *_: 1 / 0)
         (partial,) = records(runs.full_analysis_run(spark, awkward_dir, folder, config=LINEAR_MODELS))
     assert statuses(spark, folder) == ["success", "error", "success", "success"]
+    assert spark.read.parquet(f"{folder}/summary").first().failed_analyses == "finance"
     assert (partial["total_spend"], partial["avg_journey_length"]) == (0, pytest.approx(expected["avg_journey_length"]))
 
+    journeys_built, annotate = [], Timelines.annotate
+    monkeypatch.setattr(Timelines, "annotate", lambda *given: journeys_built.append(1) or annotate(*given))
     (summary,) = records(runs.full_analysis_run(spark, awkward_dir, folder, config=LINEAR_MODELS))
+    assert len(journeys_built) == 1
+    assert summary["declining_campaigns"] == count_declining(spark.read.parquet(f"{folder}/forecast/forecast"))
+    split = spark.read.parquet(f"{folder}/allocation/allocations").toPandas()
+    returns, covariance = Market(awkward_dir).problem(split.campaign_id)
+    assert summary["portfolio_expected_return"] == pytest.approx(split.weight @ returns)
+    assert summary["portfolio_risk"] ** 2 == pytest.approx(split.weight @ covariance @ split.weight)
     assert statuses(spark, folder) == ["success"] * 4
     assert_shared_figures_agree(summary, expected, at_least=7)
     assert summary["critical_issues"] == (summary["low_roi_campaigns"] > 0) + (summary["underperforming_touches"] > 0)
@@ -113,6 +139,14 @@ def test_report_has_every_section_and_its_extracts(spark, small_dir, tmp_path):
     assert_shared_figures_agree(document["indicators"]["financial"], expected, at_least=7)
     assert len(csv_rows(export / "allocations.csv")) == document["allocation"]["outlook"]["campaigns"]
     assert len(csv_rows(export / "recommendations.csv")) == len(document["recommendations"]["roadmap"])
+    largest = max(csv_rows(export / "allocations.csv"), key=lambda row: float(row["allocation"]))
+    assert document["allocation"]["largest_allocation"]["campaign_id"] == largest["campaign_id"]
+    (best,) = query_shared(small_dir, BEST_TOUCH_TYPE)
+    assert document["attribution"]["best_touch_type"] == pytest.approx(best)
+    (health,) = records(reporting.account_health_score(spark, small_dir, config=LINEAR_MODELS))
+    assert_shared_figures_agree(health, expected, at_least=2)
+    assert_shared_figures_agree(document["summary"]["health"], health | {"failed_analyses": ""}, at_least=3)
+    assert spark.read.parquet(f"{tmp_path}/summary").first().model_score == pytest.approx(health["model_score"])
     listed = keyed(figures, "section", "topic", "entry", "figure")
     assert {key[:2] for key in listed} == {(name, topic) for name, section in document.items() for topic in section}
     assert listed["summary", "overview", 1, "total_revenue"]["number"] == pytest.approx(expected["total_revenue"])
@@ -148,15 +182,59 @@ def test_roadmap_is_ordered_by_priority_and_exported(spark, sample_dir, tmp_path
         ("short_term", None),
         ("long_term", None),
     ]
+    changes = runs.budget_optimization_run(spark, sample_dir).where("abs(budget_change) > 0.1 * current_spend")
+    declining = count_declining(runs.performance_forecast_run(spark, sample_dir, config=LINEAR_MODELS))
+    assert [row["affected"] for row in roadmap[2:4]] == [changes.count(), declining]
     assert len(csv_rows(tmp_path / "recommendations.csv")) == len(roadmap)
     counts = {row["priority"]: int(row["recommendations"]) for row in csv_rows(tmp_path / "priority_counts.csv")}
     assert counts == {"High": 2, "Medium": len(roadmap) - 3, "Low": 1}
 
 
-def test_account_health_draws_on_return_journeys_and_models(spark, small_dir):
-    (health,) = records(reporting.account_health_score(spark, small_dir, config=LINEAR_MODELS))
-    assert_shared_figures_agree(health, expected_figures(small_dir), at_least=2)
-    assert 0 < health["model_score"] <= 0.9
+def test_analyses_of_a_warehouse_equal_those_of_the_raw_tables_and_take_in_synced_days(spark, small_dir, tmp_path):
+    warehouse = str(tmp_path)
+    loading.warehouse_load(spark, small_dir, warehouse)
+    feeds.platform_feed_sync(spark, small_dir, warehouse)
+    returns = runs.financial_analysis_run(spark, warehouse)
+    expected = query(small_dir, definition_sql("financial_analysis_run"))
+    assert_same_rows(returns.where("report_date < '2025-03-01'"), expected)
+    stated = definition_sql("feed_restatement_upsert")
+    synced = query(small_dir, f"SELECT campaign_id, platform, report_date, coalesce(spend, 0) AS spend FROM ({stated})")
+    assert_same_rows(returns.where("report_date >= '2025-03-01'").select(*synced[0]), synced)
+    credits = query(small_dir, definition_sql("attribution_analysis_run"))
+    assert_same_rows(runs.attribution_analysis_run(spark, warehouse, config=LINEAR_MODELS), credits)
+
+
+def test_results_per_campaign_of_a_worked_warehouse(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        campaign_reports=[report("old", 0, 10, 50), *(report("c", n, 10, 100, platform="walmart") for n in range(9))],
+        feed_records=[
+            fetch(1, "campaigns", campaign_id="c", spend=10),
+            fetch(2, "campaigns", campaign_id="c", spend=5, sales=50, date=str(day(35))),
+        ],
+        touchpoints=[touch("1", "u", 0, 30, campaign_id="c"), touch("2", "v", 0, 9, campaign_id="unreported")],
+    )
+    found = keyed(runs.warehouse_analysis_run(spark, data_dir, f"{tmp_path}/out", config=LINEAR_MODELS), "campaign_id")
+    figures = ("campaign_days", "synced_days", "spend", "sales", "avg_true_roas", "touches", "journey_credit")
+    assert {name: [row[figure] for figure in figures] for name, row in found.items()} == {
+        "c": pytest.approx([10, 2, 105, 950, 3.8, 1, 30]),
+        "old": pytest.approx([1, 0, 10, 50, 2, 0, 0]),
+    }
+    budget = ("expected_return", "current_spend", "allocation")
+    assert [found["c"][figure] for figure in budget] == pytest.approx([1.1 * 10, 5, 100_000])
+    assert [found["old"][figure] for figure in budget] == [None] * 3
+    assert (found["c"]["forecast_start"], found["old"]["forecast_start"]) == (day(36), day(1))
+
+    warehouse, early = f"{tmp_path}/out/warehouse", Period(end=day(8))
+    assert runs.budget_optimization_run(spark, warehouse, period=early).count() == 2
+    forecast = runs.performance_forecast_run(spark, warehouse, period=early, horizon=1, config=LINEAR_MODELS)
+    assert keyed(forecast, "campaign_id")["c"]["forecast_date"] == day(9)
+
+
+def test_the_period_reaches_every_scan_of_the_ledger(spark, small_dir):
+    plan = physical_plan(Inputs(spark, small_dir, period=Period(day(0), day(6))).returns)
+    scans = [line for line in plan.splitlines() if "product_costs.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(report_date,2025-01-06)" in scan for scan in scans)
 
 
 def test_financial_feature_matrix_unites_the_single_jobs(spark, awkward_dir):
