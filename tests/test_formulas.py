@@ -17,9 +17,10 @@ from spendlens.operators.finance.risk import with_risk
 from spendlens.operators.monitoring import data_freshness
 from spendlens.operators.quality import quality_verdict
 from spendlens.operators.reporting.indicators import with_account_health
+from spendlens.plans import finance
 from spendlens.session import literal_table
 from spendlens.sources.tables import read_table
-from tests.support import day, frame, keyed, moment, physical_plan, records, report, touch
+from tests.support import day, frame, keyed, moment, physical_plan, records, report, touch, write_tables
 
 
 def evaluate(spark, columns):
@@ -121,3 +122,41 @@ def test_period_and_platform_reach_the_file_scan(spark, small_dir):
 def test_period_includes_the_whole_of_its_last_day(spark):
     touches = frame(spark, "touchpoints", [touch(str(hours), "u", hours) for hours in (-0.001, 0, 47.999, 48)])
     assert set(keyed(Period(day(0), day(1)).restrict(touches, "touch_timestamp"), "touchpoint_id")) == {"0", "47.999"}
+
+
+@pytest.fixture(scope="module")
+def worked_dir(tmp_path_factory):
+    """Campaign a spends 100 a day and sells 1,000, then 200; b spends 300 a day and sells 300, then 600."""
+    costs = {"cost_of_goods_sold": 300, "platform_fees": 150, "fulfillment_fees": 40, "storage_fees": 10}
+    terms = {"payment_terms_days": 60, "carrying_cost_rate": 0.365}
+    flows = [(1, day(11), 500), (2, day(-4), -100), (3, None, 999)]
+    arms = [("treatment", 100, 500), ("treatment", 100, 300), ("control", 50, 100), ("control", 50, 150)]
+    return write_tables(
+        tmp_path_factory.mktemp("worked"),
+        campaign_reports=[
+            *(report("a", offset, 100, sales, orders=10) for offset, sales in enumerate([1000, 200])),
+            *(report("b", offset, 300, sales) for offset, sales in enumerate([300, 600])),
+        ],
+        campaign_settings=[{"campaign_id": name, "portfolio_id": 1, "asin": "P"} for name in "ab"],
+        product_costs=[{"asin": "P", "report_date": day(0), **costs, **terms}],
+        cash_flows=[dict(zip(("flow_id", "flow_date", "amount"), flow), campaign_id="a") for flow in flows],
+        experiment_days=[dict(zip(("arm", "spend", "revenue"), arm), experiment_id=1) for arm in arms],
+    )
+
+
+# The first row of each job on `worked_dir`.
+WORKED_FIGURES = {
+    "true_margins": {"net_revenue": 850, "total_variable_costs": 450, "contribution_margin": 400, "margin_roas": 4},
+    "working_capital_impact": {"net_working_capital": 1945, "wc_carrying_cost": 116.7, "wc_adjusted_roas": 8.833},
+    "cash_flow_timing": {"days_to_payment": 60, "discount_factor": 0.980470, "npv_roas": 9.80470},
+    "platform_profitability": {"total_platform_costs": 185.85, "platform_profit": 714.15},
+    "npv_roas": {"flows": 2, "nominal_revenue": 400, "npv_revenue": 398.1946, "npv_roas": 1.990973},
+    "incremental_roas": {"incremental_roas": 5.5, "interval_lower": 5.412348, "observed_std_error": 1.118034},
+    "portfolio_roas": {"portfolio_roas": 2.625, "portfolio_std": 0.5, "risk_adjusted_roas": 3.940125},
+}
+
+
+@pytest.mark.parametrize("job", WORKED_FIGURES)
+def test_financial_job_gives_the_figures_worked_out_by_hand(spark, worked_dir, job):
+    first = min(getattr(finance, job)(spark, worked_dir).collect())
+    assert {name: first[name] for name in WORKED_FIGURES[job]} == pytest.approx(WORKED_FIGURES[job])
