@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,14 @@ PAIRS = (
 )
 
 
+class Piece(NamedTuple):
+    """A stretch of a rendered conversation: the template's markup, or what someone said."""
+
+    text: str
+    is_markup: bool
+    is_trained: bool
+
+
 @dataclass(frozen=True)
 class ChatTemplate:
     """How a turn is written, and whose turns the model learns."""
@@ -36,13 +45,16 @@ class ChatTemplate:
     closing: str = "<|im_end|>\n"
     trained_roles: frozenset[str] = frozenset({"assistant"})
 
-    def pieces(self, turns: list[Turn]) -> list[tuple[str, bool]]:
-        """The text of the turns in pieces, each with whether it counts towards the loss. An opening never does."""
+    def pieces(self, turns: list[Turn]) -> list[Piece]:
+        """The text of the turns in pieces. An opening never counts towards the loss."""
         pieces = []
         for turn in turns:
-            trained = turn["role"] in self.trained_roles
-            opening = self.opening.format(role=turn["role"])
-            pieces += [(opening, False), (turn["text"], trained), (self.closing, trained)]
+            is_trained = turn["role"] in self.trained_roles
+            pieces += [
+                Piece(self.opening.format(role=turn["role"]), is_markup=True, is_trained=False),
+                Piece(turn["text"], is_markup=False, is_trained=is_trained),
+                Piece(self.closing, is_markup=True, is_trained=is_trained),
+            ]
         return pieces
 
 
@@ -57,7 +69,8 @@ def format_preferences(
 
     The longest run of leading turns that are equal in role and text is rendered once, as ``prompt``. The rest of each
     side is its completion, with a mask that is true for the ids of what a trained role says, closing included. Pieces
-    are tokenised one by one, so no token straddles the edge of a mask.
+    are tokenised one by one, so no token straddles the edge of a mask. Only the template can produce a special
+    token: its string inside a turn is ordinary text.
 
     A pair is one row, with ``part`` 0, unless its turn numbers reach ``turns_per_part``. Then each such stretch of
     numbers is a row, both sides must number their shared turns alike, and every column continues from part to part.
@@ -84,7 +97,7 @@ def format_preferences(
         *(f"slice({side}, shared + 1, size({side})) AS {side}" for side in ("chosen", "rejected")),
         "bytes",
     )
-    encoder = PerWorker(chosen.sparkSession, TextEncoder, tokenizer_json)
+    encoder = PerWorker(chosen.sparkSession, _PieceEncoder, tokenizer_json)
     return split.mapInArrow(partial(_render, template=template, encoder=encoder), PAIRS)
 
 
@@ -112,19 +125,33 @@ def _parts(turns: DataFrame) -> DataFrame:
 
 
 def _render(
-    batches: Iterator[pa.RecordBatch], template: ChatTemplate, encoder: PerWorker[TextEncoder]
+    batches: Iterator[pa.RecordBatch], template: ChatTemplate, encoder: PerWorker[_PieceEncoder]
 ) -> Iterator[pa.RecordBatch]:
     for batch in (whole[rows] for whole in batches for rows in bounded_slices(whole["bytes"].to_numpy(), SLICE_BYTES)):
         columns = {name: batch[name] for name in ("conv_id", "part", "prompt_turns")}
         for name in ("prompt", "chosen", "rejected"):
             pieces = [template.pieces(turns) for turns in batch[name].to_pylist()]
-            columns[name] = pa.array(["".join(text for text, _ in own) for own in pieces], pa.string())
-            columns[f"{name}_ids"], columns[f"{name}_mask"] = _ids_and_masks(pieces, encoder.get())
+            columns[name] = pa.array(["".join(piece.text for piece in own) for own in pieces], pa.string())
+            columns[f"{name}_ids"], columns[f"{name}_mask"] = encoder.get().ids_and_masks(pieces)
         yield pa.record_batch(columns).drop_columns("prompt_mask")
 
 
-def _ids_and_masks(rows: list[list[tuple[str, bool]]], encoder: TextEncoder) -> tuple[pa.ListArray, pa.ListArray]:
-    ids, piece_offsets = encoder.encode(pa.array([text for pieces in rows for text, _ in pieces], pa.string()))
-    mask = np.repeat(np.array([trained for pieces in rows for _, trained in pieces], bool), np.diff(piece_offsets))
-    offsets = pa.array(piece_offsets[offsets_of(np.array([len(pieces) for pieces in rows]))], pa.int32())
-    return pa.ListArray.from_arrays(offsets, ids.astype(np.int32)), pa.ListArray.from_arrays(offsets, mask)
+class _PieceEncoder:
+    """Tokenises markup with special tokens, and speech without."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        self._encoders = [TextEncoder(tokenizer_json, literal_specials=not is_markup) for is_markup in (False, True)]
+
+    def ids_and_masks(self, rows: list[list[Piece]]) -> tuple[pa.ListArray, pa.ListArray]:
+        pieces = [piece for own in rows for piece in own]
+        speech_first = pa.concat_arrays([self._encode(pieces, is_markup) for is_markup in (False, True)])
+        ids = speech_first.take(np.argsort([piece.is_markup for piece in pieces], kind="stable").argsort())
+        lengths = ids.value_lengths().to_numpy()
+        mask = np.repeat(np.array([piece.is_trained for piece in pieces], bool), lengths)
+        offsets = pa.array(offsets_of(lengths)[offsets_of(np.array([len(own) for own in rows]))], pa.int32())
+        return pa.ListArray.from_arrays(offsets, ids.flatten()), pa.ListArray.from_arrays(offsets, mask)
+
+    def _encode(self, pieces: list[Piece], is_markup: bool) -> pa.LargeListArray:
+        texts = pa.array([piece.text for piece in pieces if piece.is_markup == is_markup], pa.string())
+        ids, offsets = self._encoders[is_markup].encode(texts)
+        return pa.LargeListArray.from_arrays(offsets, ids.astype(np.int32))
