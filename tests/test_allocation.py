@@ -12,6 +12,7 @@ import pytest
 from spendlens import Config, Period
 from spendlens.operators.allocation.estimates import Lookback, campaign_estimates, covariance_matrix, portfolio_members
 from spendlens.operators.allocation.mean_variance import allocate_within_bounds
+from spendlens.operators.allocation.prices import Block, optimal_prices
 from spendlens.operators.allocation.solver import optimal_weights
 from spendlens.plans import allocation, runs
 from spendlens.plans.definitions import definition_sql
@@ -239,6 +240,14 @@ def test_plan_is_compared_with_the_best_split_of_its_total_and_the_gap_follows_f
     assert gap["concentration_index"] == pytest.approx(weights @ weights)
 
 
+def test_prices_cross_a_wide_gap_in_which_every_campaign_sits_on_a_bound():
+    returns, deviations = np.array([29.0, 22.0, 19.0]), np.outer([0.25, 0.25, 2.0], [1, -1])
+    block = Block(returns, np.column_stack([deviations, np.ones(3)]), np.zeros(3), np.array([0.5, 0.505, 1.0]))
+    optimum = optimal_prices(lambda term: term(block), 2, [1.0], risk_aversion=0.5, ridge=0.01)
+    assert len(optimum.moves) < 30
+    assert_optimal(block.weights(optimum), returns, repaired(deviations @ deviations.T), high=block.high)
+
+
 def test_nothing_is_spent_or_lost_without_campaigns(spark, empty_dir):
     (gap,) = records(allocation.allocation_return_gap(spark, empty_dir))
     assert (gap["campaigns"], gap["expected_profit"], gap["improvement_potential"]) == (0, 0, 0)
