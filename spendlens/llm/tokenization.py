@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import repeat
 from pathlib import Path
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from spendlens.llm.batches import offsets_of, ragged_array, utf8_view
@@ -26,14 +26,13 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SEPARATOR = "\x01 |"
 
 _CHUNKS_PER_CALL = 256
-_MAX_REMEMBERED_CHUNKS = 1_500_000
-_MAX_REMEMBERED_CHARACTERS = 32 << 20
+_MAX_REMEMBERED_BYTES = 32 << 20
 
 
 class Chunks(NamedTuple):
     """Texts as ``codes`` into their ``distinct`` chunks; ``offsets`` says where the codes of each text begin."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -58,7 +57,7 @@ def cut_into_chunks(texts: pa.Array) -> Chunks:
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     encoded = ragged_array(pa.large_string(), data, bounds).dictionary_encode()
-    return Chunks(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), np.searchsorted(bounds, offsets))
+    return Chunks(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(bounds, offsets))
 
 
 def is_byte_level(spec: dict[str, Any]) -> bool:
@@ -89,10 +88,45 @@ def _is_word_level(spec: dict[str, Any]) -> bool:
     return word_by_word and keeps_words and all(step["type"] == "ByteLevel" for step in others)
 
 
+class ChunkMemory:
+    """Remembers, within a bound, the run of unsigned 32-bit numbers that ``compute`` gives for each chunk.
+
+    ``compute`` takes chunks and returns their runs end to end, and where each run ends.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        self._compute = compute
+        self._forget()
+
+    def look_up(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the run of each of these distinct chunks begins in ``values``, until the next call, and its length."""
+        if self._chunks.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        # The batch is the smaller side, so it is the one that is hashed.
+        in_batch = pc.index_in(self._chunks, chunks)
+        slots = np.full(len(chunks), -1)
+        slots[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
+        unknown = np.flatnonzero(slots < 0)
+        slots[unknown] = len(self._chunks) + np.arange(len(unknown))
+        if len(unknown):
+            self._learn(chunks.take(unknown))
+        return self._bounds[slots], self._bounds[slots + 1] - self._bounds[slots]
+
+    def _learn(self, chunks: pa.Array) -> None:
+        values, ends = self._compute(chunks.to_pylist())
+        self._bounds = np.concatenate([self._bounds, len(self.values) + ends])
+        self.values = np.concatenate([self.values, values.astype(np.uint32, copy=False)])
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
+
+    def _forget(self) -> None:
+        self._chunks = pa.array([], pa.large_string())
+        self.values, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+
 class TextEncoder:
     """The ids that the tokenizers library gives for whole texts, with no added tokens, truncation or padding.
 
-    Where the tokenizer allows it, the library sees each chunk once and its ids are remembered, within a bound. With
+    Where the tokenizer allows it, the library sees each chunk once and its ids are remembered. With
     ``literal_specials``, the string of a special token inside a text is ordinary text.
     """
 
@@ -103,48 +137,28 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_specials
-        self._by_chunks = allows_chunks(json.loads(tokenizer_json))
-        if self._by_chunks:
+        self._memory = ChunkMemory(self._encode_chunks) if allows_chunks(json.loads(tokenizer_json)) else None
+        if self._memory:
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, as unsigned 32-bit numbers, and the offsets of the texts in them."""
-        if not self._by_chunks:
-            each = [self._library_ids(text) for text in texts.to_pylist()]
-            return np.concatenate([self._ids, *each]), offsets_of(np.array([len(ids) for ids in each], int))
+        if not self._memory:
+            each = [np.empty(0, np.uint32), *map(self._library_ids, texts.to_pylist())]
+            return np.concatenate(each), np.cumsum([len(ids) for ids in each])
         chunks = cut_into_chunks(texts)
-        slots = self._slots_of(chunks.distinct)
-        firsts = self._bounds[slots]
-        lengths = (self._bounds[slots + 1] - firsts)[chunks.codes]
+        firsts, lengths = (per_chunk[chunks.codes] for per_chunk in self._memory.look_up(chunks.distinct))
         offsets = offsets_of(lengths)
-        places = np.repeat(firsts[chunks.codes] - offsets[:-1], lengths)
+        places = np.repeat(firsts - offsets[:-1], lengths)
         places += np.arange(offsets[-1])
-        return self._ids[places], offsets[chunks.offsets]
-
-    def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._ids, self._bounds, self._characters = np.empty(0, np.uint32), np.zeros(1, np.int64), 0
-
-    def _slots_of(self, chunks: list[str]) -> np.ndarray:
-        if len(self._slots) > _MAX_REMEMBERED_CHUNKS or self._characters > _MAX_REMEMBERED_CHARACTERS:
-            self._forget()
-        slots = np.fromiter(map(self._slots.get, chunks, repeat(-1)), np.int64, len(chunks))
-        unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self._slots) + np.arange(len(unknown))
-        if len(unknown):
-            self._learn([chunks[number] for number in unknown.tolist()])
-        return slots
+        return self._memory.values[places], offsets[chunks.offsets]
 
-    def _learn(self, chunks: list[str]) -> None:
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode many chunks per call, each followed by the separator, as a call costs more than a word."""
         calls = (chunks[first : first + _CHUNKS_PER_CALL] for first in range(0, len(chunks), _CHUNKS_PER_CALL))
         ids = np.concatenate([self._library_ids(_SEPARATOR.join(call) + _SEPARATOR) for call in calls])
         separators = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        ends = len(self._ids) + np.flatnonzero(separators) - np.arange(len(chunks))
-        self._ids, self._bounds = np.concatenate([self._ids, ids[~separators]]), np.concatenate([self._bounds, ends])
-        self._slots.update(zip(chunks, range(len(self._slots), len(self._slots) + len(chunks)), strict=True))
-        self._characters += sum(map(len, chunks))
+        return ids[~separators], np.flatnonzero(separators) - np.arange(len(chunks))
 
     def _library_ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
