@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.frames import salted_join
-from spendlens.session import checkpointed
+from spendlens.session import written
 
 _PENDING_LINKS = 1 << 20
 
@@ -33,16 +33,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     order, which shortens long chains by a constant factor, so the number of steps is logarithmic in any graph.
     """
     steps: list[DataFrame] = []
-    links = checkpointed(links.select("source", "target").distinct())
+    links = written(links.select("source", "target").distinct())
     while not steps or not links.isEmpty():
-        moves = checkpointed(_moves(links, len(steps)))
+        moves = written(_moves(links, len(steps)))
         steps.append(moves)
-        links = checkpointed(_contracted(links, moves))
+        links = written(_contracted(links, moves))
     components = steps.pop()
     for moves in reversed(steps):
         onward = components.selectExpr("node AS component", "component AS final")
         followed = salted_join(moves, onward, "component", "left")
-        components = checkpointed(followed.selectExpr("node", "coalesce(final, component) AS component"))
+        components = written(followed.selectExpr("node", "coalesce(final, component) AS component"))
     return components
 
 

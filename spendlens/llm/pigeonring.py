@@ -12,6 +12,7 @@ or one group of near copies, grows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,13 +21,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import bounded_slices, offsets_of
 from spendlens.llm.components import local_roots
 from spendlens.llm.frames import salted_join
-from spendlens.session import checkpointed
+from spendlens.session import checkpointed, written
 
 MAX_BUCKET_ROWS = 2_048
 _PIECES_PER_SEGMENT = 3
@@ -55,11 +56,11 @@ class Ring:
         """The bits of ``length`` consecutive segments."""
         return sum(piece for step in range(length) for piece in self._pieces(start + step))
 
-    def extensions(self, start: int, length: int, spent: int) -> list[tuple[int, int]]:
-        """How a chain with ``spent`` unequal pieces can grow to ``length``: the bits to be equal, and new spent."""
+    def extensions(self, start: int, length: int, spent: int) -> list[dict[str, int | tuple[int, ...]]]:
+        """How a chain with ``spent`` unequal pieces can grow to ``length``: the new equal bits and unequal pieces."""
         pieces = self._pieces(start + length - 1)
         return [
-            (sum(pieces) - sum(unequal), spent + count)
+            {"equal": sum(pieces) - sum(unequal), "unequal": unequal}
             for count in range(self.budget(length) - spent + 1)
             for unequal in combinations(pieces, count)
         ]
@@ -102,32 +103,32 @@ def chain_masks(ring: Ring) -> np.ndarray:
 
 def _bucketed(fingerprints: DataFrame, ring: Ring, max_bucket_rows: int) -> DataFrame:
     """Each fingerprint in its buckets. One that is crowded after the whole ring varies in a few pieces only."""
-    rows = fingerprints.selectExpr(
-        "fingerprint", f"explode(sequence(0, {ring.segments - 1})) AS start", "0L AS mask", "0 AS spent"
-    )
+    every_start = f"explode(sequence(0, {ring.segments - 1})) AS start"
+    rows = fingerprints.selectExpr("fingerprint", every_start, "0L AS mask", "0 AS spent", "-1L AS varying")
     rows, settled = _extended(rows, ring, 1), []
     for length in range(2, ring.segments + 1):
-        crowded = checkpointed(rows.groupBy("bucket").count().where(F.col("count") > max_bucket_rows))
+        varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+        sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), varying)
+        crowded = checkpointed(sizes.where(F.col("size") > max_bucket_rows).drop("size"))
         if crowded.isEmpty():
             break
         marked = salted_join(rows, crowded, "bucket", "left")
-        settled.append(marked.where("count IS NULL").drop("count"))
-        rows = _extended(checkpointed(marked.where("count IS NOT NULL")), ring, length)
+        settled.append(marked.where("varying IS NULL").drop("varying"))
+        rows = _extended(written(marked.where("varying IS NOT NULL")), ring, length)
     return reduce(lambda first, second: first.unionByName(second), settled, rows)
 
 
 def _extended(rows: DataFrame, ring: Ring, length: int) -> DataFrame:
-    grown = rows.select("fingerprint", "start", "mask", F.explode(_extension_table(ring, length)).alias("way"))
-    grown = grown.selectExpr("fingerprint", "start", "mask | way[0] AS mask", "CAST(way[1] AS INT) AS spent")
-    return grown.withColumn("bucket", F.expr("xxhash64(start, mask, fingerprint & mask)"))
-
-
-def _extension_table(ring: Ring, length: int) -> Column:
-    ways = [
-        [[list(way) for way in ring.extensions(start, length, spent)] for spent in range(ring.budget(length - 1) + 1)]
-        for start in range(ring.segments)
-    ]
-    return F.from_json(F.lit(str(ways)), "array<array<array<array<long>>>>")[F.col("start")][F.col("spent")]
+    """Each row once per way to extend its chain. A piece that no one in the bucket varies cannot be an unequal one."""
+    spendings = range(ring.budget(length - 1) + 1)
+    ways = [[ring.extensions(start, length, spent) for spent in spendings] for start in range(ring.segments)]
+    table = F.from_json(F.lit(json.dumps(ways)), "array<array<array<struct<equal long, unequal array<long>>>>>")
+    return (
+        rows.select("*", F.inline(table[F.col("start")][F.col("spent")]))
+        .where("forall(unequal, piece -> (piece & varying) != 0)")
+        .selectExpr("fingerprint", "start", "mask | equal AS mask", "spent + size(unequal) AS spent")
+        .withColumn("bucket", F.expr("xxhash64(start, mask, fingerprint & mask)"))
+    )
 
 
 def _search_buckets(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
