@@ -78,17 +78,11 @@ def format_preferences(
 
     Equal conversations have empty completions, and one that lacks its partner has an empty prompt. A null text is
     empty, a null role is ``unknown``, and a null ``conv_id`` is an id like any other. Turns without a number come
-    first, turns that share one stand in a fixed order, and repeated rows count once. Other columns are ignored.
+    first, turns that share one are ordered by role and text, and repeated rows count once. Other columns are
+    ignored, and empty tables give an empty result.
     """
     turns = _turns(chosen, "chosen", turns_per_part).union(_turns(rejected, "rejected", turns_per_part))
-    differs = F.expr("shared < greatest(size(chosen), size(rejected))")
-    forks = (
-        _parts(turns.withColumn("text", F.lit("")))
-        .groupBy("conv_id")
-        .agg(F.min(F.when(differs, F.col("part"))).alias("fork"), F.max("part").alias("last"))
-        .where("fork < last")
-    )
-    parts = lookup(_parts(turns), broadcast_if_small(checkpointed(forks)), ["conv_id"])
+    parts = lookup(_parts(turns), broadcast_if_small(checkpointed(_early_forks(turns))), ["conv_id"])
     split = parts.withColumn("shared", F.expr("IF(part > fork, 0, shared)")).selectExpr(
         "conv_id",
         "part",
@@ -108,22 +102,33 @@ def _turns(conversations: DataFrame, side: str, turns_per_part: int) -> DataFram
         F.lit(side).alias("side"),
         F.col("turn").cast("long"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-        F.sha2(whole_text(), 256).alias("digest"),
         whole_text().alias("text"),
     )
 
 
 def _parts(turns: DataFrame) -> DataFrame:
     """Per pair and part, the turns of both sides in order, and ``shared``, how many of them agree from the start."""
-    turn = F.struct("turn", "role", "digest", "text")
+    turn = F.struct("turn", "role", "text")
     sides = [
         F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in ("chosen", "rejected")
     ]
-    agree = "zip_with(chosen, rejected, (one, other) -> one.role <=> other.role AND one.digest <=> other.digest)"
+    agree = "zip_with(chosen, rejected, (one, other) -> one.role <=> other.role AND one.text <=> other.text)"
     parts = turns.groupBy("conv_id", "part").agg(*sides, F.sum(F.octet_length("text")).alias("bytes"))
     return parts.withColumn("shared", F.expr(f"CAST(array_position(array_append({agree}, false), false) - 1 AS INT)"))
 
 
+def _early_forks(turns: DataFrame) -> DataFrame:
+    """The pairs of several parts whose sides differ before the last, and the part in which they first do."""
+    long_pairs = checkpointed(turns.where("part > 0").selectExpr("conv_id AS long_id").distinct())
+    differs = F.expr("shared < greatest(size(chosen), size(rejected))")
+    return (
+        _parts(turns.join(broadcast_if_small(long_pairs), F.expr("conv_id <=> long_id"), "semi"))
+        .groupBy("conv_id")
+        .agg(F.min(F.when(differs, F.col("part"))).alias("fork"), F.max("part").alias("last"))
+        .where("fork < last")
+    )
+
+
 def _render(
     batches: Iterator[pa.RecordBatch], template: ChatTemplate, encoder: PerWorker[_PieceEncoder]
 ) -> Iterator[pa.RecordBatch]:
