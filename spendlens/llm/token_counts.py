@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from spendlens.llm.batches import PerWorker, offsets_of, owners_of, small_batches
 from spendlens.llm.frames import ids_and_texts
-from spendlens.llm.tokenization import allows_chunks, cut_into_chunks, is_byte_level
+from spendlens.llm.tokenization import ChunkMemory, allows_chunks, cut_into_chunks, is_byte_level
 
 
 def count_tokens(documents: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -84,7 +84,7 @@ class MergeTable:
 
 
 class TokenCounter:
-    """Counts the tokens of batches of texts. Equal chunks of a batch are split and merged once."""
+    """Counts the tokens of batches of texts. A chunk is split and merged once, and its count remembered."""
 
     def __init__(self, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
@@ -98,11 +98,13 @@ class TokenCounter:
         added = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
         self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
+        self._memory = ChunkMemory(lambda chunks: (self._count_chunks(chunks), np.arange(len(chunks)) + 1))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         chunks = cut_into_chunks(texts)
-        return np.diff(offsets_of(self._count_chunks(chunks.distinct)[chunks.codes])[chunks.offsets])
+        places, _ = self._memory.look_up(chunks.distinct)
+        return np.diff(offsets_of(self._memory.values[places][chunks.codes])[chunks.offsets])
 
     def _count_chunks(self, chunks: list[str]) -> np.ndarray:
         pre_tokens, added_counts, offsets = [], [], [0]
