@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.shapes import named
+from spendlens.session import checkpointed
 
 MAX_BROADCAST_ROWS = 100_000
+ROWS_PER_SALT = 1_000_000
 CONTENT_KEY = ["_content_hash", "_content"]
 
 
@@ -48,6 +50,29 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def salted_join(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that withstands hot keys in ``rows``, whatever the session's settings.
+
+    ``stored`` is broadcast if a count shows it to be small. Otherwise the rows of a hot key, null included, are dealt
+    over one salt per ``ROWS_PER_SALT`` rows of its result, and only that key's partners are repeated.
+    """
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, how)
+    rows = checkpointed(rows)
+    hot, salts = broadcast_if_small(_hot_keys(rows, stored, key)), F.coalesce("_salts", F.lit(1))
+    dealt = lookup(rows, hot, [key]).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = stored.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The keys that need several ``_salts``, be it for their many rows or for the many partners of each row."""
+    own = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    sizes = own.join(stored.groupBy(key).agg(F.count("*").alias("_partners")), key, "left")
+    salts = F.expr(f"least(_rows, ceil(_rows / {ROWS_PER_SALT} * coalesce(_partners, 1))) AS _salts")
+    return checkpointed(sizes.select(key, salts).where("_salts > 1"))
+
+
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition ``rows`` for work that is heavy for their size, by which adaptive execution would merge tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,10 +12,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spendlens.operators.scaling.joins import lookup, with_group_totals
+from spendlens.operators.scaling import joins
+from spendlens.operators.scaling.joins import lookup, salted_join, with_group_totals
 from spendlens.operators.scaling.quantiles import exact_quantiles, weighted_medians
 from spendlens.operators.scaling.ranking import number_in_order, top_rows
 from spendlens.operators.scaling.timelines import First, Next, RunningSum, Timelines, Total
+from spendlens.plans.models import attribution_feature_matrix
 from spendlens.session import literal_table
 from tests.support import assert_same_rows, keyed, moment, physical_plan, records
 
@@ -141,6 +144,39 @@ def test_group_totals_split_a_hot_key_when_too_large_to_broadcast(spark):
     assert "skew=true" in physical_plan(totalled)
 
 
+@pytest.fixture
+def always_salting(monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 7)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_gives_the_rows_of_a_plain_join(spark, always_salting, how):
+    rows = spark.range(300).selectExpr("IF(id % 3 = 0, 0, nullif(id % 50, 1)) AS key", "id")
+    partners = spark.range(60).selectExpr("nullif(id % 40, 2) AS key", "id AS partner")
+    salted, plain = salted_join(rows, partners, "key", how), rows.join(partners, "key", how)
+    assert Counter(salted.collect()) == Counter(plain.collect())
+
+
+@pytest.mark.parametrize(
+    ("hot_key", "hot_rows", "partners_each"), [("0", 4_000, 1), ("-1", 4_000, 1), ("NULL", 4_000, 1), ("0", 50, 80)]
+)
+def test_salting_spreads_a_hot_key_over_the_tasks(spark, monkeypatch, hot_key, hot_rows, partners_each):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    rows = spark.range(hot_rows).selectExpr(f"CAST({hot_key} AS LONG) AS key", "id")
+    partners = spark.range(2 * partners_each).selectExpr("id % 2 AS key", "id AS partner")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = Counter(salted_join(rows, partners, "key", "left").select(F.spark_partition_id()).collect())
+    assert tasks.total() == 4_000 and max(tasks.values()) < 1_600
+
+
+def test_touch_features_are_the_same_with_too_many_campaigns_to_broadcast(spark, small_dir, request):
+    broadcast = records(attribution_feature_matrix(spark, small_dir))
+    request.getfixturevalue("always_salting")
+    assert_same_rows(attribution_feature_matrix(spark, small_dir), broadcast)
+
+
 def test_lookup_keeps_rows_without_a_match(spark):
     rows = literal_table(spark, [("a",), ("b",)], "key string")
     found = lookup(rows, literal_table(spark, [("a", 1)], "key string, value bigint"), ["key"])
