@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.frames import salted_join
+from spendlens.operators.scaling.joins import salted_join
 from spendlens.session import written
 
 _PENDING_LINKS = 1 << 20

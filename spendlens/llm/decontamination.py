@@ -21,18 +21,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.frames import salted_join, whole_text, without_documents
-from spendlens.operators.scaling.joins import lookup
+from spendlens.llm.frames import whole_text, without_rows
+from spendlens.llm.sieve import Sieve
+from spendlens.operators.scaling.joins import lookup, salted_join
 from spendlens.session import checkpointed
 
 _IDEOGRAPHS = r"\x{3040}-\x{9FFF}"
 TOKEN = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_IDEOGRAPHS}]]+|[\p{{L}}&&[{_IDEOGRAPHS}]]"
 
-# The sieve is a Bloom filter kept as one row per 64-bit word in use, so it has at most 2 ** 21 rows for any benchmark.
-_SIEVE_ADDRESS_BITS = 21
-_SIEVE_WORD = f"seed & {2**_SIEVE_ADDRESS_BITS - 1}"
-_SIEVE_BITS = " | ".join(f"shiftleft(1L, CAST(shiftright(seed, {shift}) & 63 AS INT))" for shift in (32, 40, 48))
-
 # What lies beyond the ends of a text. The two differ, so that such places never count as agreeing.
 _DOCUMENT_PADDING, _ITEM_PADDING = 0, 1
 
@@ -89,12 +85,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         .groupBy("seed", _context(seeds).alias("item_context"), needed.alias("needed"))
         .agg(F.min("item_id").alias("item_id"))
     )
-    sieve = item_seeds.groupBy(F.expr(_SIEVE_WORD).alias("word")).agg(F.bit_or(F.expr(_SIEVE_BITS)).alias("bits"))
-    candidates = (
-        _seeded(documents, "doc_id", _DOCUMENT_PADDING, seeds)
-        .join(F.broadcast(sieve), F.expr(f"({_SIEVE_WORD}) = word AND (({_SIEVE_BITS}) & ~bits) = 0"), "semi")
-        .select("doc_id", "seed", _context(seeds).alias("context"))
-    )
+    sifted = Sieve(item_seeds, "seed").possible(_seeded(documents, "doc_id", _DOCUMENT_PADDING, seeds), "seed")
+    candidates = sifted.select("doc_id", "seed", _context(seeds).alias("context"))
     return (
         salted_join(candidates, item_seeds, "seed")
         .withColumn("matched", _best_window(seeds))
@@ -122,7 +114,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, seeds: Spac
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The clean rows of ``documents``, with their columns as they were."""
-    return without_documents(documents, find_overlaps(documents, benchmark, seeds))
+    return without_rows(documents, checkpointed(find_overlaps(documents, benchmark, seeds).select("doc_id")))
 
 
 def _seeded(texts: DataFrame, key: str, padding: int, seeds: SpacedSeeds) -> DataFrame:

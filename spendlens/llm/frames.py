@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.scaling.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from spendlens.session import checkpointed
-
-ROWS_PER_SALT = 1_000_000
+from spendlens.llm.sieve import SIEVE_CAPACITY, Sieve
+from spendlens.operators.scaling.joins import MAX_BROADCAST_ROWS
 
 
 def whole_text(column: str = "text") -> Column:
@@ -21,27 +19,22 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
-def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``documents`` less the rows whose ``doc_id`` is in ``unwanted``. Null counts as an id like any other."""
-    ids = broadcast_if_small(checkpointed(unwanted.select("doc_id"))).alias("unwanted")
-    return documents.alias("kept").join(ids, F.expr("kept.doc_id <=> unwanted.doc_id"), "left_anti")
-
-
-def salted_join(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join that withstands hot keys in ``rows``, whatever the session's settings.
+def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``rows`` less those that equal a row of the stored table ``unwanted`` in all its columns, nulls included.
 
-    ``stored`` is broadcast if a count shows it to be small. Otherwise the rows of a hot key are dealt over one salt
-    per ``ROWS_PER_SALT`` rows, and only that key's partners are repeated.
+    A short list is broadcast. A longer one makes a sieve of its first column, an id, and only the rows that pass it
+    are shuffled for the exact comparison; ``rows`` is then read twice. All rows are shuffled only for a list so long
+    that it would clog the sieve. The result is the same each way.
     """
-    if stored.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(stored), key, how)
-    rows = checkpointed(rows)
-    needed = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
-    hot = broadcast_if_small(checkpointed(needed))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    repeated = stored.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    count, (key, kind) = unwanted.count(), unwanted.dtypes[0]
+    same = F.expr(" AND ".join(f"kept.{name} <=> unwanted.{name}" for name in unwanted.columns))
+    rows, unwanted = rows.alias("kept"), unwanted.alias("unwanted")
+    if count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(unwanted), same, "anti")
+    if count > SIEVE_CAPACITY:
+        return rows.join(unwanted, same, "anti")
+    sieve, hashed = Sieve(unwanted, f"xxhash64({key})"), f"xxhash64(TRY_CAST(kept.{key} AS {kind}))"
+    return sieve.ruled_out(rows, hashed).union(sieve.possible(rows, hashed).join(unwanted, same, "anti"))
 
 
 def file_per_task(files: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.batches import bounded_slices, offsets_of
 from spendlens.llm.components import local_roots
-from spendlens.llm.frames import salted_join
+from spendlens.operators.scaling.joins import salted_join
 from spendlens.session import checkpointed, written
 
 MAX_BUCKET_ROWS = 2_048

@@ -22,9 +22,9 @@ from xxhash import xxh64_intdigest
 
 from spendlens.llm.batches import small_batches
 from spendlens.llm.components import connected_components
-from spendlens.llm.frames import ids_and_texts, salted_join
+from spendlens.llm.frames import ids_and_texts, without_rows
 from spendlens.llm.pigeonring import MAX_BUCKET_ROWS, hamming_links
-from spendlens.operators.scaling.joins import broadcast_if_small
+from spendlens.operators.scaling.joins import broadcast_if_small, salted_join
 from spendlens.session import checkpointed
 
 SHINGLE_WORDS = 4
@@ -97,15 +97,14 @@ def drop_near_duplicates(
         .agg(F.bool_or(F.expr("doc_id <=> component_id")).alias("heads"), F.count("*").alias("copies"))
     )
     exceptions = checkpointed(verdicts.where("NOT heads OR copies > 1"))
-    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
-    same_id = F.expr("doc_id <=> judged_id")
-    kept = rows.drop("text").join(broadcast_if_small(exceptions), same_id, "anti").select("row")
+    kept = without_rows(documents, exceptions.selectExpr("judged_id AS doc_id"))
     repeated = exceptions.where("heads")
-    if not repeated.isEmpty():
-        repeats = rows.join(broadcast_if_small(repeated), same_id, "semi")
-        once = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-        kept = kept.union(repeats.groupBy("doc_id", "text").agg(once).select("row"))
-    return kept.select("row.*")
+    if repeated.isEmpty():
+        return kept
+    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    repeats = rows.join(broadcast_if_small(repeated), F.expr("doc_id <=> judged_id"), "semi")
+    once = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    return kept.union(repeats.groupBy("doc_id", "text").agg(once).select("row.*"))
 
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:

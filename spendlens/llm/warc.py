@@ -22,10 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendlens.llm.batches import small_batches
 from spendlens.llm.files import create_file, new_name, open_file, qualified
-from spendlens.llm.frames import file_per_task, salted_join, whole_text
+from spendlens.llm.frames import file_per_task, whole_text, without_rows
 from spendlens.llm.seekable import SeekableReader, SeekableWriter
 from spendlens.llm.warc_records import build_record, parse_record
-from spendlens.operators.scaling.joins import broadcast_if_small, spread_by
+from spendlens.operators.scaling.joins import salted_join, spread_by
 from spendlens.session import checkpointed
 
 INDEX = pa.schema(
@@ -81,7 +81,7 @@ def write_archive(
     # SHA-1 is what the records carry, but it has known collisions, so it does not decide what is equal.
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
     revisits = checkpointed(_revisits(pages.where(F.length("payload") >= min_revisit_bytes)))
-    responses = pages.join(broadcast_if_small(revisits.select("page_id", "content")), ["page_id", "content"], "anti")
+    responses = without_rows(pages, revisits.select("page_id", "content"))
     records = responses.unionByName(revisits.withColumn("payload", F.lit(b"")), allowMissingColumns=True)
     write = partial(_write_bundles, folder=folder, date=date, layout=layout)
     records.drop("content").mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
