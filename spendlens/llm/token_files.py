@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,14 @@ _IDS_READ_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class ShardLayout:
-    """The share of a block's ids that its width must hold, and the number of ids after which a file is closed."""
+    """How the ids are cut into blocks and files. None of it changes what is read back."""
 
+    # The share of a block's ids that its width must hold.
     percentile: float = 90.0
+    # A file is closed after so many ids.
     shard_tokens: int = 1 << 27
+    # A task sorts and encodes at most about so many documents.
+    task_documents: int = 100_000
 
     def __post_init__(self) -> None:
         if not 0 < self.percentile <= 100:
@@ -51,9 +56,10 @@ def write_token_files(
     folder = qualified(spark, folder)
     encoder = PerWorker(spark, TextEncoder, tokenizer_json)
     write = partial(_write_shards, folder=folder, encoder=encoder, end_id=end_id, layout=layout)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(documents.count() / layout.task_documents))
     shards = (
         ids_and_texts(documents)
-        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+        .repartitionByRange(tasks, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write, "id_range long, serial long, shard string, documents long, tokens long")
     )

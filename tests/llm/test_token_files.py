@@ -79,6 +79,13 @@ def test_round_trip_over_many_files_with_odd_rows_and_a_lost_task(spark, tmp_pat
     assert unordered(read_token_files(spark, str(tmp_path))) == unordered(expected_stream(rows))
 
 
+def test_the_number_of_tasks_grows_with_the_corpus(spark, tmp_path):
+    rows, layout = [(number, prose(number, 5)) for number in range(200)], ShardLayout(task_documents=10)
+    manifest = write_token_files(documents(spark, rows), str(tmp_path), read_tokenizer(WORD_TOKENIZER), 2, layout)
+    assert manifest.count() == 20
+    assert unordered(read_token_files(spark, str(tmp_path))) == unordered(expected_stream(rows))
+
+
 def test_empty_table(spark, tmp_path):
     assert jobs.stored_token_ids(documents(spark, []), str(tmp_path)).isEmpty()
 
