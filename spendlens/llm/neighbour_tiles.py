@@ -1,12 +1,15 @@
-"""The largest inner products between one block of queries and one block of candidates.
+"""The largest inner products between one block of queries and a series of blocks of candidates.
 
 Vectors are quantised to int8, each with its own scale. If q' and x' are the quantised forms of q and x, then
-|q.x - q'.x'| <= |q| |x - x'| + |q - q'| |x'|. A pair whose upper bound lies below the k-th largest lower bound of its
-query cannot be among the k nearest; only the other pairs are computed in double precision.
+|q.x - q'.x'| <= |q| |x - x'| + |q - q'| |x'|. A pair cannot be among the k nearest if its upper bound lies below the
+k-th largest lower bound of its query, or below its k-th score in earlier tiles. Only the other pairs are computed in
+double precision, so there are fewer of them with every tile.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -46,29 +49,67 @@ def product_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarra
     return estimates - margins, estimates + margins
 
 
-def best_in_tile(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, exclude_self: bool
-) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Per query: its id, and the ids and scores of its ``k`` nearest candidates in order. ``ids`` must ascend."""
-    needed = k + exclude_self
-    useful = _first_copies(vectors, needed)
-    ids, vectors = ids[useful], vectors[useful]
-    candidates = quantise(vectors)
-    candidates = candidates._replace(codes=candidates.codes.astype(_exact_type(vectors.shape[1])))
-    found, step, kth = [], max(1, _CELLS_AT_ONCE // len(ids)), max(0, len(ids) - needed)
-    for first in range(0, len(query_ids), step):
-        rows = slice(first, first + step)
-        lower, upper = product_bounds(quantise(queries[rows]), candidates)
-        lower.partition(kth, axis=1)
-        for query_id, query, ruled_out in zip(query_ids[rows].tolist(), queries[rows], upper < lower[:, [kth]]):
-            survivors = np.flatnonzero(~ruled_out)
-            if exclude_self:
-                survivors = survivors[ids[survivors] != query_id]
+class Nearest:
+    """The ``k`` best candidates of one query so far, in a heap whose top is the worst of them."""
+
+    def __init__(self, k: int) -> None:
+        self._k = k
+        self._heap: list[tuple[float, int]] = []
+
+    @property
+    def floor(self) -> float:
+        """No candidate with a lower score can get in."""
+        return self._heap[0][0] if len(self._heap) == self._k else -np.inf
+
+    def offer(self, ids: list[int], scores: list[float]) -> None:
+        """Take in candidates, which must come nearest first."""
+        for vec_id, score in zip(ids, scores, strict=True):
+            entry = (score, -vec_id)
+            if len(self._heap) < self._k:
+                heapq.heappush(self._heap, entry)
+            elif heapq.heappushpop(self._heap, entry) is entry:
+                break
+
+    def in_order(self) -> tuple[list[int], list[float]]:
+        """The ids and the scores, nearest first."""
+        entries = sorted(self._heap, reverse=True)
+        return [-negated_id for _, negated_id in entries], [score for score, _ in entries]
+
+
+class TileSearch:
+    """A block of queries, with the ``nearest`` that each has found in the blocks of candidates met so far."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, exclude_self: bool) -> None:
+        self._query_ids, self._queries, self._k, self._exclude_self = query_ids, queries, k, exclude_self
+        self.nearest = [Nearest(k) for _ in query_ids]
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray) -> int:
+        """Search a block of candidates whose ``ids`` ascend; returns how many pairs were computed exactly."""
+        useful = _first_copies(vectors, self._k + self._exclude_self)
+        ids, vectors, recomputed = ids[useful], vectors[useful], 0
+        for row, survivors in self._survivors(vectors):
+            if self._exclude_self:
+                survivors = survivors[ids[survivors] != self._query_ids[row]]
             # A running sum adds in one fixed order, so equal vectors tie exactly, in whichever tile they lie.
-            scores = np.cumsum(vectors[survivors] * query.astype(np.float64), axis=1)[:, -1]
-            best = np.argsort(-scores, kind="stable")[:k]
-            found.append((query_id, ids[survivors[best]], scores[best]))
-    return found
+            scores = np.cumsum(vectors[survivors] * self._queries[row].astype(np.float64), axis=1)[:, -1]
+            best = np.argsort(-scores, kind="stable")[: self._k]
+            self.nearest[row].offer(ids[survivors[best]].tolist(), scores[best].tolist())
+            recomputed += len(survivors)
+        return recomputed
+
+    def _survivors(self, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The queries for which the bounds do not rule out all ``vectors``, each with the positions of those left."""
+        candidates = quantise(vectors)
+        candidates = candidates._replace(codes=candidates.codes.astype(_exact_type(vectors.shape[1])))
+        step, kth = max(1, _CELLS_AT_ONCE // len(vectors)), max(0, len(vectors) - self._k - self._exclude_self)
+        for first in range(0, len(self._queries), step):
+            rows = slice(first, first + step)
+            lower, upper = product_bounds(quantise(self._queries[rows]), candidates)
+            lower.partition(kth, axis=1)
+            floors = np.fmax(lower[:, kth], [nearest.floor for nearest in self.nearest[rows]])
+            ruled_out = upper < floors[:, None]
+            for row in np.flatnonzero(~ruled_out.all(axis=1)).tolist():
+                yield first + row, np.flatnonzero(~ruled_out[row])
 
 
 def _exact_type(dimensions: int) -> type:

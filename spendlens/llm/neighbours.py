@@ -1,13 +1,15 @@
 """Nearest neighbours by inner product, as a block matrix join.
 
 Queries and candidates are dealt into blocks by a hash of their ids, so copies of one vector spread evenly. Each pair of
-blocks is a tile of bounded size, searched on int8 codes with error bounds. A tile hands on only its best ``k`` per
-query, and heaps merge those. Since the bounds are rigorous, the result is that of a full comparison.
+blocks is a tile of bounded size, searched on int8 codes with error bounds. Since the bounds are rigorous, the result is
+that of a full comparison.
+
+Candidates are shuffled once, and each block of them is stored as a file in the shared folder. A task takes one block of
+queries through a strip of such files, and hands on only its best ``k`` per query. Heaps merge those of all strips.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -20,11 +22,17 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendlens.llm.neighbour_tiles import best_in_tile
+from spendlens.llm.files import create_file, new_name, open_file, qualified
+from spendlens.llm.neighbour_tiles import Nearest, TileSearch
+from spendlens.session import output_folder, written
 
 BLOCK_VALUES = 1 << 22
+# Longer strips mean fewer copies of the queries, and more work to repeat when a task is lost.
+TILES_PER_STRIP = 256
 NEIGHBOURS = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
-_TILE_BEST = pa.schema({"query_id": pa.int64(), "vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
+_STRIP_BEST = pa.schema({"query_id": pa.int64(), "vec_ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64())})
+# An entry of a heap takes the memory of about so many numbers of a vector.
+_VALUES_PER_HEAP_ENTRY = 32
 _ROWS_PER_BATCH = 10_000
 
 
@@ -44,50 +52,75 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks = _block_count(queries, block_values)
+    query_blocks = _block_count(queries, F.col("dimensions") + _VALUES_PER_HEAP_ENTRY * k, block_values)
     to_fill_cluster = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / query_blocks)
-    candidate_blocks = max(_block_count(candidates, block_values), to_fill_cluster)
-    tiles = _by_tile(queries, _own_block(query_blocks), _all_blocks(candidate_blocks)).cogroup(
-        _by_tile(candidates, _all_blocks(query_blocks), _own_block(candidate_blocks))
-    )
+    candidate_blocks = max(_block_count(candidates, F.col("dimensions"), block_values), to_fill_cluster)
+    strips = max(math.ceil(candidate_blocks / TILES_PER_STRIP), to_fill_cluster)
+    files = _stored_blocks(candidates, candidate_blocks)
+
+    def by_task(rows: DataFrame, query_block: Column, strip: Column) -> GroupedData:
+        # Left to adaptive execution, these few bytes would be merged into few tasks, however long they take to search.
+        placed = rows.select("*", query_block.alias("query_block"), strip.alias("strip"))
+        numbered = placed.withColumn("task", F.col("query_block") * strips + F.col("strip"))
+        return numbered.repartitionById(query_blocks * strips, "task").groupBy("task", "dimensions")
+
     return (
-        tiles.applyInArrow(lambda left, right: _search(left, right, k, exclude_self), from_arrow_schema(_TILE_BEST))
+        by_task(queries, _own_block(query_blocks), _each_of(strips))
+        .cogroup(by_task(files, _each_of(query_blocks), F.col("block") % strips))
+        .applyInArrow(lambda left, right: _search(left, right, k, exclude_self), from_arrow_schema(_STRIP_BEST))
         .repartition("query_id")
         .sortWithinPartitions("query_id")
-        .mapInArrow(partial(_merge_tiles, k=k), from_arrow_schema(NEIGHBOURS))
+        .mapInArrow(partial(_merge_strips, k=k), from_arrow_schema(NEIGHBOURS))
     )
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
     finite = "forall(embedding, value -> coalesce(abs(value) < double('inf'), false))"
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
-    return vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, value -> value != 0)")
+    return (
+        vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
+        .where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, value -> value != 0)")
+        .withColumn("dimensions", F.size("embedding"))
+    )
 
 
-def _block_count(vectors: DataFrame, block_values: int) -> int:
-    return math.ceil((vectors.agg(F.sum(F.size("embedding"))).first()[0] or 1) / block_values)
+def _block_count(vectors: DataFrame, values: Column, block_values: int) -> int:
+    return math.ceil((vectors.agg(F.sum(values)).first()[0] or 1) / block_values)
 
 
 def _own_block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 
 
-def _all_blocks(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _stored_blocks(vectors: DataFrame, blocks: int) -> DataFrame:
+    """Write an Arrow file per ``block`` and number of ``dimensions``, and list the ``location`` of each."""
+    spark = vectors.sparkSession
+    folder = qualified(spark, output_folder(spark, None, "vector-blocks"))
 
+    def store(block: pa.Table) -> pa.Table:
+        location = f"{folder}/{new_name('blocks', '.arrow')}"
+        with create_file(location) as sink, pa.ipc.new_file(sink, block.schema) as writer:
+            writer.write_table(block)
+        return block.select(["dimensions", "block"])[:1].append_column("location", [[location]])
 
-def _by_tile(vectors: DataFrame, query_block: Column, candidate_block: Column) -> GroupedData:
-    tile = {"dimensions": F.size("embedding"), "query_block": query_block, "candidate_block": candidate_block}
-    own = [F.col(name).alias(name) for name in vectors.columns]
-    return vectors.select(*own, *(value.alias(name) for name, value in tile.items())).groupBy(*tile)
+    dealt = vectors.withColumn("block", _own_block(blocks)).groupBy("dimensions", "block")
+    return written(dealt.applyInArrow(store, "dimensions int, block int, location string"))
 
 
-def _search(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool) -> pa.Table:
-    if not queries.num_rows or not candidates.num_rows:
-        return _TILE_BEST.empty_table()
-    best = best_in_tile(*_matrix(queries), *_matrix(candidates), k, exclude_self)
-    return pa.table([list(column) for column in zip(*best, strict=True)], schema=_TILE_BEST)
+def _search(queries: pa.Table, files: pa.Table, k: int, exclude_self: bool) -> pa.Table:
+    if not queries.num_rows or not files.num_rows:
+        return _STRIP_BEST.empty_table()
+    query_ids, vectors = _matrix(queries)
+    search = TileSearch(query_ids, vectors, k, exclude_self)
+    for location in files["location"].to_pylist():
+        with open_file(location) as source:
+            search.meet(*_matrix(pa.ipc.open_file(source).read_all()))
+    vec_ids, scores = zip(*(nearest.in_order() for nearest in search.nearest), strict=True)
+    return pa.table([query_ids, list(vec_ids), list(scores)], schema=_STRIP_BEST)
 
 
 def _matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -101,22 +134,17 @@ def _matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return distinct, vectors[rows]
 
 
-def _merge_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _merge_strips(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     ranked = _ranked((row for batch in batches for row in batch.to_pylist()), k)
     while rows := list(islice(ranked, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*rows, strict=True)), NEIGHBOURS)
 
 
-def _ranked(tiles: Iterator[dict], k: int) -> Iterator[tuple[int, int, int, float]]:
-    """Stream the tiles of each query through a heap of its best ``k``, whose top is the worst of them."""
-    for query_id, own in groupby(tiles, itemgetter("query_id")):
-        heap: list[tuple[float, int]] = []
-        for tile in own:
-            for score, vec_id in zip(tile["scores"], tile["vec_ids"], strict=True):
-                entry = (score, -vec_id)
-                if len(heap) < k:
-                    heapq.heappush(heap, entry)
-                elif heapq.heappushpop(heap, entry) is entry:
-                    break
-        for rank, (score, negated_id) in enumerate(sorted(heap, reverse=True), 1):
-            yield query_id, rank, -negated_id, score
+def _ranked(strips: Iterator[dict], k: int) -> Iterator[tuple[int, int, int, float]]:
+    """Stream the strips of each query through one heap."""
+    for query_id, own in groupby(strips, itemgetter("query_id")):
+        nearest = Nearest(k)
+        for strip in own:
+            nearest.offer(strip["vec_ids"], strip["scores"])
+        for rank, (vec_id, score) in enumerate(zip(*nearest.in_order(), strict=True), 1):
+            yield query_id, rank, vec_id, score
