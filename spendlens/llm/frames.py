@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.batches import SLICE_BYTES
 from spendlens.llm.sieve import SIEVE_CAPACITY, Sieve
 from spendlens.operators.scaling.joins import MAX_BROADCAST_ROWS
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: str = "text") -> Column:
     """The column, with null read as the empty text."""
@@ -40,3 +46,17 @@ def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 def file_per_task(files: DataFrame) -> DataFrame:
     """A stored list of files in as many partitions as it has rows, since each row stands for much work."""
     return files.repartition(max(1, files.count()))
+
+
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark hands Python about ``SLICE_BYTES`` at a time; afterwards the session is as it was.
+
+    Each task keeps several copies of its batch outside the heap, and its code works on one slice at a time anyway.
+    """
+    before = spark.conf.get(ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_BYTES, SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_BYTES, before)

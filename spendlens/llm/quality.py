@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from spendlens.llm.batches import small_batches, text_slices
-from spendlens.llm.frames import ids_and_texts, whole_text
+from spendlens.llm.frames import ids_and_texts, small_arrow_batches, whole_text
 from spendlens.llm.text_features import FEATURES, text_features
 
 MAX_TRAINING_ROWS = 50_000
@@ -38,15 +38,15 @@ def train_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    examples = (
+    described = (
         ids_and_texts(documents)
         .join(F.broadcast(picked), "doc_id")
         .mapInArrow(_examples, "doc_id long, label double, features array<double>")
         .groupBy("doc_id", "label")
         .agg(F.min("features").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
     )
+    with small_arrow_batches(documents.sparkSession):
+        examples = described.toArrow().sort_by("doc_id")
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(features, examples["label"].to_numpy(), boosting)
 

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from spendlens.llm.batches import small_batches
 from spendlens.llm.components import connected_components
-from spendlens.llm.frames import ids_and_texts, without_rows
+from spendlens.llm.frames import ids_and_texts, small_arrow_batches, without_rows
 from spendlens.llm.pigeonring import MAX_BUCKET_ROWS, hamming_links
 from spendlens.operators.scaling.joins import broadcast_if_small, salted_join
 from spendlens.session import checkpointed
@@ -67,7 +67,8 @@ def near_duplicate_groups(
     the search is split, not what it finds. A repeated row gives a repeated result. A row without an id links like any
     other; a group in which no row has an id has a null ``component_id``.
     """
-    prints = checkpointed(fingerprints(documents, shingle_words))
+    with small_arrow_batches(documents.sparkSession):
+        prints = checkpointed(fingerprints(documents, shingle_words))
     distinct = checkpointed(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )

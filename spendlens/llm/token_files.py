@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.batches import PerWorker, bounded_slices, ragged_array, small_batches
 from spendlens.llm.files import create_file, new_name, open_file, qualified
-from spendlens.llm.frames import file_per_task, ids_and_texts
+from spendlens.llm.frames import file_per_task, ids_and_texts, small_arrow_batches
 from spendlens.llm.token_shards import ShardReader, ShardWriter
 from spendlens.llm.tokenization import TextEncoder
 
@@ -66,7 +66,8 @@ def write_token_files(
     # The only step that sees all ranges has one row per file.
     earlier = Window.orderBy("id_range", "serial").rowsBetween(Window.unboundedPreceding, -1)
     start = F.zeroifnull(F.sum("tokens").over(earlier)).alias("start")
-    shards.select("shard", "documents", "tokens", start).write.parquet(f"{folder}/manifest")
+    with small_arrow_batches(spark):
+        shards.select("shard", "documents", "tokens", start).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
