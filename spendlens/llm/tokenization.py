@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+import re
+import string
+from collections.abc import Callable, Iterable, Iterator
+from itertools import compress
 from pathlib import Path
 from typing import Any, NamedTuple
 
@@ -16,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from spendlens.llm.batches import offsets_of, ragged_array, utf8_view
 
@@ -23,6 +27,8 @@ from spendlens.llm.batches import offsets_of, ragged_array, utf8_view
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 # The split pattern of word-level BPE tokenizers, which drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# A chunk that is one word of Latin-1 letters: composing leaves it as it is, and that pattern does not split it.
+_PLAIN_WORD = re.compile(r"[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # No chunk can hold this, since it has a place to cut inside.
 _SEPARATOR = "\x01 |"
 
@@ -80,10 +86,28 @@ def allows_chunks(spec: dict[str, Any]) -> bool:
     return not spec["model"].get("dropout") and (is_byte_level(spec) or _is_word_level(spec))
 
 
+def marks_word_ends(spec: dict[str, Any]) -> bool:
+    """Whether a tokenizer only lower-cases a plain word, and gives its last token, and no other, a suffix."""
+    model = spec["model"]
+    if not _is_word_level(spec) or {"type": "Lowercase"} not in _normalizers(spec) or model.get("ignore_merges"):
+        return False
+    if model.get("end_of_word_suffix") != "</w>" or model.get("continuing_subword_prefix"):
+        return False
+    _, *to_bytes = spec["pre_tokenizer"].get("pretokenizers", [None])
+    return (
+        [step["add_prefix_space"] for step in to_bytes] == [False]
+        and all(f"{symbol}</w>" in model["vocab"] for symbol in ByteLevel.alphabet())
+        and all(set(token["content"]) & set(string.punctuation) for token in spec["added_tokens"])
+    )
+
+
+def _normalizers(spec: dict[str, Any]) -> list[dict[str, Any]]:
+    return (spec["normalizer"] or {"normalizers": []}).get("normalizers", [spec["normalizer"]])
+
+
 def _is_word_level(spec: dict[str, Any]) -> bool:
-    normalizers = (spec["normalizer"] or {"normalizers": []}).get("normalizers", [spec["normalizer"]])
     single_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    word_by_word = all(step in ({"type": "NFC"}, {"type": "Lowercase"}, single_spaces) for step in normalizers)
+    word_by_word = all(step in ({"type": "NFC"}, {"type": "Lowercase"}, single_spaces) for step in _normalizers(spec))
     first, *others = (spec["pre_tokenizer"] or {}).get("pretokenizers") or [spec["pre_tokenizer"]]
     keeps_words = first == {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     return word_by_word and keeps_words and all(step["type"] == "ByteLevel" for step in others)
@@ -138,15 +162,16 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_specials
-        self._memory = ChunkMemory(self._encode_chunks) if allows_chunks(json.loads(tokenizer_json)) else None
-        if self._memory:
-            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        spec = json.loads(tokenizer_json)
+        self._memory = None
+        if allows_chunks(spec):
+            kind = _WordEncoder if marks_word_ends(spec) else _ChunkEncoder
+            self._memory = ChunkMemory(kind(self._tokenizer).encode)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, as unsigned 32-bit numbers, and the offsets of the texts in them."""
         if not self._memory:
-            each = [np.empty(0, np.uint32), *map(self._library_ids, texts.to_pylist())]
-            return np.concatenate(each), np.cumsum([len(ids) for ids in each])
+            return _library_ids(self._tokenizer, texts.to_pylist())
         chunks = cut_into_chunks(texts)
         firsts, lengths = (per_chunk[chunks.codes] for per_chunk in self._memory.look_up(chunks.distinct))
         offsets = offsets_of(lengths)
@@ -154,12 +179,51 @@ class TextEncoder:
         places += np.arange(offsets[-1])
         return self._memory.values[places], offsets[chunks.offsets]
 
-    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many chunks per call, each followed by the separator, as a call costs more than a word."""
-        calls = (chunks[first : first + _CHUNKS_PER_CALL] for first in range(0, len(chunks), _CHUNKS_PER_CALL))
-        ids = np.concatenate([self._library_ids(_SEPARATOR.join(call) + _SEPARATOR) for call in calls])
+
+class _ChunkEncoder:
+    """Gives the ids of chunks end to end, and where those of each chunk end, which a separator after it shows."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._tokenizer = tokenizer
+
+    def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = _library_ids(self._tokenizer, _in_calls(chunks, _SEPARATOR))
         separators = ids == self._tokenizer.token_to_id(_SEPARATOR)
         return ids[~separators], np.flatnonzero(separators) - np.arange(len(chunks))
 
-    def _library_ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+class _WordEncoder(_ChunkEncoder):
+    """Hands plain words straight to the tokenizer's model, as normalising and splitting cost more than merging."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary, suffix = self._bare.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.array([_PLAIN_WORD.fullmatch(chunk) is not None for chunk in chunks], bool)
+        parts = self._encode_words(list(compress(chunks, plain))), super().encode(list(compress(chunks, ~plain)))
+        plain_first = pa.concat_arrays([pa.LargeListArray.from_arrays(np.append(0, ends), ids) for ids, ends in parts])
+        runs = plain_first.take(np.argsort(~plain, kind="stable").argsort())
+        return runs.flatten().to_numpy(), runs.offsets.to_numpy()[1:]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, _ = _library_ids(self._bare, map(str.lower, _in_calls(words, " ")))
+        return ids, np.flatnonzero(self._ends_word[ids]) + 1
+
+
+def _in_calls(chunks: list[str], ending: str) -> Iterator[str]:
+    """Texts of many chunks, each followed by ``ending``, as a call of the library costs more than a word."""
+    firsts = range(0, len(chunks), _CHUNKS_PER_CALL)
+    return (ending.join(chunks[first : first + _CHUNKS_PER_CALL]) + ending for first in firsts)
+
+
+def _library_ids(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and the offsets of the texts in them."""
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    each = [np.empty(0, np.uint32), *(np.array(encoding.ids, np.uint32) for encoding in encodings)]
+    return np.concatenate(each), np.cumsum([len(ids) for ids in each])
