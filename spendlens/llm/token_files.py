@@ -10,11 +10,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +59,7 @@ def write_token_files(
     write = partial(_write_shards, folder=folder, encoder=encoder, end_id=end_id, layout=layout)
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(documents.count() / layout.task_documents))
     shards = (
-        ids_and_texts(documents)
-        .repartitionByRange(tasks, "doc_id")
+        _in_id_ranges(ids_and_texts(documents), tasks)
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write, "id_range long, serial long, shard string, documents long, tokens long")
     )
@@ -83,6 +83,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _in_id_ranges(texts: DataFrame, tasks: int) -> DataFrame:
+    """Like ``repartitionByRange``, which would read all texts once more just to sample their ids. Nulls come first."""
+    cuts = texts.approxQuantile("doc_id", [task / tasks for task in range(tasks)], 0.1 / tasks)[1:]
+    ranges = Bucketizer(splits=[-inf, *sorted(set(cuts or [0.0])), inf], inputCol="doc_id", outputCol="id_range")
+    return ranges.transform(texts).repartitionById(tasks, F.zeroifnull("id_range").cast("int")).drop("id_range")
+
+
 def _write_shards(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: PerWorker[TextEncoder], end_id: int, layout: ShardLayout
 ) -> Iterator[pa.RecordBatch]:

@@ -86,6 +86,13 @@ def test_the_number_of_tasks_grows_with_the_corpus(spark, tmp_path):
     assert unordered(read_token_files(spark, str(tmp_path))) == unordered(expected_stream(rows))
 
 
+@pytest.mark.parametrize("ids", [[None] * 3, [5] * 20, [-(2**63), *range(2**53 - 20, 2**53 + 20), 2**63 - 1]])
+def test_order_holds_for_missing_equal_and_huge_ids(spark, tmp_path, ids):
+    rows = [(doc_id, prose(number, 3)) for number, doc_id in enumerate(ids)]
+    write_token_files(documents(spark, rows), str(tmp_path), read_tokenizer(WORD_TOKENIZER), 2)
+    assert unordered(read_token_files(spark, str(tmp_path))) == unordered(expected_stream(rows))
+
+
 def test_empty_table(spark, tmp_path):
     assert jobs.stored_token_ids(documents(spark, []), str(tmp_path)).isEmpty()
 
