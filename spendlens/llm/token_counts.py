@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from spendlens.llm.batches import PerWorker, offsets_of, owners_of, small_batches
 from spendlens.llm.frames import ids_and_texts
-from spendlens.llm.tokenization import ChunkMemory, allows_chunks, cut_into_chunks, is_byte_level
+from spendlens.llm.tokenization import ChunkMemory, allows_chunks, cut_into_chunks, is_byte_level, numbers_in
 
 
 def count_tokens(documents: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -103,8 +103,8 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         chunks = cut_into_chunks(texts)
-        places, _ = self._memory.look_up(chunks.distinct)
-        return np.diff(offsets_of(self._memory.values[places][chunks.codes])[chunks.offsets])
+        counts, _ = numbers_in(self._memory.look_up(chunks.distinct))
+        return np.diff(offsets_of(counts[chunks.codes])[chunks.offsets])
 
     def _count_chunks(self, chunks: list[str]) -> np.ndarray:
         pre_tokens, added_counts, offsets = [], [], [0]

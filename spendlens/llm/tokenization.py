@@ -19,9 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
-from spendlens.llm.batches import offsets_of, ragged_array, utf8_view
+from spendlens.llm.batches import ragged_array, utf8_view
 
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -53,11 +53,12 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 def cut_into_chunks(texts: pa.Array) -> Chunks:
     """Cut before a space or line break that a visible character follows, and between a letter and punctuation."""
     data, offsets = utf8_view(texts)
-    surely_visible = np.arange(256) > ord(" ")
-    surely_visible[_WIDE_SPACE_LEADS] = False
     earlier, later = data[:-1], data[1:]
+    surely_visible = later > ord(" ")
+    for lead in _WIDE_SPACE_LEADS:
+        surely_visible &= later != lead
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = ((earlier == ord(" ")) | (earlier == ord("\n"))) & surely_visible[later]
+    cuts[:-2] = ((earlier == ord(" ")) | (earlier == ord("\n"))) & surely_visible
     # What follows the last byte of a text belongs to the next text.
     cuts[offsets - 1] = False
     cuts[1:-1] |= ((earlier | 0x20) - ord("a") < 26) & (later < ord("0"))
@@ -123,8 +124,8 @@ class ChunkMemory:
         self._compute = compute
         self._forget()
 
-    def look_up(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Where the run of each of these distinct chunks begins in ``values``, until the next call, and its length."""
+    def look_up(self, chunks: pa.Array) -> pa.LargeBinaryArray:
+        """The run of each of these distinct chunks, as bytes, which Arrow can gather a whole run at a time."""
         if self._chunks.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         # The batch is the smaller side, so it is the one that is hashed.
@@ -135,17 +136,22 @@ class ChunkMemory:
         slots[unknown] = len(self._chunks) + np.arange(len(unknown))
         if len(unknown):
             self._learn(chunks.take(unknown))
-        return self._bounds[slots], self._bounds[slots + 1] - self._bounds[slots]
+        return self._runs.take(slots)
 
     def _learn(self, chunks: pa.Array) -> None:
-        values, ends = self._compute(chunks.to_pylist())
-        self._bounds = np.concatenate([self._bounds, len(self.values) + ends])
-        self.values = np.concatenate([self.values, values.astype(np.uint32, copy=False)])
+        values, ends = self._compute(chunks.to_numpy(zero_copy_only=False).tolist())
+        runs = ragged_array(pa.large_binary(), values.astype(np.uint32, copy=False), 4 * np.append(0, ends))
+        self._runs = pa.concat_arrays([self._runs, runs])
         self._chunks = pa.concat_arrays([self._chunks, chunks])
 
     def _forget(self) -> None:
-        self._chunks = pa.array([], pa.large_string())
-        self.values, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._chunks, self._runs = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+
+def numbers_in(runs: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of some runs of a ``ChunkMemory`` end to end, and the offsets of the runs in them."""
+    data, offsets = utf8_view(runs)
+    return data.view(np.uint32), offsets >> 2
 
 
 class TextEncoder:
@@ -173,11 +179,8 @@ class TextEncoder:
         if not self._memory:
             return _library_ids(self._tokenizer, texts.to_pylist())
         chunks = cut_into_chunks(texts)
-        firsts, lengths = (per_chunk[chunks.codes] for per_chunk in self._memory.look_up(chunks.distinct))
-        offsets = offsets_of(lengths)
-        places = np.repeat(firsts - offsets[:-1], lengths)
-        places += np.arange(offsets[-1])
-        return self._memory.values[places], offsets[chunks.offsets]
+        ids, offsets = numbers_in(self._memory.look_up(chunks.distinct).take(chunks.codes))
+        return ids, offsets[chunks.offsets]
 
 
 class _ChunkEncoder:
@@ -199,7 +202,9 @@ class _WordEncoder(_ChunkEncoder):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
         self._bare = Tokenizer(tokenizer.model)
-        self._bare.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        split, letters = tokenizer.pre_tokenizer.pre_tokenize_str, filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        self._spelling = {ord(letter): split(letter.lower())[0][0] for letter in letters} | {ord(" "): " "}
         vocabulary, suffix = self._bare.get_vocab(), tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
@@ -212,7 +217,7 @@ class _WordEncoder(_ChunkEncoder):
         return runs.flatten().to_numpy(), runs.offsets.to_numpy()[1:]
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, _ = _library_ids(self._bare, map(str.lower, _in_calls(words, " ")))
+        ids, _ = _library_ids(self._bare, (text.translate(self._spelling) for text in _in_calls(words, " ")))
         return ids, np.flatnonzero(self._ends_word[ids]) + 1
 
 
