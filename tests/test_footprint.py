@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+import pyarrow.parquet as pq
+
+from spendlens.sources.results import ResultFolder
 from spendlens.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, report, shuffled
 
@@ -22,3 +25,11 @@ def test_first_load_shuffles_each_row_once(spark, tmp_path):
     assert rows < 1.1 * len(REPORTS)
     assert_same_rows(table.read().where("campaign_id != 'odd'"), frame(spark, "campaign_reports", REPORTS))
     assert table.read().where("campaign_id = 'odd'").count() == 3
+
+
+def test_warehouse_and_result_tables_are_stored_with_zstd(spark, tmp_path):
+    reports = frame(spark, "campaign_reports", REPORTS[:3])
+    Warehouse(spark, str(tmp_path)).table("campaign_reports").append(reports)
+    assert_same_rows(ResultFolder(spark, str(tmp_path)).save("result", reports), reports)
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
