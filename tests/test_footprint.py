@@ -6,6 +6,7 @@ import math
 
 import pyarrow.parquet as pq
 
+from spendlens.operators.campaigns import campaign_days, with_rolling_metrics
 from spendlens.sources.results import ResultFolder
 from spendlens.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, report, shuffled
@@ -33,3 +34,13 @@ def test_warehouse_and_result_tables_are_stored_with_zstd(spark, tmp_path):
     assert_same_rows(ResultFolder(spark, str(tmp_path)).save("result", reports), reports)
     files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_ratios_of_campaign_days_are_stored_without_being_shuffled(spark, tmp_path):
+    warehouse, reports = Warehouse(spark, str(tmp_path), "month"), frame(spark, "campaign_reports", REPORTS)
+    warehouse.table("campaign_reports").append(reports)
+    _, size = shuffled(spark, lambda: warehouse.refresh_campaign_days(reports))
+    stored = warehouse.campaign_days.read()
+    _, whole_rows_once = shuffled(spark, stored.repartition("report_date").toArrow)
+    assert size < 1.15 * whole_rows_once
+    assert_same_rows(stored, with_rolling_metrics(campaign_days(reports)).select(stored.columns))
