@@ -7,11 +7,14 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from spendlens.operators.attribution.credit import touch_credits
 from spendlens.operators.campaigns import campaign_days, with_rolling_metrics
+from spendlens.operators.finance.costs import with_ledger_costs
+from spendlens.operators.finance.features import financial_features
 from spendlens.operators.scaling import joins
 from spendlens.sources.results import ResultFolder
 from spendlens.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, report, shuffled
+from tests.support import assert_same_rows, day, frame, report, shuffled, touch
 
 REPORTS = [
     report(f"c{number}", offset, 60 + 50 * math.sin(number * 200 + offset), 200 + 99 * math.cos(number * 200 + offset))
@@ -65,3 +68,17 @@ def test_late_merge_shuffles_stored_days_twice_only(spark, tmp_path, monkeypatch
     assert rows < 2 * len(REPORTS) + 20 * len(late)
     stored, expected = warehouse.campaign_days.read(), campaign_days(frame(spark, "campaign_reports", REPORTS + late))
     assert_same_rows(stored, with_rolling_metrics(expected).select(stored.columns))
+
+
+def test_financial_features_shuffle_the_campaign_days_once(spark, no_automatic_broadcasts):
+    settings = frame(spark, "campaign_settings", [{"campaign_id": f"c{n}", "asin": f"P{n}"} for n in range(30)])
+    sold = frame(spark, "product_reports", [{"asin": "P1", "report_date": day(2), "total_sales": 7}])
+    credits = touch_credits(frame(spark, "touchpoints", [touch("t", "u", 30, 5, campaign_id="c2")]), "campaign_id")
+    days = campaign_days(frame(spark, "campaign_reports", REPORTS))
+    costed = with_ledger_costs(days, frame(spark, "product_costs", []), settings).localCheckpoint()
+    features = financial_features(costed, settings, sold, credits)
+    rows, _ = shuffled(spark, features.toArrow)
+    assert rows < 1.5 * len(REPORTS)
+    matched = features.where("total_sales IS NOT NULL OR touches > 0")
+    found = matched.select("campaign_id", "report_date", "total_sales", "touches").collect()
+    assert sorted(found) == [("c1", day(2), 7, 0), ("c2", day(1), None, 1)]
