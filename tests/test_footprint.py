@@ -12,9 +12,12 @@ from spendlens.operators.campaigns import campaign_days, with_rolling_metrics
 from spendlens.operators.finance.costs import with_ledger_costs
 from spendlens.operators.finance.features import financial_features
 from spendlens.operators.scaling import joins
+from spendlens.plans.runs import financial_analysis_run
+from spendlens.session import TUNING
+from spendlens.sources.csv_files import read_csv
 from spendlens.sources.results import ResultFolder
 from spendlens.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, day, frame, report, shuffled, touch
+from tests.support import assert_same_rows, day, frame, report, shuffled, touch, write_tables
 
 REPORTS = [
     report(f"c{number}", offset, 60 + 50 * math.sin(number * 200 + offset), 200 + 99 * math.cos(number * 200 + offset))
@@ -82,3 +85,11 @@ def test_financial_features_shuffle_the_campaign_days_once(spark, no_automatic_b
     matched = features.where("total_sales IS NOT NULL OR touches > 0")
     found = matched.select("campaign_id", "report_date", "total_sales", "touches").collect()
     assert sorted(found) == [("c1", day(2), 7, 0), ("c2", day(1), None, 1)]
+
+
+def test_large_extract_of_returns_is_gzipped_and_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(TUNING, "spark.spendlens.plainCsvRows", "4")
+    financial_analysis_run(spark, write_tables(tmp_path / "in", campaign_reports=REPORTS[:5]), str(tmp_path))
+    assert {file.suffix for file in (tmp_path / "returns.csv").glob("part-*")} == {".gz"}
+    returns = spark.read.parquet(f"{tmp_path}/returns")
+    assert_same_rows(read_csv(spark, f"{tmp_path}/returns.csv", returns.schema), returns)
