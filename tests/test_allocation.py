@@ -7,9 +7,11 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from spendlens import Config, Period
+from spendlens.operators.allocation import solver
 from spendlens.operators.allocation.estimates import Lookback, campaign_estimates, covariance_matrix, portfolio_members
 from spendlens.operators.allocation.mean_variance import allocate_within_bounds
 from spendlens.operators.allocation.prices import Block, optimal_prices
@@ -288,3 +290,26 @@ def test_each_backtest_date_is_the_allocation_of_the_days_before_it(spark, awkwa
         for name in ("portfolio_id", "status", "expected_return", "weight"):
             wanted = {campaign: row[name] for campaign, row in expected.items()}
             assert {campaign: row[name] for campaign, row in found.items()} == pytest.approx(wanted, abs=1e-6)
+
+
+def test_small_portfolios_are_solved_in_stacks_as_they_would_be_alone(monkeypatch):
+    draw, sizes = np.random.default_rng(5), [1, 3, 3, 12, 3, 12, 40, 40]
+    count, share = sum(sizes), 1 / np.repeat(sizes, sizes)
+    campaigns = pa.table(
+        {
+            "portfolio_id": np.repeat(np.arange(len(sizes)), sizes),
+            "expected_return": draw.uniform(1, 5, count),
+            "deviations": draw.normal(size=(count, 20)).tolist(),
+            "low": draw.choice([0, 0.5], count) * share,
+            "high": 2 * share,
+            "pot": np.zeros(count, int),
+        }
+    )
+    with monkeypatch.context() as patch:
+        patch.setattr(solver, "MAX_STACKED_CAMPAIGNS", 0)
+        alone = solver._solve_portfolios(campaigns, [1.0], 0.5)
+    monkeypatch.setattr(solver, "optimal_prices", None)
+    monkeypatch.setattr(solver, "CHUNK_ROWS", 30)
+    chunks = solver._whole_portfolios(campaigns.to_batches(7))
+    stacked = pa.concat_tables(solver._solve_portfolios(chunk, [1.0], 0.5) for chunk in chunks)
+    assert stacked.to_pandas().to_numpy() == pytest.approx(alone.to_pandas().to_numpy(), abs=1e-7)
