@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,12 +13,13 @@ from spendlens.operators.campaigns import campaign_days, with_rolling_metrics
 from spendlens.operators.finance.costs import with_ledger_costs
 from spendlens.operators.finance.features import financial_features
 from spendlens.operators.scaling import joins
-from spendlens.plans.runs import financial_analysis_run
-from spendlens.session import TUNING
+from spendlens.plans import full_analysis
+from spendlens.plans.runs import financial_analysis_run, full_analysis_run
+from spendlens.session import TUNING, scratch_table, shared_folder, written
 from spendlens.sources.csv_files import read_csv
 from spendlens.sources.results import ResultFolder
 from spendlens.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, day, frame, report, shuffled, touch, write_tables
+from tests.support import LINEAR_MODELS, assert_same_rows, day, frame, report, shuffled, touch, write_tables
 
 REPORTS = [
     report(f"c{number}", offset, 60 + 50 * math.sin(number * 200 + offset), 200 + 99 * math.cos(number * 200 + offset))
@@ -93,3 +95,30 @@ def test_large_extract_of_returns_is_gzipped_and_whole(spark, tmp_path, monkeypa
     assert {file.suffix for file in (tmp_path / "returns.csv").glob("part-*")} == {".gz"}
     returns = spark.read.parquet(f"{tmp_path}/returns")
     assert_same_rows(read_csv(spark, f"{tmp_path}/returns.csv", returns.schema), returns)
+
+
+def step_tables(spark):
+    return set(Path(shared_folder(spark)).glob("spendlens/step-*"))
+
+
+def test_scratch_table_removes_its_own_folder_only_also_after_an_error(spark):
+    kept, before = written(spark.range(3)), step_tables(spark)
+    with pytest.raises(LookupError), scratch_table(spark.range(5)) as table:
+        assert table.count() == 5 and len(step_tables(spark) - before) == 1
+        raise LookupError
+    assert step_tables(spark) == before and kept.count() == 3
+
+
+def test_training_features_are_gone_before_the_financial_tables_are_written(spark, tmp_path, monkeypatch):
+    before, analyse, seen = step_tables(spark), full_analysis.analyse_finance, []
+
+    def watched(*arguments):
+        seen.append(((tmp_path / "forecast" / "status").exists(), step_tables(spark) - before))
+        return analyse(*arguments)
+
+    monkeypatch.setattr(full_analysis, "analyse_finance", watched)
+    data_dir = write_tables(tmp_path / "in", campaign_reports=REPORTS[:12])
+    full_analysis_run(spark, data_dir, str(tmp_path), budget=None, config=LINEAR_MODELS)
+    assert seen == [(True, set())]
+    for name in ("forecast", "finance"):
+        assert pq.read_table(tmp_path / name / "status")["status"].to_pylist() == ["success"]
