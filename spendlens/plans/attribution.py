@@ -12,7 +12,7 @@ from spendlens.operators.attribution.lifetime_value import customer_values, with
 from spendlens.operators.attribution.paths import common_paths
 from spendlens.operators.campaigns import CAMPAIGN_DAY, campaign_totals
 from spendlens.plans.inputs import Inputs, present
-from spendlens.session import checkpointed
+from spendlens.session import checkpointed, written
 
 
 def campaign_attributed_revenue(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
@@ -34,7 +34,7 @@ def channel_attributed_revenue(spark: SparkSession, data_dir: str, config: Confi
 def underperforming_touchpoints(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:
     """The touches whose credit lies in the lowest quarter."""
     credits = Inputs(spark, data_dir, config).credits("campaign_id")
-    return insights.weak_touches(checkpointed(credits.select(*insights.WEAK_TOUCH_COLUMNS)), config.attribution)
+    return insights.weak_touches(written(credits.select(*insights.WEAK_TOUCH_COLUMNS)), config.attribution)
 
 
 def attribution_lookback_decay(spark: SparkSession, data_dir: str, config: Config = DEFAULTS) -> DataFrame:

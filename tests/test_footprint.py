@@ -13,7 +13,7 @@ from spendlens.operators.campaigns import campaign_days, with_rolling_metrics
 from spendlens.operators.finance.costs import with_ledger_costs
 from spendlens.operators.finance.features import financial_features
 from spendlens.operators.scaling import joins
-from spendlens.plans import full_analysis
+from spendlens.plans import attribution, full_analysis
 from spendlens.plans.runs import financial_analysis_run, full_analysis_run
 from spendlens.session import TUNING, scratch_table, shared_folder, written
 from spendlens.sources.csv_files import read_csv
@@ -122,3 +122,30 @@ def test_training_features_are_gone_before_the_financial_tables_are_written(spar
     assert seen == [(True, set())]
     for name in ("forecast", "finance"):
         assert pq.read_table(tmp_path / name / "status")["status"].to_pylist() == ["success"]
+
+
+@pytest.fixture
+def touches_dir(tmp_path):
+    touches = [touch(f"t{number}", f"u{number}", 0, number, campaign_id="c0") for number in range(200)]
+    return write_tables(tmp_path / "touches", touchpoints=touches, campaign_reports=REPORTS[:3])
+
+
+@pytest.fixture
+def checkpoint_sizes(spark, monkeypatch):
+    """The rows of every checkpoint. Checkpoints are not compressed, and each pass over one reads all its columns."""
+    sizes, frames = [0], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def counted(rows):
+        stored = checkpoint(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frames, "checkpoint", counted)
+    return sizes
+
+
+def test_weak_touches_are_found_without_a_checkpoint_of_all_touches(spark, touches_dir, checkpoint_sizes):
+    weak = attribution.underperforming_touchpoints(spark, touches_dir).collect()
+    assert sorted(row.touchpoint_id for row in weak) == sorted(f"t{number}" for number in range(50))
+    assert max(checkpoint_sizes) < 200
