@@ -13,7 +13,7 @@ from spendlens.operators.campaigns import campaign_days, with_rolling_metrics
 from spendlens.operators.finance.costs import with_ledger_costs
 from spendlens.operators.finance.features import financial_features
 from spendlens.operators.scaling import joins
-from spendlens.plans import attribution, full_analysis
+from spendlens.plans import attribution, full_analysis, models
 from spendlens.plans.runs import financial_analysis_run, full_analysis_run
 from spendlens.session import TUNING, scratch_table, shared_folder, written
 from spendlens.sources.csv_files import read_csv
@@ -149,3 +149,10 @@ def test_weak_touches_are_found_without_a_checkpoint_of_all_touches(spark, touch
     weak = attribution.underperforming_touchpoints(spark, touches_dir).collect()
     assert sorted(row.touchpoint_id for row in weak) == sorted(f"t{number}" for number in range(50))
     assert max(checkpoint_sizes) < 200
+
+
+def test_touches_are_scored_without_a_checkpoint_of_their_features(spark, touches_dir, checkpoint_sizes):
+    scored = models.attribution_model_scoring(spark, touches_dir, config=LINEAR_MODELS).collect()
+    expected = {f"t{number}": number for number in range(200)}
+    assert {row.touchpoint_id: row.predicted_attribution for row in scored} == pytest.approx(expected, abs=1)
+    assert max(checkpoint_sizes) < 200
