@@ -156,3 +156,10 @@ def test_touches_are_scored_without_a_checkpoint_of_their_features(spark, touche
     expected = {f"t{number}": number for number in range(200)}
     assert {row.touchpoint_id: row.predicted_attribution for row in scored} == pytest.approx(expected, abs=1)
     assert max(checkpoint_sizes) < 200
+
+
+def test_revenue_training_leaves_no_copy_of_the_features(spark, touches_dir, checkpoint_sizes):
+    before = step_tables(spark)
+    scores = models.attribution_model_training(spark, touches_dir, config=LINEAR_MODELS).collect()
+    assert [row.train_rows + row.test_rows for row in scores] == [200, 200]
+    assert max(checkpoint_sizes) < 200 and step_tables(spark) == before
